@@ -7,3 +7,11 @@ Subpackages:
   plans      target tables and the load jobs
   streaming  the load jobs as Structured Streaming queries
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Ship this package's Python helpers (the few Arrow/pandas functions that run
+# in tasks) with the tasks themselves, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

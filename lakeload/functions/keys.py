@@ -81,3 +81,9 @@ def uri_forms(key: Column, root: str) -> Column:
 def utc_day(ts: Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
+# The key-to-URI map stated in DuckDB SQL, for cross-checking.
+SOURCE_URI_SQL = r"""
+SELECT key, 's3a://raw-intake/' || regexp_replace(key, '^/+', '') AS uri FROM landing_objects
+"""

@@ -58,3 +58,19 @@ def completed_batch_ids(run_log: DataFrame) -> DataFrame:
         info.select(F.explode(F.when(n >= 2, cands).otherwise(F.array())).alias("batch_id"))
         .distinct()
     )
+
+
+# The completion-line parse stated in DuckDB SQL, for cross-checking.
+COMPLETIONS_SQL = r"""
+WITH l AS (SELECT DISTINCT logged_at, host, message FROM run_log),
+m AS (
+  SELECT logged_at, host,
+         regexp_extract(message, '^batch_complete batch_id=(.*?) source_files=([0-9]+) source_rows=([0-9]+) written_rows=([0-9]+) target=(.*)$',
+                        ['batch_id', 'source_files', 'source_rows', 'written_rows', 'target_table']) AS p
+  FROM l
+  WHERE regexp_full_match(message, '^batch_complete batch_id=(.*?) source_files=([0-9]+) source_rows=([0-9]+) written_rows=([0-9]+) target=(.*)$'))
+SELECT logged_at, host, p.batch_id AS batch_id, CAST(p.source_files AS BIGINT) AS source_files,
+       CAST(p.source_rows AS BIGINT) AS source_rows, CAST(p.written_rows AS BIGINT) AS written_rows,
+       p.target_table AS target_table
+FROM m
+"""

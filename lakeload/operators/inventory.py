@@ -153,3 +153,23 @@ def orphan_objects(landing: Landing, registry: Registry, named: DataFrame) -> Da
     listed = registry.listed_objects(landing.metadata(), datasets)
     names = named.select("key").where(F.col("key").isNotNull()).distinct()
     return listed.join(names, "key", "left_anti").select("dataset", "key", "size_bytes", "last_modified")
+
+
+# The inventory stated in DuckDB SQL, for cross-checking: each object under
+# its longest matching dataset prefix, counted per UTC upload day.
+LANDING_INVENTORY_SQL = r"""
+WITH o AS (
+  SELECT key, size_bytes, CAST(timezone('UTC', last_modified) AS DATE) AS day,
+         (lower(key) LIKE '%.json' AND NOT regexp_matches(key, '(^|/)[_.]')) AS is_json
+  FROM landing_objects),
+m AS (
+  SELECT o.key, arg_max(d.dataset, length(ltrim(d.prefix, '/'))) AS dataset
+  FROM o JOIN datasets d ON starts_with(o.key, ltrim(d.prefix, '/'))
+  GROUP BY o.key)
+SELECT m.dataset, o.day, count(*) AS objects, sum(o.size_bytes) AS bytes,
+       count(*) FILTER (WHERE o.is_json) AS json_files,
+       count(*) FILTER (WHERE o.is_json AND o.size_bytes = 0) AS empty_json,
+       count(*) - count(*) FILTER (WHERE o.is_json) AS other_files
+FROM o LEFT JOIN m USING (key)
+GROUP BY m.dataset, o.day
+"""

@@ -58,3 +58,40 @@ def load_runs(target: DataFrame, root: str, target_table: str) -> DataFrame:
         F.count(F.lit(1)).alias("written_rows"),
     ).select("batch_id", "ingested_at", "manifest_key", "source_files", "written_rows",
              F.lit(target_table).alias("target_table"))
+
+
+# The same views stated in DuckDB SQL over the tables, for cross-checking.
+# The root 's3a://raw-intake/' is stripped and the rest percent-decoded with
+# '+' kept literal.
+LOADED_FILES_SQL = """
+WITH t AS (
+  SELECT url_decode(replace(substr(_source_file, length('s3a://raw-intake/') + 1), '+', '%2B')) AS key,
+         _batch_id, _ingested_at
+  FROM bronze_docs)
+SELECT key, count(DISTINCT _batch_id) AS batches,
+       count(DISTINCT (_batch_id, _ingested_at)) AS loads, count(*) AS rows,
+       min(_ingested_at) AS first_ingested_at, max(_ingested_at) AS last_ingested_at
+FROM t GROUP BY key
+"""
+
+FILES_LOADED_TWICE_SQL = """
+WITH t AS (
+  SELECT DISTINCT url_decode(replace(substr(_source_file, length('s3a://raw-intake/') + 1), '+', '%2B')) AS key,
+         _batch_id, _ingested_at
+  FROM bronze_docs)
+SELECT key, count(*) AS loads, list_sort(list_distinct(list(_batch_id))) AS batch_ids
+FROM t GROUP BY key HAVING count(*) >= 2
+"""
+
+BATCHES_LOADED_TWICE_SQL = """
+SELECT _batch_id AS batch_id, count(DISTINCT _ingested_at) AS runs, count(*) AS rows
+FROM bronze_docs GROUP BY _batch_id HAVING count(DISTINCT _ingested_at) >= 2
+"""
+
+LOAD_RUNS_SQL = """
+SELECT _batch_id AS batch_id, _ingested_at AS ingested_at, max(_manifest_key) AS manifest_key,
+       count(DISTINCT url_decode(replace(substr(_source_file, length('s3a://raw-intake/') + 1), '+', '%2B')))
+         AS source_files,
+       count(*) AS written_rows, 'lake.bronze.inbound_docs' AS target_table
+FROM bronze_docs GROUP BY _batch_id, _ingested_at
+"""

@@ -294,3 +294,34 @@ def lineage_rows(landing: Landing, files: DataFrame, plan: DataFrame, multiline:
         "_ingested_at", F.lit(instant).cast("timestamp")).withColumn(
         "_source_file", K.source_uri(F.col("key"), landing.root))
     return R.typed_payload(recs, schema, ["_ingested_at", "_batch_id", "_manifest_key", "_source_file"])
+
+
+REGISTRY_RUN_SCHEMA = T.StructType([T.StructField("dataset", T.StringType(), True), *RUN_SCHEMA.fields])
+
+
+def run_registry(loader: Loader, registry, manifests: DataFrame) -> DataFrame:
+    """Entry point: for each active registered dataset, in dataset order, run
+    its load mode into its target and report every run.
+
+    A malformed target name fails that dataset before any read; manifest
+    datasets run their manifests in arrival order; prefix datasets run one
+    prefix load, and an empty listing fails with NO_FILES. One dataset's
+    failure does not stop the others."""
+    rows = []
+    for d in registry.datasets:
+        if not d.active:
+            continue
+        if not valid_table_name(d.target_table):
+            rows.append((d.dataset, None, None, FAILED, INVALID_TABLE_NAME, 0, 0, 0, d.target_table))
+            continue
+        if d.load_mode == "manifest":
+            subset = manifests.where(F.col("manifest_key").startswith(d.manifest_prefix or ""))
+            runs = loader.load_manifests(subset, d.target_table, d.multiline)
+        else:
+            try:
+                runs = loader.load_prefix(d.prefix, d.target_table, d.multiline)
+            except FileNotFoundError:
+                rows.append((d.dataset, None, None, FAILED, NO_FILES, 0, 0, 0, d.target_table))
+                continue
+        rows.extend((d.dataset, *r.row()) for r in runs)
+    return loader.spark.createDataFrame(rows, REGISTRY_RUN_SCHEMA)
