@@ -157,7 +157,7 @@ def _count_values(text: str | None) -> int:
         n += 1
 
 
-@F.pandas_udf("int")
+@F.pandas_udf(T.IntegerType())
 def leading_json_values(texts: pd.Series) -> pd.Series:
     """Number of JSON values at the start of each text, one after another."""
     return texts.map(_count_values).astype("int32")
