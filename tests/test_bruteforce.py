@@ -87,3 +87,43 @@ def test_manifest_verdict_matches_python(spark, data_dir):
     expected = {r["manifest_key"]: _verdict(r["body"], objects) for r in mans}
     got = {r["manifest_key"]: (r["code"], r["phase"], r["pos"]) for r in Q.manifest_verdict(spark, folder).collect()}
     assert got == expected
+
+
+def _records(text, multiline):
+    """(rows, corrupt) of one file read by lines or whole."""
+    def one(t):
+        try:
+            v = json.loads(t, object_pairs_hook=_no_dups)
+        except ValueError:
+            return 1, 1
+        if isinstance(v, dict):
+            return 1, 0
+        if isinstance(v, list) and all(isinstance(x, dict) for x in v):
+            return len(v), 0
+        return 1, 1
+
+    if multiline:
+        return one(text) if text.strip(" \t\r\n") else (0, 0)
+    rows = corrupt = 0
+    for line in text.split("\n"):
+        line = line[:-1] if line.endswith("\r") else line
+        if not line.strip(" \t\r\n\x0b\x0c"):
+            continue
+        r, c = one(line)
+        rows, corrupt = rows + r, corrupt + c
+    return rows, corrupt
+
+
+def test_file_record_counts_match_python(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    objs = pq.read_table(f"{folder}/landing_objects.parquet", columns=["key", "content"]).to_pylist()
+    sets = pq.read_table(f"{folder}/datasets.parquet").to_pylist()
+    expected = {}
+    for d in sets:
+        p = d["prefix"].lstrip("/")
+        for o in objs:
+            k = o["key"]
+            if k.startswith(p) and k.lower().endswith(".json") and not re.search(r"(^|/)[_.]", k):
+                expected[(d["dataset"], k)] = _records(o["content"].decode("utf-8", "replace"), d["multiline"])
+    got = {(r["dataset"], r["key"]): (r["rows"], r["corrupt_rows"]) for r in Q.file_record_counts(spark, folder).collect()}
+    assert got == expected
