@@ -199,10 +199,11 @@ def prefix_batch(spark: SparkSession, folder: str) -> DataFrame:
 def new_files(spark: SparkSession, folder: str) -> DataFrame:
     landing = landing_of(spark, folder)
     listing = landing.listing(DOCS_PREFIX).withColumn("prefix", F.lit(DOCS_PREFIX))
-    fp = L.fingerprints(listing).select(L.prefix_batch_id(F.col("prefix"), F.col("fingerprint")).alias("batch_id"))
+    fp = L.fingerprints(listing).collect()
+    batch_id = f"prefix:{DOCS_PREFIX}:{fp[0]['fingerprint']}" if fp else None
     ranked = L.with_rank(listing.select("key"), "key")
     fresh = B.new_files(ranked, table(spark, folder, "bronze_docs"), ROOT)
-    return fresh.crossJoin(fp).select("key", "pos", "batch_id")
+    return fresh.select("key", "pos", F.lit(batch_id).cast("string").alias("batch_id"))
 
 
 def _targets(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
