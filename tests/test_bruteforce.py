@@ -127,3 +127,33 @@ def test_file_record_counts_match_python(spark, data_dir):
                 expected[(d["dataset"], k)] = _records(o["content"].decode("utf-8", "replace"), d["multiline"])
     got = {(r["dataset"], r["key"]): (r["rows"], r["corrupt_rows"]) for r in Q.file_record_counts(spark, folder).collect()}
     assert got == expected
+
+
+def test_schema_union_matches_spark_json_reader_by_lines(spark, data_dir, scratch):
+    """For datasets read by lines, the inferred schema equals what Spark's own
+    JSON reader infers (case-sensitively) over the same files."""
+    folder = f"{data_dir}/sf0.01"
+    objs = pq.read_table(f"{folder}/landing_objects.parquet", columns=["key", "content"]).to_pylist()
+    sets = [d for d in pq.read_table(f"{folder}/datasets.parquet").to_pylist() if not d["multiline"]]
+    ours = {}
+    for r in Q.json_schema_union(spark, folder).collect():
+        ours.setdefault(r["dataset"], []).append((r["name"], r["data_type"]))
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        for d in sets:
+            p = d["prefix"].lstrip("/")
+            paths = []
+            for i, o in enumerate(objs):
+                k = o["key"]
+                if k.startswith(p) and k.lower().endswith(".json") and not re.search(r"(^|/)[_.]", k):
+                    path = f"{scratch}/{d['dataset']}-{i}.json"
+                    with open(path, "wb") as f:
+                        f.write(o["content"])
+                    paths.append(path)
+            if not paths:
+                continue
+            theirs = [(f.name, f.dataType.simpleString()) for f in spark.read.json(paths).schema.fields]
+            assert ours.get(d["dataset"], []) == theirs, d["dataset"]
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
