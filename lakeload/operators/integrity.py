@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.functions import jsonvalues as J
+from lakeload.lineage import cut_lineage
 from lakeload.sources import manifests as M
 from lakeload.sources.landing import Landing
 
@@ -83,10 +84,18 @@ def duplicate_keys(entries: DataFrame) -> DataFrame:
 
 
 def repeated_entries(entries: DataFrame) -> DataFrame:
-    """Entries whose normalised key equals an earlier entry's: (manifest_key, pos, key)."""
+    """Entries whose normalised key equals an earlier entry's: (manifest_key, pos, key).
+
+    One aggregation per (manifest, key); a group holds the positions of one
+    key inside one manifest, so it is bounded by the manifest's own size."""
     ok = entries.where(F.col("code").isNull())
-    first = ok.groupBy("manifest_key", "key").agg(F.min("pos").alias("_first"))
-    return ok.join(first, ["manifest_key", "key"]).where(F.col("pos") > F.col("_first")).select("manifest_key", "pos", "key")
+    return (
+        ok.groupBy("manifest_key", "key")
+        .agg(F.array_sort(F.collect_list("pos")).alias("_p"))
+        .where(F.size("_p") >= 2)
+        .select("manifest_key", "key", F.explode(F.slice("_p", 2, 1 << 30)).alias("pos"))
+        .select("manifest_key", "pos", "key")
+    )
 
 
 def with_stored_size(meta: DataFrame, landing: Landing) -> DataFrame:
@@ -117,8 +126,8 @@ class Verification:
 
     def __init__(self, manifests: DataFrame, landing: Landing):
         self.landing = landing
-        self.scanned = M.scan(manifests)
-        self.entries = M.entries(self.scanned)
+        self.scanned = cut_lineage(M.scan(manifests))
+        self.entries = cut_lineage(M.entries(self.scanned))
         self.meta = integrity_metadata(self.entries)
         self._checks: DataFrame | None = None
 
@@ -126,7 +135,7 @@ class Verification:
         """One row per entry passing phase 1: declared and stored facts and its
         first failing phase-3 code (``check_code``)."""
         if self._checks is None:
-            sized = with_stored_size(self.meta, self.landing)
+            sized = cut_lineage(with_stored_size(self.meta, self.landing))
             size_ok = F.col("meta_code").isNull() & (F.col("stored_size") == F.col("size_bytes"))
             need = sized.where(size_ok).select("key")
             hashed = digests(self.landing, need)

@@ -84,13 +84,15 @@ class Candidate:
     stats: dict = field(default_factory=dict)
 
 
-def attach_content(landing: Landing, files: DataFrame) -> DataFrame:
+def attach_content(landing: Landing, files: DataFrame, n_files: int | None = None) -> DataFrame:
     """``files`` (..., key) with each object's content.
 
-    A file list of bounded size is broadcast to the object scan, so content is
-    read in place and never shuffled; beyond the bound it is a shuffle join."""
+    A file list of bounded size (``n_files`` when the caller knows it, else
+    counted) is broadcast to the object scan, so content is read in place and
+    never shuffled; beyond the bound it is a shuffle join."""
     objects = landing.objects.select("key", "content")
-    if files.count() <= MAX_BROADCAST_KEYS:
+    n = files.count() if n_files is None else n_files
+    if n <= MAX_BROADCAST_KEYS:
         return objects.join(F.broadcast(files), "key")
     return files.join(objects, "key")
 
@@ -163,9 +165,9 @@ class Loader:
 
     # -- shared steps -------------------------------------------------------
 
-    def _stats(self, files: DataFrame, multiline: bool | str) -> dict:
+    def _stats(self, files: DataFrame, multiline: bool | str, n_files: int | None = None) -> dict:
         """Per run_key record counts and field schemas, in one pass over content."""
-        recs = R.records(attach_content(self.landing, files), multiline, carry=["run_key", "key"])
+        recs = R.records(attach_content(self.landing, files, n_files), multiline, carry=["run_key", "key"])
         return R.collect_stats(R.stats(recs, ["run_key"]).collect(), "run_key")
 
     def _present(self, target: str, batch_ids: list[str]) -> set[str]:
@@ -188,7 +190,8 @@ class Loader:
                 [(c.run_key, c.batch_id, c.manifest_key) for c in accepted],
                 "run_key string, _batch_id string, _manifest_key string")
             chosen = files.join(plan.select("run_key"), "run_key", "left_semi")
-            recs = R.records(attach_content(self.landing, chosen), multiline, carry=["run_key", "key"])
+            n = sum(c.n_files for c in accepted)
+            recs = R.records(attach_content(self.landing, chosen, n), multiline, carry=["run_key", "key"])
             recs = recs.join(F.broadcast(plan), "run_key")
             recs = (
                 recs.withColumn("_ingested_at", F.lit(self.instant).cast("timestamp"))
@@ -241,7 +244,7 @@ class Loader:
         todo = [c for c in cands if c.passed and c.batch_id not in present]
         if todo:
             keys = self.spark.createDataFrame([(c.run_key,) for c in todo], "run_key string")
-            stats = self._stats(files.join(keys, "run_key", "left_semi"), multiline)
+            stats = self._stats(files.join(keys, "run_key", "left_semi"), multiline, sum(c.n_files for c in todo))
             for c in todo:
                 c.stats = stats.get(c.run_key, {})
         runs, schema, accepted = decide(cands, self._payload(target), present, target, sequential)
@@ -274,7 +277,7 @@ class Loader:
             return self._write(target, runs, None, [], fresh, multiline) if write else runs
         present = self._present(target, [batch_id])
         if batch_id not in present:
-            cand.stats = self._stats(fresh, multiline).get(batch_id, {})
+            cand.stats = self._stats(fresh, multiline, n_new).get(batch_id, {})
         runs, schema, accepted = decide([cand], self._payload(target), present, target)
         if not write:
             return runs
