@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakeload.functions import jsonvalues as J
 from lakeload.functions import keys as K
 from lakeload.sources import records as R
-from lakeload.sources.landing import Landing
+from lakeload.sources.landing import Landing, spread
 from lakeload.sources.registry import Registry
 
 LINEAGE_COLUMNS = ("_ingested_at", "_batch_id", "_manifest_key", "_source_file")
@@ -37,7 +37,7 @@ def landing_inventory(landing: Landing, registry: Registry) -> DataFrame:
 def dataset_records(landing: Landing, registry: Registry, with_meta: bool = False) -> DataFrame:
     """Records of every dataset's listed files read in its mode:
     (dataset, key[, last_modified], line_no, elem_no, v, corrupt_text)."""
-    listed = registry.listed_objects(landing.objects)
+    listed = spread(registry.listed_objects(landing.objects))
     carry = ["dataset", "key"] + (["last_modified"] if with_meta else [])
     return R.records(listed, "multiline", carry=carry)
 
@@ -75,7 +75,7 @@ def multiline_mismatch(landing: Landing, registry: Registry) -> DataFrame:
     'dropped_records': read whole, but two or more JSON values follow one
     another, so a whole read keeps only the first. 'split_document': read by
     lines, but the whole text is one JSON value over two or more lines."""
-    listed = registry.listed_objects(landing.objects).withColumn("_t", F.decode("content", "UTF-8"))
+    listed = spread(registry.listed_objects(landing.objects)).withColumn("_t", F.decode("content", "UTF-8"))
     whole = listed.where("multiline").where(R.leading_json_values(F.col("_t")) >= 2).select(
         "dataset", "key", F.lit("dropped_records").alias("issue"))
     non_blank_lines = F.size(F.filter(F.split(F.col("_t"), "\n"), lambda s: s.rlike(r"\S")))
@@ -88,7 +88,7 @@ def multiline_mismatch(landing: Landing, registry: Registry) -> DataFrame:
 def manifests_in_data_prefix(landing: Landing, registry: Registry) -> DataFrame:
     """Listed data files whose whole content is one JSON object with both a
     'status' and a 'files' field: a manifest a prefix load would ingest."""
-    listed = registry.listed_objects(landing.objects)
+    listed = spread(registry.listed_objects(landing.objects))
     parsed = listed.withColumn("_v", J.parse_strict(F.decode(F.col("content"), "UTF-8")))
     v = F.col("_v")
     shaped = (J.is_object(v) & F.try_variant_get(v, "$.status", "variant").isNotNull()

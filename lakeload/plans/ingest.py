@@ -93,7 +93,7 @@ def attach_content(landing: Landing, files: DataFrame, n_files: int | None = Non
     objects = landing.objects.select("key", "content")
     n = files.count() if n_files is None else n_files
     if n <= MAX_BROADCAST_KEYS:
-        return objects.join(F.broadcast(files), "key")
+        return L.spread(objects.join(F.broadcast(files), "key"))
     return files.join(objects, "key")
 
 

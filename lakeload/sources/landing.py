@@ -108,7 +108,7 @@ def with_rank(df: DataFrame, order_col: str, name: str = "pos", group_col: str |
     if not offsets:
         return df.withColumn(name, F.lit(None).cast("bigint")).limit(0)
     offset_rows = [(p, g, o) for (p, g), o in offsets.items()]
-    gtype = "string" if group_col else "string"
+    gtype = dict(df.dtypes)[group_col] if group_col else "string"
     offset_df = spark.createDataFrame(offset_rows, f"_part int, _grp {gtype}, _offset bigint")
     w = Window.partitionBy(*key_cols).orderBy(order_col)
     numbered = ranged.withColumn("_rn", F.row_number().over(w))
@@ -173,3 +173,16 @@ def fingerprints(listings: DataFrame) -> DataFrame:
 def prefix_batch_id(prefix: Column, fingerprint: Column) -> Column:
     """Batch id of a prefix load: 'prefix:' + prefix as given + ':' + fingerprint."""
     return F.concat(F.lit("prefix:"), prefix, F.lit(":"), fingerprint)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input arrives in fewer partitions.
+
+    Parsing is CPU-bound per object. A large landing table is scanned in many
+    splits and is left alone; a small one (a single Parquet row group, say)
+    comes in one or two partitions, and only then are its rows redistributed,
+    so the shuffle is bounded by that small input."""
+    n = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < n:
+        return df.repartition(n)
+    return df
