@@ -170,12 +170,18 @@ class Loader:
         recs = R.records(attach_content(self.landing, files, n_files), multiline, carry=["run_key", "key"])
         return R.collect_stats(R.stats(recs, ["run_key"]).collect(), "run_key")
 
+    def _ids(self, ids) -> DataFrame:
+        return self.spark.createDataFrame([(b,) for b in sorted({i for i in ids if i is not None})],
+                                          "_batch_id string")
+
     def _present(self, target: str, batch_ids: list[str]) -> set[str]:
+        """Which of the batch ids already have rows in the target: a semi join
+        of the run's ids against the target's _batch_id (partition-pruned when
+        the target is partitioned by it)."""
         df = self.target_rows(target)
         if df is None or not batch_ids:
             return set()
-        ids = [b for b in set(batch_ids) if b is not None]
-        found = df.where(F.col("_batch_id").isin(ids)).select("_batch_id").distinct().collect()
+        found = df.select("_batch_id").join(self._ids(batch_ids), "_batch_id", "left_semi").distinct().collect()
         return {r[0] for r in found}
 
     def _write(self, target: str, runs: list[Run], schema: T.StructType | None, accepted: list[Candidate],
@@ -200,7 +206,7 @@ class Loader:
             rows = R.typed_payload(recs, schema, ["_ingested_at", "_batch_id", "_manifest_key", "_source_file"])
             self.store.append(target, rows)
             written = {r[0]: r[1] for r in self.store.read(target)
-                       .where(F.col("_batch_id").isin([c.batch_id for c in accepted]))
+                       .join(self._ids([c.batch_id for c in accepted]), "_batch_id", "left_semi")
                        .groupBy("_batch_id").count().collect()}
             ids = {c.batch_id for c in accepted}
             for r in runs:
