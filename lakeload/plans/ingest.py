@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from lakeload.functions import keys as K
 from lakeload.operators import batches as B
 from lakeload.operators import schema as S
-from lakeload.operators.integrity import MAX_BROADCAST_KEYS, Verification
+from lakeload.operators.integrity import Verification
 from lakeload.plans.tables import TableStore, with_lineage
 from lakeload.sources import landing as L
 from lakeload.sources import manifests as M
@@ -84,19 +84,6 @@ class Candidate:
     stats: dict = field(default_factory=dict)
 
 
-def attach_content(landing: Landing, files: DataFrame, n_files: int | None = None) -> DataFrame:
-    """``files`` (..., key) with each object's content.
-
-    A file list of bounded size (``n_files`` when the caller knows it, else
-    counted) is broadcast to the object scan, so content is read in place and
-    never shuffled; beyond the bound it is a shuffle join."""
-    objects = landing.objects.select("key", "content")
-    n = files.count() if n_files is None else n_files
-    if n <= MAX_BROADCAST_KEYS:
-        return L.spread(objects.join(F.broadcast(files), "key"))
-    return files.join(objects, "key")
-
-
 def _collisions(fields) -> bool:
     names = [f["name"] for f in fields]
     if any(n in S.LINEAGE_COLUMNS for n in names):
@@ -167,7 +154,7 @@ class Loader:
 
     def _stats(self, files: DataFrame, multiline: bool | str, n_files: int | None = None) -> dict:
         """Per run_key record counts and field schemas, in one pass over content."""
-        recs = R.records(attach_content(self.landing, files, n_files), multiline, carry=["run_key", "key"])
+        recs = self.landing.records(files, multiline, ["run_key", "key"], n_files)
         return R.collect_stats(R.stats(recs, ["run_key"]).collect(), "run_key")
 
     def _ids(self, ids) -> DataFrame:
@@ -197,7 +184,7 @@ class Loader:
                 "run_key string, _batch_id string, _manifest_key string")
             chosen = files.join(plan.select("run_key"), "run_key", "left_semi")
             n = sum(c.n_files for c in accepted)
-            recs = R.records(attach_content(self.landing, chosen, n), multiline, carry=["run_key", "key"])
+            recs = self.landing.records(chosen, multiline, ["run_key", "key"], n)
             recs = recs.join(F.broadcast(plan), "run_key")
             recs = (
                 recs.withColumn("_ingested_at", F.lit(self.instant).cast("timestamp"))
@@ -295,7 +282,7 @@ def lineage_rows(landing: Landing, files: DataFrame, plan: DataFrame, multiline:
     """Records of ``files`` (run_key, key) typed and stamped with lineage from
     ``plan`` (run_key, _batch_id, _manifest_key). The schema is inferred over
     all the records when not given."""
-    recs = R.records(attach_content(landing, files), multiline, carry=["run_key", "key"])
+    recs = landing.records(files, multiline, ["run_key", "key"])
     if schema is None:
         st = R.collect_stats(R.stats(recs.withColumn("_all", F.lit(1)), ["_all"]).collect(), "_all").get(1)
         schema = R.batch_schema(st["fields"], st["corrupt"] > 0) if st else T.StructType([])

@@ -83,7 +83,7 @@ def manifest_scan(spark: SparkSession, folder: str) -> DataFrame:
 def json_lines_scan(spark: SparkSession, folder: str) -> DataFrame:
     landing = landing_of(spark, folder)
     files = landing.listing(DOCS_PREFIX).select("key")
-    recs = R.records(P.attach_content(landing, files), False)
+    recs = landing.records(files, False, ["key"])
     v = F.col("v")
     return recs.select(
         "key", F.try_variant_get(v, "$.id", "bigint").alias("id"),
@@ -95,7 +95,7 @@ def json_lines_scan(spark: SparkSession, folder: str) -> DataFrame:
 def json_multiline_scan(spark: SparkSession, folder: str) -> DataFrame:
     landing = landing_of(spark, folder)
     files = landing.listing(TASKS_PREFIX).select("key")
-    recs = R.records(P.attach_content(landing, files), True)
+    recs = landing.records(files, True, ["key"])
     v = F.col("v")
     return recs.select(
         "key", F.try_variant_get(v, "$.task_code", "string").alias("task_code"),
@@ -233,7 +233,7 @@ def batch_row_count(spark: SparkSession, folder: str) -> DataFrame:
     files = files.select("manifest_key", "key",
                          F.coalesce(reg.multiline_of(reg.dataset_of_manifest(F.col("manifest_key"))),
                                     F.lit(False)).alias("multiline"))
-    recs = R.records(P.attach_content(landing, files), "multiline", carry=["manifest_key", "key"])
+    recs = landing.records(files, "multiline", ["manifest_key", "key", "multiline"])
     counts = R.record_counts(recs, ["manifest_key"])
     return batches.select("manifest_key").join(counts, "manifest_key", "left").select(
         "manifest_key", F.coalesce("rows", F.lit(0)).cast("bigint").alias("source_rows"),
@@ -254,7 +254,7 @@ def field_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
     files = files.select("manifest_key", "key",
                          F.coalesce(reg.multiline_of(reg.dataset_of_manifest(F.col("manifest_key"))),
                                     F.lit(False)).alias("multiline"))
-    recs = R.records(P.attach_content(landing, files), "multiline", carry=["manifest_key", "key"])
+    recs = landing.records(files, "multiline", ["manifest_key", "key", "multiline"])
     return S.field_collisions(recs, ["manifest_key"])
 
 
@@ -273,7 +273,7 @@ def schema_compatibility(spark: SparkSession, folder: str) -> DataFrame:
     pending = batches.join(bronze.select(F.col("_batch_id").alias("batch_id")).distinct(), "batch_id", "left_anti")
     files = files.join(pending.select("manifest_key"), "manifest_key", "left_semi").select(
         F.col("manifest_key").alias("run_key"), "key")
-    recs = R.records(P.attach_content(landing, files), False, carry=["run_key", "key"])
+    recs = landing.records(files, False, ["run_key", "key"])
     stats = R.collect_stats(R.stats(recs, ["run_key"]).collect(), "run_key")
     table_schema = S.payload_schema(bronze.schema)
     rows = []
@@ -415,7 +415,7 @@ def prefix_dry_run(spark: SparkSession, folder: str) -> DataFrame:
         batch_id = f"prefix:{d.prefix}:{fp[0]['fingerprint']}"
         fresh = B.new_files(listing, targets.get(d.target_table), ROOT).select("key")
         n_new = fresh.count()
-        recs = R.records(P.attach_content(landing, fresh), d.multiline)
+        recs = landing.records(fresh, d.multiline, ["key"], n_new)
         n_rows = recs.count() if n_new else 0
         if not valid_table_name(d.target_table):
             outcome = P.FAILED
@@ -439,7 +439,7 @@ def ensure_table(spark: SparkSession, folder: str) -> DataFrame:
         if not d.active or not valid_table_name(d.target_table):
             continue
         files = landing.listing(d.prefix).select("key")
-        recs = R.records(P.attach_content(landing, files), d.multiline)
+        recs = landing.records(files, d.multiline, ["key"])
         st = R.collect_stats(R.stats(recs.withColumn("_all", F.lit(1)), ["_all"]).collect(), "_all").get(1)
         if files.limit(1).count() == 0:
             continue

@@ -21,6 +21,15 @@ from pyspark.sql import functions as F
 from lakeload.functions import keys as K
 
 OBJECT_COLUMNS = ("key", "size_bytes", "last_modified", "content")
+# Above this many files a batch's file list is shuffle-joined to the objects
+# instead of broadcast to the object scan.
+MAX_BROADCAST_FILES = 2_000_000
+GLOB_CHARS = re.compile(r"([\\{}\[\]*?])")
+
+
+def glob_escape(key: str) -> str:
+    """Escape Hadoop glob characters so a key is read as the one file it names."""
+    return GLOB_CHARS.sub(r"\\\1", key)
 
 
 @dataclass(frozen=True)
@@ -29,6 +38,7 @@ class Landing:
 
     objects: DataFrame
     root: str
+    splittable: bool = False
 
     @classmethod
     def from_table(cls, objects: DataFrame, root: str) -> Landing:
@@ -55,7 +65,45 @@ class Landing:
             F.col("modificationTime").alias("last_modified"),
             F.col("content"),
         )
-        return cls(objects, root)
+        return cls(objects, root, splittable=True)
+
+    def with_content(self, files: DataFrame, n_files: int | None = None) -> DataFrame:
+        """``files`` (..., key) with each object's content.
+
+        A file list of bounded size (``n_files`` when the caller knows it, else
+        counted) is broadcast to the object scan, so content is read in place
+        and never shuffled; beyond the bound it is a shuffle join."""
+        objects = self.objects.select("key", "content")
+        n = files.count() if n_files is None else n_files
+        if n <= MAX_BROADCAST_FILES:
+            return spread(objects.join(F.broadcast(files), "key"))
+        return files.join(objects, "key")
+
+    def records(self, files: DataFrame, multiline: bool | str, carry: list[str],
+                n_files: int | None = None) -> DataFrame:
+        """Records of the listed ``files`` (carry columns, key among them).
+
+        Stored files read by lines go through Spark's text reader, which splits
+        a large file across tasks; otherwise each object's content is parsed
+        from its row."""
+        from lakeload.sources import records as R
+
+        if self.splittable and multiline is False:
+            return R.classify(R.text_line_sources(self._text_lines(files, carry), carry), carry)
+        return R.records(self.with_content(files, n_files), multiline, carry=carry)
+
+    def _text_lines(self, files: DataFrame, carry: list[str]) -> DataFrame:
+        keys = [r[0] for r in files.select("key").distinct().collect()]
+        spark = files.sparkSession
+        if not keys:
+            return files.select(*carry, F.lit(None).cast("string").alias("line")).limit(0)
+        base = self.root.rstrip("/") + "/"
+        paths = [base + glob_escape(k) for k in keys]
+        root_path = urlparse(self.root).path.rstrip("/")
+        decoded = F.try_url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        key = F.regexp_replace(decoded, "^.*?" + re.escape(root_path) + "/", "")
+        lines = spark.read.text(paths).select(key.alias("key"), F.col("value").alias("line"))
+        return lines.join(F.broadcast(files.select(*carry)), "key").select(*carry, "line")
 
     def metadata(self) -> DataFrame:
         """Objects without their content."""

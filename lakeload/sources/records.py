@@ -60,6 +60,22 @@ def records(objs: DataFrame, multiline: bool | str, carry: list[str] | None = No
     else:
         flag = F.coalesce(F.col(multiline), F.lit(False))
         sources = _whole_sources(objs.where(flag), carry).unionByName(_line_sources(objs.where(~flag), carry))
+    return classify(sources, carry)
+
+
+def text_line_sources(lines: DataFrame, carry: list[str]) -> DataFrame:
+    """Record sources from a line-per-row frame (``line`` plus ``carry``), as
+    Spark's text reader gives them: blank lines dropped, a trailing CR removed."""
+    return (
+        lines.withColumn("line", F.regexp_replace("line", "\r$", ""))
+        .where(F.col("line").rlike(r"\S"))
+        .select(*carry, F.lit(None).cast("bigint").alias("line_no"), "line")
+    )
+
+
+def classify(sources: DataFrame, carry: list[str]) -> DataFrame:
+    """Turn record sources (carry, line_no, line) into records: an object gives
+    one, an array of objects one per element, anything else one corrupt record."""
     parsed = sources.withColumn("_v", J.parse_strict(F.col("line"))).withColumn(
         "_first", F.regexp_extract(F.col("line"), r"^[ \t\r\n]*(.)", 1))
     v = F.col("_v")
