@@ -74,3 +74,16 @@ SELECT logged_at, host, p.batch_id AS batch_id, CAST(p.source_files AS BIGINT) A
        p.target_table AS target_table
 FROM m
 """
+
+# Reconciliation of logged results with table rows, stated in DuckDB SQL.
+RECONCILE_SQL = r"""
+WITH parsed AS (""" + COMPLETIONS_SQL + r"""),
+logged AS (SELECT batch_id, sum(written_rows) AS logged_rows FROM parsed
+           WHERE target_table = 'lake.bronze.inbound_docs' GROUP BY batch_id),
+t AS (SELECT _batch_id AS batch_id, count(*) AS table_rows FROM bronze_docs GROUP BY _batch_id)
+SELECT coalesce(logged.batch_id, t.batch_id) AS batch_id, CAST(logged_rows AS BIGINT) AS logged_rows,
+       CAST(table_rows AS BIGINT) AS table_rows,
+       CASE WHEN logged_rows IS NULL THEN 'missing_log' WHEN table_rows IS NULL THEN 'missing_rows'
+            WHEN logged_rows = table_rows THEN 'match' ELSE 'count_differs' END AS status
+FROM logged FULL OUTER JOIN t ON logged.batch_id = t.batch_id
+"""

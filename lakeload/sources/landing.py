@@ -234,3 +234,13 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < n:
         return df.repartition(n)
     return df
+
+
+# The listing of prefix 'landing/h' stated in DuckDB SQL, for cross-checking:
+# string prefix, JSON suffix in any case, no hidden segment, empty files kept,
+# ranked in code point order.
+LANDING_LIST_SQL = r"""
+SELECT key, size_bytes, CAST(row_number() OVER (ORDER BY key) - 1 AS BIGINT) AS pos
+FROM landing_objects
+WHERE starts_with(key, 'landing/h') AND lower(key) LIKE '%.json' AND NOT regexp_matches(key, '(^|/)[_.]')
+"""

@@ -113,3 +113,17 @@ class Registry:
             .withColumn("_ds", F.explode(F.filter(F.array(*tags), lambda x: x.isNotNull())))
             .select(F.col("_ds.dataset").alias("dataset"), F.col("_ds.multiline").alias("multiline"), *objects.columns)
         )
+
+
+# The target-name check stated in DuckDB SQL, for cross-checking.
+TARGET_NAME_SQL = r"""
+SELECT dataset, target_table,
+       coalesce(regexp_full_match(target_table, '[A-Za-z_][A-Za-z0-9_]*\.[A-Za-z_][A-Za-z0-9_]*\.[A-Za-z_][A-Za-z0-9_]*'), false) AS valid,
+       CASE WHEN regexp_full_match(target_table, '[A-Za-z_][A-Za-z0-9_]*\.[A-Za-z_][A-Za-z0-9_]*\.[A-Za-z_][A-Za-z0-9_]*')
+            THEN split_part(target_table, '.', 1) END AS catalog,
+       CASE WHEN regexp_full_match(target_table, '[A-Za-z_][A-Za-z0-9_]*\.[A-Za-z_][A-Za-z0-9_]*\.[A-Za-z_][A-Za-z0-9_]*')
+            THEN split_part(target_table, '.', 2) END AS namespace,
+       CASE WHEN regexp_full_match(target_table, '[A-Za-z_][A-Za-z0-9_]*\.[A-Za-z_][A-Za-z0-9_]*\.[A-Za-z_][A-Za-z0-9_]*')
+            THEN split_part(target_table, '.', 3) END AS name
+FROM datasets
+"""

@@ -6,6 +6,7 @@ import pytest
 from lakeload import queries as Q
 from lakeload.functions import keys
 from lakeload.operators import auditlog, inventory, ledger
+from lakeload.sources import landing, registry
 
 TABLES = ["landing_objects", "manifests", "datasets", "bronze_docs", "run_log"]
 
@@ -17,6 +18,9 @@ CASES = [
     (Q.batches_loaded_twice, ledger.BATCHES_LOADED_TWICE_SQL),
     (Q.batch_audit, ledger.LOAD_RUNS_SQL),
     (Q.landing_inventory, inventory.LANDING_INVENTORY_SQL),
+    (Q.audit_reconcile, auditlog.RECONCILE_SQL),
+    (Q.target_name_check, registry.TARGET_NAME_SQL),
+    (Q.landing_list, landing.LANDING_LIST_SQL),
 ]
 
 
