@@ -159,3 +159,119 @@ def test_field_first_seen(spark, tables):
     got = {(r["dataset"], r["field"], r["first_seen"].replace(tzinfo=None), r["files"], r["records"])
            for r in Q.field_first_seen(spark, folder).collect()}
     assert got == expected
+
+
+def test_batch_row_count(spark, tables):
+    folder, t = tables
+    from test_bruteforce import _records
+
+    objects = {o["key"]: o["content"] for o in t["objects"]}
+    mode = {d["manifest_prefix"]: d["multiline"] for d in t["datasets"] if d["manifest_prefix"]}
+    expected = set()
+    for _, mk, _, keys in passing(t):
+        ml = next((m for p, m in mode.items() if mk.startswith(p)), False)
+        rows = corrupt = 0
+        for k in keys:
+            r, c = _records(objects[k].decode("utf-8", "replace"), ml)
+            rows, corrupt = rows + r, corrupt + c
+        expected.add((mk, rows, corrupt, rows == 0))
+    assert {tuple(r) for r in Q.batch_row_count(spark, folder).collect()} == expected
+
+
+def test_manifest_scan_status_and_entries(spark, tables):
+    folder, t = tables
+    objects = {o["key"]: o["content"] for o in t["objects"]}
+    expected = set()
+    for r in t["manifests"]:
+        code, phase, _ = _verdict(r["body"], objects)
+        gate = code if phase == 0 else None
+        try:
+            m = json.loads(r["body"], object_pairs_hook=_no_dups)
+        except ValueError:
+            m = None
+        status = m.get("status") if isinstance(m, dict) and isinstance(m.get("status"), str) else None
+        n = len(m["files"]) if gate is None else None
+        expected.add((r["manifest_key"], gate, status, n))
+    assert {tuple(r) for r in Q.manifest_scan(spark, folder).collect()} == expected
+
+
+def test_unreadable_names_and_orphans(spark, tables):
+    folder, t = tables
+    named = {}
+    for r in t["manifests"]:
+        try:
+            m = json.loads(r["body"])
+        except ValueError:
+            continue
+        if not isinstance(m, dict) or not isinstance(m.get("files"), list):
+            continue
+        for e in m["files"]:
+            k = e if isinstance(e, str) else (e.get("key") if isinstance(e, dict) else None)
+            if isinstance(k, str):
+                named.setdefault(k.lstrip("/"), set()).add(r["manifest_key"])
+    expected = set()
+    for o in t["objects"]:
+        k = o["key"]
+        if k.lower().endswith(".json") and HIDDEN.search(k):
+            last_hidden = k.rsplit("/", 1)[-1][:1] in ("_", ".")
+            expected.add((k, o["size_bytes"], not last_hidden, len(named.get(k, ()))))
+    assert {tuple(r) for r in Q.unreadable_names(spark, folder).collect()} == expected
+    orphans = set()
+    for d in t["datasets"]:
+        if d["load_mode"] != "manifest":
+            continue
+        for k in listing(t["objects"], d["prefix"]):
+            if k not in named:
+                orphans.add((d["dataset"], k))
+    assert {(r["dataset"], r["key"]) for r in Q.orphan_objects(spark, folder).collect()} == orphans
+
+
+def test_manifests_in_data_prefix(spark, tables):
+    folder, t = tables
+    expected = set()
+    for d in t["datasets"]:
+        for o in t["objects"]:
+            if o["key"] not in listing([o], d["prefix"]):
+                continue
+            try:
+                v = json.loads(o["content"].decode("utf-8"), object_pairs_hook=_no_dups)
+            except ValueError:
+                continue
+            if isinstance(v, dict) and "status" in v and "files" in v:
+                expected.add((d["dataset"], o["key"]))
+    assert {tuple(r) for r in Q.manifests_in_data_prefix(spark, folder).collect()} == expected
+
+
+def test_incomplete_batches(spark, tables, data_dir):
+    folder, t = tables
+    run_log = pq.read_table(f"{folder}/run_log.parquet").to_pylist()
+    bronze = [r for r in t["bronze"]]
+    manifest_of = {}
+    for r in pq.read_table(f"{folder}/bronze_docs.parquet", columns=["_batch_id", "_manifest_key", "_source_file"]).to_pylist():
+        if r["_manifest_key"] is not None:
+            manifest_of.setdefault((r["_batch_id"], r["_manifest_key"]), set()).add(
+                unquote(r["_source_file"][len("s3a://raw-intake/"):]))
+    declared = {}
+    for r in t["manifests"]:
+        try:
+            m = json.loads(r["body"], object_pairs_hook=_no_dups)
+        except ValueError:
+            continue
+        if not isinstance(m, dict) or not isinstance(m.get("files"), list):
+            continue
+        keys = set()
+        for e in m["files"]:
+            k = e if isinstance(e, str) else (e.get("key") if isinstance(e, dict) else None)
+            if isinstance(k, str) and k.strip():
+                keys.add(k.lstrip("/"))
+        declared[r["manifest_key"]] = len(keys)
+    def audited(bid):
+        return any(x["level"] == "INFO" and x["message"].startswith(f"batch_complete batch_id={bid} ") for x in run_log)
+
+    expected = set()
+    for (bid, mk), files in manifest_of.items():
+        d, has = declared.get(mk, 0), audited(bid)
+        if len(files) < d or not has:
+            expected.add((bid, mk, d, len(files), has))
+    assert len(bronze) > 0
+    assert {tuple(r) for r in Q.incomplete_batches(spark, folder).collect()} == expected
