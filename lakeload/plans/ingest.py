@@ -24,7 +24,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -191,10 +191,16 @@ class Loader:
                 .withColumn("_source_file", K.source_uri(F.col("key"), self.landing.root))
             )
             rows = R.typed_payload(recs, schema, ["_ingested_at", "_batch_id", "_manifest_key", "_source_file"])
-            self.store.append(target, rows)
-            written = {r[0]: r[1] for r in self.store.read(target)
-                       .join(self._ids([c.batch_id for c in accepted]), "_batch_id", "left_semi")
-                       .groupBy("_batch_id").count().collect()}
+            if len(accepted) == 1:
+                # one batch: the write itself reports how many rows it wrote
+                seen = Observation("written")
+                self.store.append(target, rows.observe(seen, F.count(F.lit(1)).alias("n")))
+                written = {accepted[0].batch_id: seen.get["n"]}
+            else:
+                self.store.append(target, rows)
+                written = {r[0]: r[1] for r in self.store.read(target)
+                           .join(self._ids([c.batch_id for c in accepted]), "_batch_id", "left_semi")
+                           .groupBy("_batch_id").count().collect()}
             ids = {c.batch_id for c in accepted}
             for r in runs:
                 if r.status == LOADED and r.batch_id in ids:
