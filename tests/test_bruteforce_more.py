@@ -275,3 +275,72 @@ def test_incomplete_batches(spark, tables, data_dir):
             expected.add((bid, mk, d, len(files), has))
     assert len(bronze) > 0
     assert {tuple(r) for r in Q.incomplete_batches(spark, folder).collect()} == expected
+
+
+def _file_records(text, multiline):
+    """(record dict or None, raw text when corrupt) of one file."""
+    sources = [text] if multiline else [ln[:-1] if ln.endswith("\r") else ln for ln in text.split("\n")]
+    for s in sources:
+        if not s.strip(" \t\r\n\x0b\x0c"):
+            continue
+        try:
+            v = json.loads(s, object_pairs_hook=_no_dups)
+        except ValueError:
+            yield None, s
+            continue
+        if isinstance(v, dict):
+            yield v, None
+        elif isinstance(v, list) and all(isinstance(x, dict) for x in v):
+            for x in v:
+                yield x, None
+        else:
+            yield None, s
+
+
+def _as(v, kind):
+    if v is None:
+        return None
+    if kind == "bigint":
+        return v if type(v) is int else None
+    if kind == "double":
+        return float(v) if type(v) in (int, float) else None
+    return v if isinstance(v, str) else None
+
+
+def test_json_lines_scan(spark, tables):
+    folder, t = tables
+    expected = []
+    for o in t["objects"]:
+        if o["key"] in listing([o], Q.DOCS_PREFIX):
+            for rec, bad in _file_records(o["content"].decode("utf-8", "replace"), False):
+                r = rec or {}
+                expected.append((o["key"], _as(r.get("id"), "bigint"), _as(r.get("org_code"), "string"),
+                                 _as(r.get("title"), "string"), bad))
+    got = [tuple(r) for r in Q.json_lines_scan(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_json_multiline_scan(spark, tables):
+    folder, t = tables
+    expected = []
+    for o in t["objects"]:
+        if o["key"] in listing([o], Q.TASKS_PREFIX):
+            for rec, bad in _file_records(o["content"].decode("utf-8", "replace"), True):
+                r = rec or {}
+                expected.append((o["key"], _as(r.get("task_code"), "string"), _as(r.get("title"), "string"),
+                                 _as(r.get("budget"), "double"), bad))
+    got = [tuple(r) for r in Q.json_multiline_scan(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_corrupt_record_capture(spark, tables):
+    folder, t = tables
+    expected = []
+    for d in t["datasets"]:
+        for o in t["objects"]:
+            if o["key"] in listing([o], d["prefix"]):
+                for _, bad in _file_records(o["content"].decode("utf-8", "replace"), d["multiline"]):
+                    if bad is not None:
+                        expected.append((d["dataset"], o["key"], bad))
+    got = [tuple(r) for r in Q.corrupt_record_capture(spark, folder).collect()]
+    assert sorted(got) == sorted(expected)
