@@ -16,7 +16,6 @@ from lakeload.sources import records as R
 from lakeload.sources.landing import Landing, spread
 from lakeload.sources.registry import Registry
 
-LINEAGE_COLUMNS = ("_ingested_at", "_batch_id", "_manifest_key", "_source_file")
 
 
 def landing_inventory(landing: Landing, registry: Registry) -> DataFrame:

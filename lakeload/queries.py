@@ -471,11 +471,3 @@ def prefix_load_rows_by_station(spark: SparkSession, folder: str) -> DataFrame:
     key = F.when(F.col("_source_file").startswith(base), F.substring("_source_file", len(base) + 1, 1 << 30))
     return target.groupBy(key.alias("key"), station.cast("string").alias("station")).agg(
         F.count(F.lit(1)).alias("rows"))
-
-
-def ingest_prefix_run(spark: SparkSession, folder: str, prefix: str, target: str, multiline: bool,
-                      store: TableStore | None = None) -> DataFrame:
-    """One prefix load into ``target`` of ``store`` (a fresh store by default)."""
-    store = store or TableStore(spark, work_dir(spark))
-    loader = P.Loader(spark, landing_of(spark, folder), store, INSTANT)
-    return loader.runs_frame(loader.load_prefix(prefix, target, multiline))

@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 from lakeload.functions import jsonvalues as J
 
 CORRUPT = "_corrupt_record"
-RECORD_COLUMNS = ("line_no", "elem_no", "v", "corrupt_text")
 
 
 def _text(content: Column) -> Column:
@@ -109,15 +108,6 @@ def field_values(recs: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
-def field_schemas(recs: DataFrame, group: list[str]) -> DataFrame:
-    """(group..., name, vt): the merged VARIANT schema of each top-level field.
-
-    Grouping by the exact field name keeps inference case-sensitive; the
-    aggregate combines partially on the map side, so a field present in every
-    record of a huge batch costs one small buffer per task."""
-    return field_values(recs, group).groupBy(*group, "name").agg(F.schema_of_variant_agg("value").alias("vt"))
-
-
 def batch_schema(field_rows, has_corrupt: bool) -> T.StructType:
     """The StructType a batch is read under: reader types of its fields, sorted
     by name, plus _corrupt_record when some record is corrupt."""

@@ -63,9 +63,6 @@ class Registry:
                 return d
         raise KeyError(name)
 
-    def manifest_datasets(self) -> list[Dataset]:
-        return [d for d in self.datasets if d.load_mode == "manifest" and d.manifest_prefix]
-
     def dataset_of_manifest(self, manifest_key: Column) -> Column:
         """Dataset whose manifest_prefix the key starts with (longest wins), else NULL."""
         expr = F.lit(None).cast("string")
