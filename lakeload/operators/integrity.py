@@ -11,8 +11,8 @@ Checks run in the order a producer's mistakes should be reported:
 
 The verdict of a manifest is its failure with the lowest phase, then lowest
 entry position. Sizes are compared without reading content; only objects whose
-size matched are hashed, right after the scan, so content never crosses a
-shuffle when the set of objects to hash is small enough to broadcast.
+size matched are read and hashed (stored files by path, table rows behind a
+counted broadcast of the keys), so content never crosses a shuffle.
 """
 
 from __future__ import annotations
@@ -34,9 +34,6 @@ SHA256_MISMATCH = "SHA256_MISMATCH"
 DUPLICATE_KEY = "DUPLICATE_KEY"
 
 SHA256_HEX = r"\A[0-9a-f]{64}\z"
-# Above this many objects to hash, digests are computed for every object before
-# the join instead of broadcasting the set of keys to hash.
-MAX_BROADCAST_KEYS = 2_000_000
 
 
 def integrity_metadata(entries: DataFrame) -> DataFrame:
@@ -107,18 +104,9 @@ def with_stored_size(meta: DataFrame, landing: Landing) -> DataFrame:
 def digests(landing: Landing, keys: DataFrame) -> DataFrame:
     """(key, actual_sha256) of the stored objects named in ``keys``.
 
-    When the key set is small it is broadcast and objects are filtered right
-    after the scan, so only named objects are hashed and content is never
-    shuffled. Beyond the bound every object is hashed map-side and only
-    (key, digest) pairs are joined."""
-    wanted = keys.select("key").distinct()
-    n = wanted.count()
-    objects = landing.objects.select("key", "content")
-    if n <= MAX_BROADCAST_KEYS:
-        picked = objects.join(F.broadcast(wanted), "key", "left_semi")
-        return picked.select("key", F.sha2(F.col("content"), 256).alias("actual_sha256"))
-    hashed = objects.select("key", F.sha2(F.col("content"), 256).alias("actual_sha256"))
-    return hashed.join(wanted, "key", "left_semi")
+    Only the named objects are read and hashed, right after they are read, so
+    content never crosses a shuffle; only (key, digest) pairs are joined."""
+    return landing.content_of(keys).select("key", F.sha2(F.col("content"), 256).alias("actual_sha256"))
 
 
 class Verification:
@@ -219,12 +207,8 @@ def verify_payloads(entries: DataFrame, landing: Landing) -> DataFrame:
     Length and digest are computed right after the object scan, for the named
     objects only, so content is not shuffled."""
     meta = integrity_metadata(entries).where(~F.col("bare"))
-    named = meta.select("key").distinct()
-    objects = landing.objects.select("key", "content")
-    if named.count() <= MAX_BROADCAST_KEYS:
-        objects = objects.join(F.broadcast(named), "key", "left_semi")
-    facts = objects.select("key", F.octet_length("content").alias("_len"),
-                           F.sha2(F.col("content"), 256).alias("_digest"))
+    facts = landing.content_of(meta.select("key")).select(
+        "key", F.octet_length("content").alias("_len"), F.sha2(F.col("content"), 256).alias("_digest"))
     joined = meta.join(facts, "key", "inner")
     code = (
         F.when(F.col("meta_code").isNotNull(), F.col("meta_code"))

@@ -67,18 +67,55 @@ class Landing:
         )
         return cls(objects, root, splittable=True)
 
+    def content_of(self, keys: DataFrame, n_keys: int | None = None) -> DataFrame:
+        """(key, content) of the objects named in ``keys`` and no others.
+
+        Stored files are read by path, so only the named files are opened (a
+        join cannot prune a file scan). Table rows are filtered right after
+        the scan by a broadcast of the key set when its counted size allows,
+        so content is not shuffled."""
+        wanted = keys.select("key").distinct()
+        if self.splittable:
+            return self._read_files(wanted, "binaryFile").select("key", "content")
+        objects = self.objects.select("key", "content")
+        n = wanted.count() if n_keys is None else n_keys
+        if n <= MAX_BROADCAST_FILES:
+            return spread(objects.join(F.broadcast(wanted), "key", "left_semi"))
+        return objects.join(wanted, "key", "left_semi")
+
     def with_content(self, files: DataFrame, n_files: int | None = None) -> DataFrame:
         """``files`` (..., key) with each object's content.
 
         A file list of bounded size (``n_files`` when the caller knows it, else
         counted) is broadcast to the object scan, so content is read in place
         and never shuffled; beyond the bound it is a shuffle join."""
-        objects = self.objects.select("key", "content")
         n = files.count() if n_files is None else n_files
+        if self.splittable:
+            return self.content_of(files, n).join(F.broadcast(files) if n <= MAX_BROADCAST_FILES else files, "key")
+        objects = self.objects.select("key", "content")
         if n <= MAX_BROADCAST_FILES:
             return spread(objects.join(F.broadcast(files), "key"))
         return files.join(objects, "key")
 
+    def _read_files(self, keys: DataFrame, fmt: str) -> DataFrame:
+        """Read exactly the stored files named in ``keys`` with ``fmt``; adds ``key``."""
+        names = [r[0] for r in keys.select("key").distinct().collect()]
+        spark = keys.sparkSession
+        base = self.root.rstrip("/") + "/"
+        root_path = urlparse(self.root).path.rstrip("/")
+        if fmt == "binaryFile":
+            schema = "path string, modificationTime timestamp, length bigint, content binary"
+            if not names:
+                return spark.createDataFrame([], schema).withColumn("key", F.lit(None).cast("string"))
+            df = spark.read.format("binaryFile").load([base + glob_escape(k) for k in names])
+            path = F.col("path")
+        else:
+            if not names:
+                return spark.createDataFrame([], "value string").withColumn("key", F.lit(None).cast("string"))
+            df = spark.read.text([base + glob_escape(k) for k in names])
+            path = F.try_url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        return df.withColumn("key", F.regexp_replace(path, "^.*?" + re.escape(root_path) + "/", ""))
+
     def records(self, files: DataFrame, multiline: bool | str, carry: list[str],
                 n_files: int | None = None) -> DataFrame:
         """Records of the listed ``files`` (carry columns, key among them).
@@ -93,16 +130,7 @@ class Landing:
         return R.records(self.with_content(files, n_files), multiline, carry=carry)
 
     def _text_lines(self, files: DataFrame, carry: list[str]) -> DataFrame:
-        keys = [r[0] for r in files.select("key").distinct().collect()]
-        spark = files.sparkSession
-        if not keys:
-            return files.select(*carry, F.lit(None).cast("string").alias("line")).limit(0)
-        base = self.root.rstrip("/") + "/"
-        paths = [base + glob_escape(k) for k in keys]
-        root_path = urlparse(self.root).path.rstrip("/")
-        decoded = F.try_url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        key = F.regexp_replace(decoded, "^.*?" + re.escape(root_path) + "/", "")
-        lines = spark.read.text(paths).select(key.alias("key"), F.col("value").alias("line"))
+        lines = self._read_files(files, "text").select("key", F.col("value").alias("line"))
         return lines.join(F.broadcast(files.select(*carry)), "key").select(*carry, "line")
 
     def metadata(self) -> DataFrame:

@@ -141,3 +141,28 @@ def test_rank_is_global_code_point_order(spark):
     lnd = landing(spark, keys)
     ranked = L.with_rank(lnd.listing("k/").select("key"), "key").collect()
     assert sorted((r["pos"], r["key"]) for r in ranked) == list(enumerate(sorted(keys)))
+
+
+def test_verification_against_files_on_disk(spark, scratch):
+    """Stored files give the same verdicts as the same objects in a table."""
+    import os
+
+    from lakeload.sources.landing import Landing
+
+    objs = {"d/a b.json": A, "d/x[1].json": BDATA}
+    for k, v in objs.items():
+        path = os.path.join(scratch, k)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as f:
+            f.write(v)
+    bodies = {
+        "ok": complete([entry("d/a b.json", A), entry("/d/x[1].json", BDATA)]),
+        "size": complete([entry("d/a b.json", A, size_bytes=9)]),
+        "digest": complete([entry("d/x[1].json", BDATA, sha256="0" * 64)]),
+        "gone": complete([entry("d/none.json", A)]),
+    }
+    on_disk = I.Verification(manifests(spark, bodies), Landing.from_files(spark, "file://" + scratch))
+    in_table = I.Verification(manifests(spark, bodies), landing(spark, objs))
+    got = {r["manifest_key"]: r["code"] for r in on_disk.verdicts().collect()}
+    assert got == {r["manifest_key"]: r["code"] for r in in_table.verdicts().collect()}
+    assert got == {"ok": None, "size": "SIZE_MISMATCH", "digest": "SHA256_MISMATCH", "gone": "OBJECT_NOT_FOUND"}
