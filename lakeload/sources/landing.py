@@ -49,8 +49,10 @@ class Landing:
     def from_files(cls, spark: SparkSession, root: str) -> Landing:
         """Objects stored as files under ``root``, keys relative to it.
 
-        Spark's file sources skip names starting with '_' or '.' and return no
-        row for an empty file, so such objects are invisible in this form.
+        ``binaryFile`` returns no row for an empty file; those files are added
+        back from the scan's own file index with length 0 (and no upload
+        time), so listings and fingerprints still count them. Names starting
+        with '_' or '.' stay invisible, as in every Spark file source.
         """
         root_path = urlparse(root).path.rstrip("/")
         files = (
@@ -58,14 +60,22 @@ class Landing:
             .option("recursiveFileLookup", "true")
             .load(root)
         )
-        key = F.regexp_replace(F.col("path"), "^.*?" + re.escape(root_path) + "/", "")
+
+        def key_of(path):
+            return F.regexp_replace(path, "^.*?" + re.escape(root_path) + "/", "")
+
         objects = files.select(
-            key.alias("key"),
+            key_of(F.col("path")).alias("key"),
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").alias("last_modified"),
             F.col("content"),
         )
-        return cls(objects, root, splittable=True)
+        indexed = spark.createDataFrame([(p,) for p in files.inputFiles()], "path string").select(
+            key_of(F.try_url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))).alias("key"))
+        empty = indexed.join(objects.select("key"), "key", "left_anti").select(
+            "key", F.lit(0).cast("bigint").alias("size_bytes"),
+            F.lit(None).cast("timestamp").alias("last_modified"), F.lit(b"").cast("binary").alias("content"))
+        return cls(objects.unionByName(empty), root, splittable=True)
 
     def content_of(self, keys: DataFrame, n_keys: int | None = None) -> DataFrame:
         """(key, content) of the objects named in ``keys`` and no others.
