@@ -439,22 +439,21 @@ def ensure_table(spark: SparkSession, folder: str) -> DataFrame:
         if not d.active or not valid_table_name(d.target_table):
             continue
         files = landing.listing(d.prefix).select("key")
-        recs = landing.records(files, d.multiline, ["key"])
-        st = R.collect_stats(R.stats(recs.withColumn("_all", F.lit(1)), ["_all"]).collect(), "_all").get(1)
-        if files.limit(1).count() == 0:
+        n_files = files.count()
+        if n_files == 0:
             continue
         if d.target_table in existing:
             t = existing[d.target_table]
             rows.append((d.dataset, d.target_table, True, len(t.columns), t.count()))
             continue
-        if not store.exists(d.target_table):
+        existed = store.exists(d.target_table)
+        if not existed:
+            recs = landing.records(files, d.multiline, ["key"], n_files)
+            st = R.collect_stats(R.stats(recs.withColumn("_all", F.lit(1)), ["_all"]).collect(), "_all").get(1)
             payload = R.batch_schema(st["fields"], st["corrupt"] > 0) if st else R.batch_schema([], False)
             store.create(d.target_table, payload)
-            created = False
-        else:
-            created = True
         t = store.read(d.target_table)
-        rows.append((d.dataset, d.target_table, created, len(t.columns), t.count()))
+        rows.append((d.dataset, d.target_table, existed, len(t.columns), t.count()))
     return spark.createDataFrame(rows, "dataset string, target_table string, existed boolean, n_columns bigint, n_rows bigint")
 
 
