@@ -172,3 +172,37 @@ SELECT m.dataset, o.day, count(*) AS objects, sum(o.size_bytes) AS bytes,
 FROM o LEFT JOIN m USING (key)
 GROUP BY m.dataset, o.day
 """
+
+
+# A date in a key's folders: 2026/07/02/ or 2026-07-02/.
+FOLDER_DATE = r"(^|/)([0-9]{4})[/-]([0-9]{2})[/-]([0-9]{2})/"
+
+
+def late_arrivals(landing: Landing, registry: Registry) -> DataFrame:
+    """Listed files uploaded on a later UTC day than the date their folder
+    names: (dataset, key, folder_day, upload_day, days_late). Late files
+    land in a later prefix run than their folder-mates, under another batch."""
+    key = F.col("key")
+    listed = registry.listed_objects(landing.metadata())
+    folder_day = F.try_to_date(F.concat_ws(
+        "-", F.regexp_extract(key, FOLDER_DATE, 2), F.regexp_extract(key, FOLDER_DATE, 3),
+        F.regexp_extract(key, FOLDER_DATE, 4)), "yyyy-MM-dd")
+    dated = listed.select("dataset", "key", F.when(key.rlike(FOLDER_DATE), folder_day).alias("folder_day"),
+                          K.utc_day(F.col("last_modified")).alias("upload_day"))
+    return dated.where(F.col("upload_day") > F.col("folder_day")).withColumn(
+        "days_late", F.datediff("upload_day", "folder_day").cast("bigint"))
+
+
+# Late arrivals stated in DuckDB SQL, for cross-checking.
+LATE_ARRIVALS_SQL = r"""
+WITH listed AS (
+  SELECT d.dataset, o.key, CAST(timezone('UTC', o.last_modified) AS DATE) AS upload_day,
+         regexp_extract(o.key, '(^|/)([0-9]{4})[/-]([0-9]{2})[/-]([0-9]{2})/', ['a', 'y', 'm', 'd']) AS p
+  FROM landing_objects o JOIN datasets d ON starts_with(o.key, ltrim(d.prefix, '/'))
+  WHERE lower(o.key) LIKE '%.json' AND NOT regexp_matches(o.key, '(^|/)[_.]')),
+dated AS (
+  SELECT dataset, key, upload_day, try_cast(p.y || '-' || p.m || '-' || p.d AS DATE) AS folder_day
+  FROM listed WHERE p.y <> '')
+SELECT dataset, key, folder_day, upload_day, CAST(date_diff('day', folder_day, upload_day) AS BIGINT) AS days_late
+FROM dated WHERE upload_day > folder_day
+"""

@@ -95,3 +95,21 @@ SELECT _batch_id AS batch_id, _ingested_at AS ingested_at, max(_manifest_key) AS
        count(*) AS written_rows, 'lake.bronze.inbound_docs' AS target_table
 FROM bronze_docs GROUP BY _batch_id, _ingested_at
 """
+
+
+def repeated_rows(target: DataFrame) -> DataFrame:
+    """Load runs that wrote whole payload rows more than once, as repeated
+    source lines do: (batch_id, ingested_at, rows, repeated_rows), where
+    repeated_rows counts the copies beyond the first.
+
+    Rows are compared by a SHA-256 of their payload and source file, so the
+    grouping key stays small however wide the payload is."""
+    payload = [c for c in target.columns if c not in ("_ingested_at", "_batch_id", "_manifest_key")]
+    digest = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in payload])), 256)
+    per_row = target.groupBy("_batch_id", "_ingested_at", digest.alias("_d")).count()
+    return (
+        per_row.groupBy(F.col("_batch_id").alias("batch_id"), F.col("_ingested_at").alias("ingested_at"))
+        .agg(F.sum("count").cast("bigint").alias("rows"),
+             F.sum(F.col("count") - 1).cast("bigint").alias("repeated_rows"))
+        .where(F.col("repeated_rows") > 0)
+    )

@@ -300,6 +300,10 @@ def batches_loaded_twice(spark: SparkSession, folder: str) -> DataFrame:
     return G.batches_loaded_twice(table(spark, folder, "bronze_docs"))
 
 
+def repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return G.repeated_rows(table(spark, folder, "bronze_docs"))
+
+
 def batch_audit(spark: SparkSession, folder: str) -> DataFrame:
     return G.load_runs(table(spark, folder, "bronze_docs"), ROOT, DOCS_TARGET)
 
@@ -330,6 +334,10 @@ def incomplete_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- landing-area monitoring ----------------------------------------------------
 
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return V.late_arrivals(landing_of(spark, folder), registry_of(spark, folder))
+
+
 def landing_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return V.landing_inventory(landing_of(spark, folder), registry_of(spark, folder))
 

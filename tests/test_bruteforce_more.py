@@ -344,3 +344,19 @@ def test_corrupt_record_capture(spark, tables):
                         expected.append((d["dataset"], o["key"], bad))
     got = [tuple(r) for r in Q.corrupt_record_capture(spark, folder).collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_repeated_rows(spark, tables, data_dir):
+    folder, _ = tables
+    rows = pq.read_table(f"{folder}/bronze_docs.parquet").to_pylist()
+    groups = {}
+    for r in rows:
+        run = (r["_batch_id"], r["_ingested_at"].replace(tzinfo=None))
+        body = repr(sorted((k, v) for k, v in r.items() if k not in ("_ingested_at", "_batch_id", "_manifest_key")))
+        per = groups.setdefault(run, {})
+        per[body] = per.get(body, 0) + 1
+    expected = {(b, at, sum(c.values()), sum(n - 1 for n in c.values()))
+                for (b, at), c in groups.items() if any(n > 1 for n in c.values())}
+    got = {(r["batch_id"], r["ingested_at"].replace(tzinfo=None), r["rows"], r["repeated_rows"])
+           for r in Q.repeated_rows(spark, folder).collect()}
+    assert got == expected

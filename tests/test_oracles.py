@@ -42,3 +42,14 @@ def test_query_matches_sql(spark, data_dir, query, sql):
     expected = sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
     got = sorted((tuple(_norm(x) for x in r) for r in query(spark, folder).collect()), key=repr)
     assert got == expected
+
+
+def test_late_arrivals_match_sql_at_a_scale_with_late_files(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in ("landing_objects", "datasets"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    expected = sorted(tuple(r) for r in con.execute(inventory.LATE_ARRIVALS_SQL).fetchall())
+    got = sorted(tuple(r) for r in Q.late_arrivals(spark, folder).collect())
+    assert got == expected and len(got) > 0
