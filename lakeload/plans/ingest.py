@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.functions import keys as K
+from lakeload.lineage import cut_lineage
 from lakeload.operators import batches as B
 from lakeload.operators import schema as S
 from lakeload.operators.integrity import Verification
@@ -268,7 +269,10 @@ class Loader:
         if not fp:
             raise FileNotFoundError(f"no JSON files under prefix {prefix!r}")
         batch_id = f"prefix:{prefix}:{fp[0]['fingerprint']}"
-        fresh = B.new_files(listing, self.target_rows(target), self.landing.root).select(F.lit(batch_id).alias("run_key"), "key")
+        # Fix the list of new files before anything is written, so the append
+        # never re-reads the table it is writing to.
+        fresh = cut_lineage(B.new_files(listing, self.target_rows(target), self.landing.root)
+                            .select(F.lit(batch_id).alias("run_key"), "key"))
         n_new = fresh.count()
         cand = Candidate(batch_id, None, batch_id, True, None, n_new)
         if n_new == 0:

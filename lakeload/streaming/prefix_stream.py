@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.functions import keys as K
+from lakeload.lineage import cut_lineage
 from lakeload.operators import batches as B
 from lakeload.plans.tables import AUDIT_SCHEMA, TableStore
 from lakeload.sources import records as R
@@ -45,7 +46,9 @@ def prefix_stream(spark: SparkSession, arrivals: DataFrame, prefix: str, root: s
         if existing.where(F.col("_batch_id") == batch_id).limit(1).count() > 0:
             return
         files = batch.where(K.under_prefix(F.col("key"), prefix) & K.is_listable(F.col("key")))
-        files = B.new_files(files, existing, root)
+        # the new keys are fixed before the append, so it never re-reads its own output
+        new_keys = cut_lineage(B.new_files(files.select("key"), existing, root))
+        files = files.join(F.broadcast(new_keys), "key", "left_semi")
         recs = R.records(files, False, carry=["key"])
         rows = R.typed_payload(
             recs.withColumn("_ingested_at", F.lit(datetime.now(timezone.utc)).cast("timestamp"))
