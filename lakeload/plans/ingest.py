@@ -296,7 +296,7 @@ def lineage_rows(landing: Landing, files: DataFrame, plan: DataFrame, multiline:
     if schema is None:
         st = R.collect_stats(R.stats(recs.withColumn("_all", F.lit(1)), ["_all"]).collect(), "_all").get(1)
         schema = R.batch_schema(st["fields"], st["corrupt"] > 0) if st else T.StructType([])
-    recs = recs.join(F.broadcast(plan), "run_key").withColumn(
+    recs = recs.join(plan, "run_key").withColumn(
         "_ingested_at", F.lit(instant).cast("timestamp")).withColumn(
         "_source_file", K.source_uri(F.col("key"), landing.root))
     return R.typed_payload(recs, schema, ["_ingested_at", "_batch_id", "_manifest_key", "_source_file"])

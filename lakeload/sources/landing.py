@@ -141,6 +141,7 @@ class Landing:
 
     def _text_lines(self, files: DataFrame, carry: list[str]) -> DataFrame:
         lines = self._read_files(files, "text").select("key", F.col("value").alias("line"))
+        # the file list was just read to the driver for the reader, so it is small
         return lines.join(F.broadcast(files.select(*carry)), "key").select(*carry, "line")
 
     def metadata(self) -> DataFrame:

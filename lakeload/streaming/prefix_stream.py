@@ -24,6 +24,7 @@ from lakeload.lineage import cut_lineage
 from lakeload.operators import batches as B
 from lakeload.plans.tables import AUDIT_SCHEMA, TableStore
 from lakeload.sources import records as R
+from lakeload.sources.landing import MAX_BROADCAST_FILES
 
 OBJECT_SCHEMA = T.StructType([
     T.StructField("key", T.StringType(), True),
@@ -48,7 +49,8 @@ def prefix_stream(spark: SparkSession, arrivals: DataFrame, prefix: str, root: s
         files = batch.where(K.under_prefix(F.col("key"), prefix) & K.is_listable(F.col("key")))
         # the new keys are fixed before the append, so it never re-reads its own output
         new_keys = cut_lineage(B.new_files(files.select("key"), existing, root))
-        files = files.join(F.broadcast(new_keys), "key", "left_semi")
+        small = new_keys.count() <= MAX_BROADCAST_FILES
+        files = files.join(F.broadcast(new_keys) if small else new_keys, "key", "left_semi")
         recs = R.records(files, False, carry=["key"])
         rows = R.typed_payload(
             recs.withColumn("_ingested_at", F.lit(datetime.now(timezone.utc)).cast("timestamp"))
