@@ -96,8 +96,9 @@ def repeated_entries(entries: DataFrame) -> DataFrame:
 
 
 def with_stored_size(meta: DataFrame, landing: Landing) -> DataFrame:
-    """Entries joined to the stored object's size (NULL when no such object)."""
-    stored = landing.metadata().select("key", F.col("size_bytes").alias("stored_size"))
+    """Entries joined to the stored object's size (NULL when no such object).
+    Only the named objects' metadata is looked up."""
+    stored = landing.metadata_of(meta).select("key", F.col("size_bytes").alias("stored_size"))
     return meta.join(stored, "key", "left")
 
 
@@ -138,8 +139,8 @@ class Verification:
         return self._checks
 
     def missing_objects(self) -> DataFrame:
-        stored = self.landing.metadata().select("key")
         ok = self.entries.where(F.col("code").isNull())
+        stored = self.landing.metadata_of(ok).select("key")
         return ok.join(stored, "key", "left_anti").select("manifest_key", "pos", "key")
 
     def size_reconcile(self) -> DataFrame:

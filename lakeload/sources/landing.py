@@ -93,6 +93,15 @@ class Landing:
             return spread(objects.join(F.broadcast(wanted), "key", "left_semi"))
         return objects.join(wanted, "key", "left_semi")
 
+    def metadata_of(self, keys: DataFrame) -> DataFrame:
+        """(key, size_bytes, last_modified) of the stored objects named in
+        ``keys``. A counted, bounded key set is broadcast so the object scan is
+        filtered in place instead of shuffling every object's metadata."""
+        wanted = keys.select("key").where(F.col("key").isNotNull()).distinct()
+        if wanted.count() <= MAX_BROADCAST_FILES:
+            return self.metadata().join(F.broadcast(wanted), "key", "left_semi")
+        return self.metadata().join(wanted, "key", "left_semi")
+
     def with_content(self, files: DataFrame, n_files: int | None = None) -> DataFrame:
         """``files`` (..., key) with each object's content.
 
