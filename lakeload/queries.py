@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.functions import keys as K
+from lakeload.lineage import checkpoint_dir
 from lakeload.operators import auditlog as A
 from lakeload.operators import batches as B
 from lakeload.operators import integrity as I
@@ -62,11 +63,8 @@ def verification(spark: SparkSession, folder: str, manifest_prefix: str | None =
 
 
 def work_dir(spark: SparkSession) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; loads need a shared folder to write to")
-    return f"{base.rstrip('/')}/lakeload-{uuid.uuid4().hex}"
+    """A fresh folder under the session's checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/lakeload-{uuid.uuid4().hex}"
 
 
 # -- scans and sources --------------------------------------------------------
