@@ -360,3 +360,72 @@ def test_repeated_rows(spark, tables, data_dir):
     got = {(r["batch_id"], r["ingested_at"].replace(tzinfo=None), r["rows"], r["repeated_rows"])
            for r in Q.repeated_rows(spark, folder).collect()}
     assert got == expected
+
+
+def test_field_name_collisions(spark, tables):
+    folder, t = tables
+    objects = {o["key"]: o["content"] for o in t["objects"]}
+    mode = {d["manifest_prefix"]: d["multiline"] for d in t["datasets"] if d["manifest_prefix"]}
+    lineage = {"_ingested_at", "_batch_id", "_manifest_key", "_source_file"}
+    expected = set()
+    for _, mk, _, keys in passing(t):
+        ml = next((m for p, m in mode.items() if mk.startswith(p)), False)
+        names = set()
+        for k in keys:
+            for rec, _ in _file_records(objects[k].decode("utf-8", "replace"), ml):
+                if rec is not None:
+                    names |= set(rec)
+        for n in names:
+            if any(o != n and o.lower() == n.lower() for o in names):
+                expected.add((mk, n, "case"))
+            if n in lineage:
+                expected.add((mk, n, "lineage"))
+    assert {tuple(r) for r in Q.field_name_collisions(spark, folder).collect()} == expected
+
+
+def test_multiline_mismatch(spark, tables):
+    folder, t = tables
+    from lakeload.sources.records import _count_values
+
+    expected = set()
+    for d in t["datasets"]:
+        for o in t["objects"]:
+            if o["key"] not in listing([o], d["prefix"]):
+                continue
+            text = o["content"].decode("utf-8", "replace")
+            if d["multiline"] and _count_values(text) >= 2:
+                expected.add((d["dataset"], o["key"], "dropped_records"))
+            if not d["multiline"]:
+                try:
+                    json.loads(text, object_pairs_hook=_no_dups)
+                    one = True
+                except ValueError:
+                    one = False
+                if one and sum(1 for ln in text.split("\n") if ln.strip()) >= 2:
+                    expected.add((d["dataset"], o["key"], "split_document"))
+    assert {tuple(r) for r in Q.multiline_mismatch(spark, folder).collect()} == expected
+
+
+def test_verdict_summary_and_batch_guard(spark, tables):
+    folder, t = tables
+    objects = {o["key"]: o["content"] for o in t["objects"]}
+    mp = {d["manifest_prefix"]: d for d in t["datasets"] if d["manifest_prefix"]}
+    summary = {}
+    for r in t["manifests"]:
+        code = _verdict(r["body"], objects)[0] or "PASSED"
+        ds = next((d["dataset"] for p, d in mp.items() if r["manifest_key"].startswith(p)), None)
+        day = r["last_modified"].date()
+        summary[(ds, day, code)] = summary.get((ds, day, code), 0) + 1
+    got = {(r["dataset"], r["day"], r["code"]): r["n"] for r in Q.verdict_summary(spark, folder).collect()}
+    assert got == summary
+    loaded_ids = {r["_batch_id"] for r in t["bronze"]}
+    guard = {}
+    for r in t["manifests"]:
+        code, phase, _ = _verdict(r["body"], objects)
+        if phase == 0:
+            continue
+        m = json.loads(r["body"])
+        bid = batch_id(m, r["manifest_key"])
+        target_is_docs = r["manifest_key"].startswith(Q.DOCS_MANIFESTS)
+        guard[r["manifest_key"]] = (bid, target_is_docs and bid in loaded_ids)
+    assert {r["manifest_key"]: (r["batch_id"], r["loaded"]) for r in Q.batch_loaded(spark, folder).collect()} == guard
