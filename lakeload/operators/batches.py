@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeload.functions import keys as K
 from lakeload.sources import manifests as M
+from lakeload.sources.landing import MAX_BROADCAST_FILES
 
 
 def manifest_batches(verdicts: DataFrame, entries: DataFrame) -> DataFrame:
@@ -96,10 +97,17 @@ def new_files(listing: DataFrame, target: DataFrame | None, root: str) -> DataFr
     """Listed files (key, pos, ...) that the target holds no rows from.
 
     A loaded file is recognised by either spelling of its URI in _source_file,
-    the canonical one or the percent-encoded one of older loads."""
+    the canonical one or the percent-encoded one of older loads. When the
+    listing's spellings are few enough (counted) they are broadcast, so the
+    target's _source_file column is filtered during its scan instead of being
+    de-duplicated through a shuffle first."""
     if target is None:
         return listing
-    loaded_uris = target.select(F.col("_source_file").alias("uri")).distinct()
     forms = listing.select("key", F.explode(K.uri_forms(F.col("key"), root)).alias("uri"))
+    uris = target.select(F.col("_source_file").alias("uri"))
+    if forms.count() <= MAX_BROADCAST_FILES:
+        loaded_uris = uris.join(F.broadcast(forms.select("uri")), "uri", "left_semi").distinct()
+    else:
+        loaded_uris = uris.distinct()
     loaded_keys = forms.join(loaded_uris, "uri", "left_semi").select("key").distinct()
     return listing.join(loaded_keys, "key", "left_anti")
