@@ -166,3 +166,20 @@ def test_verification_against_files_on_disk(spark, scratch):
     got = {r["manifest_key"]: r["code"] for r in on_disk.verdicts().collect()}
     assert got == {r["manifest_key"]: r["code"] for r in in_table.verdicts().collect()}
     assert got == {"ok": None, "size": "SIZE_MISMATCH", "digest": "SHA256_MISMATCH", "gone": "OBJECT_NOT_FOUND"}
+
+
+def test_large_input_paths_give_the_same_verdicts(spark, monkeypatch):
+    """With the broadcast bounds at zero every lookup takes its large-input
+    form (shuffle joins, digests of every object); verdicts do not change."""
+    import lakeload.sources.landing as landing_module
+
+    objs = {"a.json": A, "b.json": BDATA}
+    bodies = {"ok": complete([entry("a.json", A), entry("b.json", BDATA)]),
+              "bad": complete([entry("b.json", BDATA, sha256="0" * 64), entry("gone.json", A)])}
+    small = {r["manifest_key"]: r["code"] for r in
+             I.Verification(manifests(spark, bodies), landing(spark, objs)).verdicts().collect()}
+    monkeypatch.setattr(I, "MAX_BROADCAST_FILES", 0)
+    monkeypatch.setattr(landing_module, "MAX_BROADCAST_FILES", 0)
+    large = {r["manifest_key"]: r["code"] for r in
+             I.Verification(manifests(spark, bodies), landing(spark, objs)).verdicts().collect()}
+    assert small == large == {"ok": None, "bad": "SHA256_MISMATCH"}
