@@ -93,7 +93,7 @@ def manifest_replays(batches: DataFrame, entries: DataFrame) -> DataFrame:
     return resend.unionByName(reissue)
 
 
-def new_files(listing: DataFrame, target: DataFrame | None, root: str) -> DataFrame:
+def new_files(listing: DataFrame, target: DataFrame | None, root: str, n_listed: int | None = None) -> DataFrame:
     """Listed files (key, pos, ...) that the target holds no rows from.
 
     A loaded file is recognised by either spelling of its URI in _source_file,
@@ -105,7 +105,8 @@ def new_files(listing: DataFrame, target: DataFrame | None, root: str) -> DataFr
         return listing
     forms = listing.select("key", F.explode(K.uri_forms(F.col("key"), root)).alias("uri"))
     uris = target.select(F.col("_source_file").alias("uri"))
-    if forms.count() <= MAX_BROADCAST_FILES:
+    n_forms = forms.count() if n_listed is None else 2 * n_listed
+    if n_forms <= MAX_BROADCAST_FILES:
         loaded_uris = uris.join(F.broadcast(forms.select("uri")), "uri", "left_semi").distinct()
     else:
         loaded_uris = uris.distinct()

@@ -271,7 +271,7 @@ class Loader:
         batch_id = f"prefix:{prefix}:{fp[0]['fingerprint']}"
         # Fix the list of new files before anything is written, so the append
         # never re-reads the table it is writing to.
-        fresh = cut_lineage(B.new_files(listing, self.target_rows(target), self.landing.root)
+        fresh = cut_lineage(B.new_files(listing, self.target_rows(target), self.landing.root, fp[0]["n_files"])
                             .select(F.lit(batch_id).alias("run_key"), "key"))
         n_new = fresh.count()
         cand = Candidate(batch_id, None, batch_id, True, None, n_new)
