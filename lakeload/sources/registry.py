@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from lakeload.functions import keys as K
 
-MAX_DATASETS = 10_000
+# Prefix conditions are inlined as literals, which stays compact up to about
+# this many datasets.
+MAX_DATASETS = 1_000
 TABLE_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*\.[A-Za-z_][A-Za-z0-9_]*\.[A-Za-z_][A-Za-z0-9_]*")
 
 
