@@ -19,7 +19,7 @@ from lakeload.llm.rows import map_rows
 GRAM = 4  # bytes
 BUCKETS = 1 << 17
 #: Mean log ratio below which a document is rejected.
-THRESHOLD = -0.35
+THRESHOLD = -0.7
 #: Added to every count, so that grams not seen in either corpus say nothing.
 PRIOR = 2.0
 #: Trusted documents counted for the target at most, those whose ids have the smallest hashes.

@@ -118,11 +118,12 @@ def reshard(spark: SparkSession, folder: str, shards: int, moved_folder: str, sc
     changed = parts.where(F.expr("size(to_shards) > 1 or to_shards[0] != shard"))
 
     # In files that a range ends in, the rows where it does; there are no more such files than ranges.
+    # A document goes where its middle lies.
     cut = changed.where("size(to_shards) > 1").select("_file", "first_byte")
     earlier = Window.partitionBy("_file").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         rows.select("shard", "_file", "_row", size_of(F.col("text")).alias("size")).join(cut, "_file")
-        .withColumn("at", F.col("first_byte") + F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+        .withColumn("at", F.col("first_byte") + F.coalesce(F.sum("size").over(earlier), F.lit(0)) + F.expr("size div 2"))
     )
     cut_blocks = (
         starts.join(ranges, "shard").where("at >= from_byte and at < to_byte")
