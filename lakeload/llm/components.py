@@ -11,13 +11,12 @@ from lakeload.lineage import cut_lineage
 def components(links: DataFrame) -> DataFrame:
     """node and component, the smallest node that links lead to, for every node in ``links`` (a, b).
 
-    Alternates two steps until nothing changes: each node passes its smallest
+    Alternates two steps until each component is a star around its smallest node: each node passes its smallest
     neighbour to the larger ones, then to the smaller ones and itself. The
     number of rounds grows with the logarithm of the graph's size, and no step
     needs all links of a node in memory.
     """
     links = cut_lineage(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    seen = None
     while True:
         both = links.union(links.select("b", "a")).toDF("a", "b")
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
@@ -26,9 +25,8 @@ def components(links: DataFrame) -> DataFrame:
         least = links.groupBy("a").agg(F.min("b").alias("least"))
         passed = links.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = cut_lineage(passed.union(least).where("a != b").distinct())
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen:
+        ends = links.select("a", F.lit(1).alias("up"), F.lit(0).alias("down")).union(links.select("b", F.lit(0), F.lit(1)))
+        if ends.groupBy("a").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty():
             break
-        seen = now
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)

@@ -12,8 +12,8 @@ points later than the signature can use are never made.
 Texts that agree in a whole band of places are candidates. In each such bucket all
 are compared with one of them, the text found in the largest buckets, which
 is the centre of a group of copies; so a group gives as many comparisons as it has members and
-not their square. Those that no comparison joined are then dealt with
-in the same way among themselves, until a round finds no more copies.
+not their square. Those unlike their centre are dealt out once more among
+themselves, by two bands at a time.
 """
 
 from __future__ import annotations
@@ -164,25 +164,33 @@ def classes(documents: DataFrame) -> DataFrame:
 
 def _links(rows: DataFrame, signed: DataFrame) -> DataFrame:
     """Pairs of different similar texts, enough to connect each group of near copies."""
-    hits = signed.select("node", F.posexplode("bands").alias("band", "value"))
-    sizes = hits.groupBy("band", "value").agg(F.count("*").alias("size")).where("size > 1")
-    hits = cut_lineage(hits.join(sizes, ["band", "value"]))
-    weight = hits.groupBy("node").agg(F.sum("size").alias("weight"))
-    candidates = weight.join(signed.select("node", F.col("least").alias("least")), "node")
-    texts = rows.join(candidates.withColumnRenamed("node", "n"), (F.col("node") == F.col("n")) & F.col("doc_id").eqNullSafe(F.col("least")))
+    hits = _shared(signed.select("node", F.explode("bands").alias("value")))
+    candidates = signed.join(hits.select(F.col("node").alias("n")).distinct(), F.col("node") == F.col("n")).select("n", "least", "bands")
+    candidates = cut_lineage(candidates)
+    texts = rows.join(candidates.select("n", "least"), (F.col("node") == F.col("n")) & F.col("doc_id").eqNullSafe(F.col("least")))
     texts = cut_lineage(texts.select("node", "text").dropDuplicates(["node"]))
-    hits = cut_lineage(hits.join(weight, "node").select("band", "value", "node", "weight"))
-    links = rows.sparkSession.createDataFrame([], "a long, b long")
-    while True:
-        centre = hits.groupBy("band", "value").agg(F.max(F.struct("weight", "node")).alias("c"), F.count("*").alias("n"))
-        hits = hits.join(centre.where("n > 1").select("band", "value", F.col("c.node").alias("a")), ["band", "value"]).where("node != a")
-        found = cut_lineage(_compared(hits.select("a", F.col("node").alias("b")).distinct(), texts))
-        if found.isEmpty():
-            return links
-        links = links.union(found)
-        # The centre leaves its bucket with all that it was joined with.
-        hits = hits.join(found.withColumnRenamed("b", "node"), ["a", "node"], "left_anti").select("band", "value", "node", "weight")
-        hits = cut_lineage(hits)
+    pairs = _with_centre(hits)
+    found = cut_lineage(_compared(pairs.select("a", "b").distinct(), texts))
+    # Texts that share a bucket and are unlike its centre can still be copies of each other. They are
+    # dealt out again by two bands at a time, which texts that only share a passage hardly ever agree in.
+    apart = pairs.join(found, ["a", "b"], "left_anti").select(F.col("b").alias("n")).distinct().join(candidates, "n")
+    two = [F.xxhash64(F.lit(k), F.col("bands")[i], F.col("bands")[(i + k) % BANDS]) for k in (1, 2, 3) for i in range(BANDS)]
+    again = _with_centre(_shared(apart.select(F.col("n").alias("node"), F.explode(F.array(*two)).alias("value"))))
+    again = again.select("a", "b").distinct().join(found, ["a", "b"], "left_anti")
+    return found.union(_compared(again, texts))
+
+
+def _shared(hits: DataFrame) -> DataFrame:
+    """The rows of (node, value) whose value several nodes have, with their number as size."""
+    hits = hits.repartition("value")  # counting and joining both work on this one exchange
+    return cut_lineage(hits.join(hits.groupBy("value").agg(F.count("*").alias("size")).where("size > 1"), "value"))
+
+
+def _with_centre(hits: DataFrame) -> DataFrame:
+    """value, a and b: every node b of a bucket with its centre a, the node whose buckets are the largest."""
+    hits = hits.join(hits.groupBy("node").agg(F.sum("size").alias("weight")), "node").repartition("value")
+    centre = hits.groupBy("value").agg(F.max(F.struct("weight", "node")).alias("centre"))
+    return hits.join(centre, "value").select("value", F.col("centre.node").alias("a"), F.col("node").alias("b")).where("a != b")
 
 
 def keep_one(documents: DataFrame) -> DataFrame:
