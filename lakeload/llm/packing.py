@@ -10,14 +10,16 @@ place by its rank among the pieces of its length.
 from __future__ import annotations
 
 import zlib
+from array import array
 from bisect import bisect_left, insort
 
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from lakeload.lineage import cut_lineage
-from lakeload.llm.pieces import Known, split
+from lakeload.llm.byte_bpe import read_ranks
+from lakeload.llm.pieces import PATTERN, Known, split
 from lakeload.llm.rows import map_rows
 
 SIZE = 2048
@@ -29,15 +31,13 @@ Run = tuple[int, int, int, int, int]  # length, first rank, number of pieces, fi
 class Encoder:
     """Token ids of a text as little-endian unsigned 32-bit numbers."""
 
-    def __init__(self, model: str):
-        self.model = model
-        tokenizer = Tokenizer.from_str(model)
-        tokenizer.encode_special_tokens = True  # their strings are ordinary text here
-        self.known = Known(lambda piece: b"".join(
-            i.to_bytes(4, "little") for i in tokenizer.encode(piece, add_special_tokens=False).ids))
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        encode = tiktoken.Encoding("pieces", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.known = Known(lambda piece: array("I", encode(piece)).tobytes())
 
     def __reduce__(self):
-        return Encoder, (self.model,)
+        return Encoder, (self.ranks,)
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.known.__getitem__, split(text)))
@@ -89,14 +89,13 @@ def plan(histogram: dict[int, int], size: int = SIZE) -> list[Run]:
     return runs
 
 
-def pieces_of(documents: DataFrame, tokenizer_path: str, size: int = SIZE) -> DataFrame:
+def pieces_of(documents: DataFrame, ranks_path: str, size: int = SIZE) -> DataFrame:
     """The documents' pieces: doc_id, piece, start, length and ids_crc32.
 
     Only documents longer than ``size`` are cut, from the end, so that all
     pieces but the first are full.
     """
-    with open(tokenizer_path, encoding="utf-8") as model:
-        sent = documents.sparkSession.sparkContext.broadcast(Encoder(model.read()))
+    sent = documents.sparkSession.sparkContext.broadcast(Encoder(read_ranks(ranks_path)))
 
     def start():
         encoder = sent.value
@@ -115,7 +114,7 @@ def pieces_of(documents: DataFrame, tokenizer_path: str, size: int = SIZE) -> Da
                     "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
-def pack(documents: DataFrame, tokenizer_path: str, size: int = SIZE) -> DataFrame:
+def pack(documents: DataFrame, ranks_path: str, size: int = SIZE) -> DataFrame:
     """Every piece of every document with its place: sequence_id and offset.
 
     A null text counts as empty and makes a piece of the end id alone. Rows
@@ -123,7 +122,7 @@ def pack(documents: DataFrame, tokenizer_path: str, size: int = SIZE) -> DataFra
     """
     spark = documents.sparkSession
     # The pieces are written once: ranks hold only if every later step sees the same rows in the same partitions.
-    pieces = cut_lineage(pieces_of(documents, tokenizer_path, size).withColumn("part", F.spark_partition_id())
+    pieces = cut_lineage(pieces_of(documents, ranks_path, size).withColumn("part", F.spark_partition_id())
                          .withColumn("row", F.monotonically_increasing_id()))
     counts = cut_lineage(pieces.groupBy("length", "part").agg(F.count("*").alias("n")))
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # at most size rows

@@ -73,7 +73,7 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in training sequences."""
-    return packing.pack(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return packing.pack(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
 
 
 def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
