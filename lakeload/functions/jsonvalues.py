@@ -2,8 +2,8 @@
 
 Parsing is done JVM-side with ``try_parse_json``. That function accepts text
 with trailing garbage after the first value (``{"a":1} x``), so a strict parse
-wraps the text in brackets and requires exactly one element: the brackets force
-the parser to consume everything up to the end.
+puts the text into an array before a hash of itself and requires exactly these
+two elements: text that closes the array itself cannot hold its own hash.
 
 Type inference follows Spark's JSON reader: integers become bigint, any
 fraction or exponent double, mixed kinds string, objects a struct of the union
@@ -24,10 +24,19 @@ def parse_strict(text: Column) -> Column:
     """VARIANT of text that is exactly one JSON value (white space around it
     allowed); NULL for invalid JSON, several values, empty text, or objects
     that repeat a field name."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    mark = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
-    # bind the parsed array once; the lambda variable is read twice
-    return F.transform(F.array(items), lambda a: F.when(F.size(a) == 1, a[0]))[0]
+    # bind the parsed array once; the lambda variable is read several times
+    whole = lambda a: (F.size(a) == 2) & (F.try_variant_get(a[1], "$", "bigint") == mark)
+    return F.transform(F.array(items), lambda a: F.when(whole(a), a[0]))[0]
+
+
+def is_one_value(text: Column) -> Column:
+    """Whether text is exactly one JSON value; objects may repeat a field name."""
+    mark = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"end":'), mark, F.lit("}"))
+    return F.coalesce(F.get_json_object(wrapped, "$.end") == mark, F.lit(False))
 
 
 def as_object(v: Column) -> Column:
@@ -62,10 +71,10 @@ def json_kind(v: Column) -> Column:
     """Kind of a JSON value: object, array, string, boolean, integer (a number
     without fraction or exponent), fraction (any other number) or null.
 
-    One schema_of_variant call; a whole-number DECIMAL(p,0) (an integer beyond
-    64 bits) counts as an integer."""
+    One schema_of_variant call. DECIMAL(p,0) is an integer only beyond 64 bits;
+    with fewer digits it comes from text such as 5.0."""
     head = F.regexp_extract(
-        F.regexp_replace(F.schema_of_variant(v), r"^DECIMAL\(\d+,0\)$", "BIGINT"), r"^[A-Z]+", 0)
+        F.regexp_replace(F.schema_of_variant(v), r"^DECIMAL\((19|[23]\d),0\)$", "BIGINT"), r"^[A-Z]+", 0)
     kinds = F.create_map(*[F.lit(x) for kv in _KINDS.items() for x in kv])
     return F.element_at(kinds, head)
 
@@ -75,7 +84,7 @@ def is_falsy(v: Column) -> Column:
     return F.transform(
         F.array(F.to_json(v)),
         lambda t: t.isNull() | t.isin("null", '""', "false")
-        | (~t.startswith('"') & (F.try_variant_get(v, "$", "double") == 0)),
+        | (~t.startswith('"') & F.coalesce(F.try_variant_get(v, "$", "double") == 0, F.lit(False))),
     )[0]
 
 
@@ -112,7 +121,8 @@ def reader_type(dt: T.DataType | None) -> T.DataType | None:
     if isinstance(dt, (T.NullType, T.VariantType, T.StringType)):
         return T.StringType()
     if isinstance(dt, T.DecimalType):
-        return T.DecimalType(min(dt.precision, 38), 0) if dt.scale == 0 else T.DoubleType()
+        whole = dt.scale == 0 and dt.precision > 18  # an integer beyond 64 bits, not text such as 5.0
+        return T.DecimalType(min(dt.precision, 38), 0) if whole else T.DoubleType()
     if isinstance(dt, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         return T.LongType()
     if isinstance(dt, (T.DoubleType, T.FloatType)):

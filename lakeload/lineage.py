@@ -17,7 +17,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession, required: bool = True) -> str | None:
+def checkpoint_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
@@ -25,12 +25,9 @@ def checkpoint_dir(spark: SparkSession, required: bool = True) -> str | None:
     if sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         return sc.getCheckpointDir()
-    if required:
-        raise RuntimeError("spark.checkpoint.dir is not set; loads need a folder the cluster shares")
-    return None
+    raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder the cluster shares")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    if checkpoint_dir(df.sparkSession, required=False):
-        return df.checkpoint(eager=True)
-    return df
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

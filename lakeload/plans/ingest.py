@@ -21,6 +21,7 @@ the same as running the loads one after another.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -41,6 +42,7 @@ from lakeload.sources.landing import Landing
 from lakeload.sources.registry import valid_table_name
 
 LOADED, SKIPPED, REJECTED, FAILED = "loaded", "skipped", "rejected", "failed"
+NO_MANIFEST_PREFIX, LOAD_ERROR = "NO_MANIFEST_PREFIX", "LOAD_ERROR"
 EMPTY_BATCH, FIELD_COLLISION, SCHEMA_CONFLICT = "EMPTY_BATCH", "FIELD_COLLISION", "SCHEMA_CONFLICT"
 INVALID_TABLE_NAME, NO_FILES = "INVALID_TABLE_NAME", "NO_FILES"
 
@@ -85,12 +87,13 @@ class Candidate:
     stats: dict = field(default_factory=dict)
 
 
-def _collisions(fields) -> bool:
+def _collisions(fields, table: T.StructType | None) -> bool:
+    """Whether field names equal lineage columns, or differ only by case from each other or the table's."""
     names = [f["name"] for f in fields]
     if any(n in S.LINEAGE_COLUMNS for n in names):
         return True
     lowered = {}
-    for n in names:
+    for n in [*names, *(table.names if table else [])]:
         lowered.setdefault(n.lower(), set()).add(n)
     return any(len(v) > 1 for v in lowered.values())
 
@@ -116,7 +119,7 @@ def decide(cands: list[Candidate], table: T.StructType | None, present: set[str]
         code = None
         if st["rows"] == 0:
             code = EMPTY_BATCH
-        elif _collisions(st["fields"]):
+        elif _collisions(st["fields"], schema):
             code = FIELD_COLLISION
         else:
             fields = S.batch_fields(st["fields"])
@@ -252,6 +255,14 @@ class Loader:
             return runs
         return self._write(target, runs, schema, accepted, files, multiline)
 
+    def load(self, target: str, multiline: bool, manifests: DataFrame | None = None, prefix: str | None = None) -> list[Run]:
+        """Load from manifests or from a prefix; exactly one of them must be given."""
+        if (manifests is None) == (prefix is None):
+            raise ValueError("name either manifests or a prefix")
+        if prefix is None:
+            return self.load_manifests(manifests, target, multiline)
+        return self.load_prefix(prefix, target, multiline)
+
     def _payload(self, target: str) -> T.StructType | None:
         if target in self.existing:
             return S.payload_schema(self.existing[target].schema)
@@ -299,7 +310,24 @@ def lineage_rows(landing: Landing, files: DataFrame, plan: DataFrame, multiline:
     recs = recs.join(plan, "run_key").withColumn(
         "_ingested_at", F.lit(instant).cast("timestamp")).withColumn(
         "_source_file", K.source_uri(F.col("key"), landing.root))
-    return R.typed_payload(recs, schema, ["_ingested_at", "_batch_id", "_manifest_key", "_source_file"])
+    typed = R.typed_payload(recs, schema, list(S.LINEAGE_COLUMNS))
+    return typed.toDF(*distinct_names(schema.names, ["id", R.CORRUPT, *S.LINEAGE_COLUMNS]), *S.LINEAGE_COLUMNS)
+
+
+def distinct_names(names: list[str], reserved: list[str]) -> list[str]:
+    """The names, with a number added to those that equal an earlier or a reserved one when case is ignored.
+
+    A reserved name that is spelled exactly so and no lineage column is kept."""
+    taken, out = {r.lower() for r in reserved}, []
+    for name in names:
+        new, n = name, 1
+        if name not in reserved or name in S.LINEAGE_COLUMNS:
+            while new.lower() in taken:
+                n += 1
+                new = f"{name}_{n}"
+        taken.add(new.lower())
+        out.append(new)
+    return out
 
 
 REGISTRY_RUN_SCHEMA = T.StructType([T.StructField("dataset", T.StringType(), True), *RUN_SCHEMA.fields])
@@ -311,8 +339,9 @@ def run_registry(loader: Loader, registry, manifests: DataFrame) -> DataFrame:
 
     A malformed target name fails that dataset before any read; manifest
     datasets run their manifests in arrival order; prefix datasets run one
-    prefix load, and an empty listing fails with NO_FILES. One dataset's
-    failure does not stop the others."""
+    prefix load, and an empty listing fails with NO_FILES. A manifest dataset
+    without manifest prefix fails with NO_MANIFEST_PREFIX. One dataset's
+    failure, of whatever kind, does not stop the others."""
     rows = []
     for d in registry.datasets:
         if not d.active:
@@ -320,14 +349,19 @@ def run_registry(loader: Loader, registry, manifests: DataFrame) -> DataFrame:
         if not valid_table_name(d.target_table):
             rows.append((d.dataset, None, None, FAILED, INVALID_TABLE_NAME, 0, 0, 0, d.target_table))
             continue
-        if d.load_mode == "manifest":
-            subset = manifests.where(F.col("manifest_key").startswith(d.manifest_prefix or ""))
-            runs = loader.load_manifests(subset, d.target_table, d.multiline)
-        else:
-            try:
+        if d.load_mode == "manifest" and not d.manifest_prefix:
+            rows.append((d.dataset, None, None, FAILED, NO_MANIFEST_PREFIX, 0, 0, 0, d.target_table))
+            continue
+        try:
+            if d.load_mode == "manifest":
+                subset = manifests.where(F.col("manifest_key").startswith(d.manifest_prefix))
+                runs = loader.load_manifests(subset, d.target_table, d.multiline)
+            else:
                 runs = loader.load_prefix(d.prefix, d.target_table, d.multiline)
-            except FileNotFoundError:
-                rows.append((d.dataset, None, None, FAILED, NO_FILES, 0, 0, 0, d.target_table))
-                continue
+        except FileNotFoundError:
+            runs = [Run(None, None, FAILED, NO_FILES, 0, 0, 0, d.target_table)]
+        except Exception:
+            logging.getLogger(__name__).exception("load of %s failed", d.dataset)
+            runs = [Run(None, None, FAILED, LOAD_ERROR, 0, 0, 0, d.target_table)]
         rows.extend((d.dataset, *r.row()) for r in runs)
     return loader.spark.createDataFrame(rows, REGISTRY_RUN_SCHEMA)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeload.functions import keys as K
+from lakeload.lineage import cut_lineage
 
 OBJECT_COLUMNS = ("key", "size_bytes", "last_modified", "content")
 # Above this many files a batch's file list is shuffle-joined to the objects
@@ -90,7 +91,7 @@ class Landing:
         objects = self.objects.select("key", "content")
         n = wanted.count() if n_keys is None else n_keys
         if n <= MAX_BROADCAST_FILES:
-            return spread(objects.join(F.broadcast(wanted), "key", "left_semi"))
+            return objects.join(F.broadcast(wanted), "key", "left_semi")
         return objects.join(wanted, "key", "left_semi")
 
     def metadata_of(self, keys: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ class Landing:
             return self.content_of(files, n).join(F.broadcast(files) if n <= MAX_BROADCAST_FILES else files, "key")
         objects = self.objects.select("key", "content")
         if n <= MAX_BROADCAST_FILES:
-            return spread(objects.join(F.broadcast(files), "key"))
+            return objects.join(F.broadcast(files), "key")
         return files.join(objects, "key")
 
     def _read_files(self, keys: DataFrame, fmt: str) -> DataFrame:
@@ -192,7 +193,8 @@ def with_rank(df: DataFrame, order_col: str, name: str = "pos", group_col: str |
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [group_col, order_col] if group_col else [order_col]
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    # written once: another pass over the rows could draw other range boundaries
+    ranged = cut_lineage(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
     key_cols = ["_part"] + ([group_col] if group_col else [])
     counts = ranged.groupBy(*key_cols).count().collect()
     offsets: dict[tuple, int] = {}
@@ -271,19 +273,6 @@ def prefix_batch_id(prefix: Column, fingerprint: Column) -> Column:
     return F.concat(F.lit("prefix:"), prefix, F.lit(":"), fingerprint)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input arrives in fewer partitions.
-
-    Parsing is CPU-bound per object. A large landing table is scanned in many
-    splits and is left alone; a small one (a single Parquet row group, say)
-    comes in one or two partitions, and only then are its rows redistributed,
-    so the shuffle is bounded by that small input."""
-    n = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < n:
-        return df.repartition(n)
-    return df
-
-
 # The listing of prefix 'landing/h' stated in DuckDB SQL, for cross-checking:
 # string prefix, JSON suffix in any case, no hidden segment, empty files kept,
 # ranked in code point order.

@@ -185,7 +185,11 @@ def stats(recs: DataFrame, group: list[str]) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("_bad") & F.col("_it.name").isNull()).alias("bad"),
         F.schema_of_variant_agg(F.col("_it.value")).alias("vt"),
-    )
+        # merged with integers, 5.0 would look like an integer beyond 64 bits
+        F.max(J.json_kind(F.col("_it.value")) == "fraction").alias("_fraction"),
+    ).withColumn(
+        "vt", F.when(F.col("_fraction"), F.regexp_replace("vt", r"^DECIMAL\(\d+,0\)$", "DOUBLE")).otherwise(F.col("vt"))
+    ).drop("_fraction")
 
 
 def collect_stats(stat_rows, group_col: str) -> dict:

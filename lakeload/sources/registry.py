@@ -1,7 +1,7 @@
 """The dataset registry: which prefix feeds which target, in which mode.
 
-The registry is configuration, a handful of rows, so it is read to the driver
-(with a hard size check) and turned into literal prefix conditions. Those
+The registry is configuration, a row for each dataset, so it is read to the
+driver and turned into literal prefix conditions. Those
 conditions push down to the object scan as ``StartsWith`` filters instead of
 joining every object against the registry.
 """
@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from lakeload.functions import keys as K
 
-# Prefix conditions are inlined as literals, which stays compact up to about
-# this many datasets.
-MAX_DATASETS = 1_000
 TABLE_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*\.[A-Za-z_][A-Za-z0-9_]*\.[A-Za-z_][A-Za-z0-9_]*")
 
 
@@ -47,9 +44,7 @@ class Registry:
 
     @classmethod
     def from_df(cls, df: DataFrame) -> Registry:
-        rows = df.limit(MAX_DATASETS + 1).collect()
-        if len(rows) > MAX_DATASETS:
-            raise ValueError(f"dataset registry holds more than {MAX_DATASETS} rows")
+        rows = df.collect()  # configuration: one row for each dataset that someone set up
         return cls([
             Dataset(
                 dataset=r["dataset"], prefix=r["prefix"], target_table=r["target_table"],
@@ -67,32 +62,23 @@ class Registry:
 
     def dataset_of_manifest(self, manifest_key: Column) -> Column:
         """Dataset whose manifest_prefix the key starts with (longest wins), else NULL."""
-        expr = F.lit(None).cast("string")
-        for d in sorted(self.manifest_datasets_any(), key=lambda d: len(d.manifest_prefix)):
-            expr = F.when(manifest_key.startswith(d.manifest_prefix), F.lit(d.dataset)).otherwise(expr)
-        return expr
+        longest_first = sorted(self.manifest_datasets_any(), key=lambda d: -len(d.manifest_prefix))
+        return F.coalesce(*[F.when(manifest_key.startswith(d.manifest_prefix), F.lit(d.dataset)) for d in longest_first],
+                          F.lit(None).cast("string"))
 
     def manifest_datasets_any(self) -> list[Dataset]:
         return [d for d in self.datasets if d.manifest_prefix]
 
     def dataset_of_object(self, key: Column) -> Column:
         """Dataset whose data prefix the key starts with (longest wins), else NULL."""
-        expr = F.lit(None).cast("string")
-        for d in sorted(self.datasets, key=lambda d: len(K.normalise_prefix(d.prefix))):
-            expr = F.when(K.under_prefix(key, d.prefix), F.lit(d.dataset)).otherwise(expr)
-        return expr
+        longest_first = sorted(self.datasets, key=lambda d: -len(K.normalise_prefix(d.prefix)))
+        return F.coalesce(*[F.when(K.under_prefix(key, d.prefix), F.lit(d.dataset)) for d in longest_first], F.lit(None).cast("string"))
 
     def multiline_of(self, dataset: Column) -> Column:
-        expr = F.lit(None).cast("boolean")
-        for d in self.datasets:
-            expr = F.when(dataset == d.dataset, F.lit(d.multiline)).otherwise(expr)
-        return expr
+        return F.coalesce(*[F.when(dataset == d.dataset, F.lit(d.multiline)) for d in self.datasets], F.lit(None).cast("boolean"))
 
     def target_of(self, dataset: Column) -> Column:
-        expr = F.lit(None).cast("string")
-        for d in self.datasets:
-            expr = F.when(dataset == d.dataset, F.lit(d.target_table)).otherwise(expr)
-        return expr
+        return F.coalesce(*[F.when(dataset == d.dataset, F.lit(d.target_table)) for d in self.datasets], F.lit(None).cast("string"))
 
     def listed_objects(self, objects: DataFrame, datasets: list[Dataset] | None = None) -> DataFrame:
         """(dataset, multiline, key, size_bytes, last_modified[, content]) for each
@@ -101,14 +87,14 @@ class Registry:
         if not datasets:
             return objects.limit(0).select(F.lit(None).cast("string").alias("dataset"), F.lit(None).cast("boolean").alias("multiline"), *objects.columns)
         key = F.col("key")
-        any_prefix = F.lit(False)
-        tags = []
-        for d in datasets:
-            cond = K.under_prefix(key, d.prefix)
-            any_prefix = any_prefix | cond
-            tags.append(F.when(cond, F.struct(F.lit(d.dataset).alias("dataset"), F.lit(d.multiline).alias("multiline"))))
+        tags = [F.when(K.under_prefix(key, d.prefix), F.struct(F.lit(d.dataset).alias("dataset"), F.lit(d.multiline).alias("multiline")))
+                for d in datasets]
+        # joined in pairs, as a chain of a thousand conditions nests too deep
+        any_prefix = [K.under_prefix(key, d.prefix) for d in datasets]
+        while len(any_prefix) > 1:
+            any_prefix = [a | b for a, b in zip(any_prefix[::2], any_prefix[1::2])] + any_prefix[len(any_prefix) // 2 * 2 :]
         return (
-            objects.where(any_prefix & K.is_listable(key))
+            objects.where(any_prefix[0] & K.is_listable(key))
             .withColumn("_ds", F.explode(F.filter(F.array(*tags), lambda x: x.isNotNull())))
             .select(F.col("_ds.dataset").alias("dataset"), F.col("_ds.multiline").alias("multiline"), *objects.columns)
         )

@@ -42,10 +42,10 @@ def prefix_stream(spark: SparkSession, arrivals: DataFrame, prefix: str, root: s
         store.create(target, payload)
 
     def load(batch: DataFrame, epoch: int) -> None:
-        batch_id = f"stream:{prefix}:{epoch}"
-        existing = store.read(target)
-        if existing.where(F.col("_batch_id") == batch_id).limit(1).count() > 0:
-            return
+        # epochs count from 0 again under a new checkpoint, which gives the query a new id
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        batch_id = f"stream:{prefix}:{query}:{epoch}"
+        existing = store.read(target)  # its files are left out, also if this epoch ran before
         files = batch.where(K.under_prefix(F.col("key"), prefix) & K.is_listable(F.col("key")))
         # the new keys are fixed before the append, so it never re-reads its own output
         new_keys = cut_lineage(B.new_files(files.select("key"), existing, root))

@@ -1,19 +1,20 @@
-"""The dataset registry: size check, names and prefix membership."""
+"""The dataset registry: many datasets, names and prefix membership."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from helpers import landing
-from lakeload.sources.registry import MAX_DATASETS, Registry, valid_table_name
+from lakeload.sources.registry import Registry, valid_table_name
 
 COLS = ("dataset string, prefix string, target_table string, load_mode string, multiline boolean, "
         "manifest_prefix string, owner_team string, active boolean")
 
 
-def test_registry_size_is_checked(spark):
-    rows = [(f"d{i}", f"p{i}/", "a.b.c", "prefix", False, None, None, True) for i in range(MAX_DATASETS + 1)]
-    with pytest.raises(ValueError):
-        Registry.from_df(spark.createDataFrame(rows, COLS))
+def test_a_registry_may_hold_over_a_thousand_datasets(spark):
+    rows = [(f"d{i}", f"p{i}/", "a.b.c", "prefix", False, None, None, True) for i in range(1001)]
+    reg = Registry.from_df(spark.createDataFrame(rows, COLS))
+    lnd = landing(spark, {"p7/a.json": b"{}", "p1000/b.json": b"{}", "q/c.json": b"{}"})
+    got = sorted((r["dataset"], r["key"]) for r in reg.listed_objects(lnd.metadata()).collect())
+    assert got == [("d1000", "p1000/b.json"), ("d7", "p7/a.json")]
 
 
 def test_table_names():
