@@ -3,8 +3,8 @@
 A key is an object's name relative to the landing root, e.g.
 ``landing/hydro/gauge_readings/ST-001/2026-07-14/19-00-00000.json``. Its
 canonical URI is ``<root>/<key>``, unencoded, so the mapping is one-to-one and
-reversible. Tables written by older loads hold a legacy form of the URI in which
-space and ``%`` are percent-encoded; both forms are understood when matching.
+reversible. Tables written by older loads hold URIs in which space and ``%`` are
+percent-encoded; ``key_from_uri`` reads those.
 """
 
 from __future__ import annotations
@@ -55,10 +55,9 @@ def source_uri(key: Column, root: str) -> Column:
     return F.concat(F.lit(root.rstrip("/") + "/"), strip_leading_slashes(key))
 
 
-def legacy_uri(key: Column, root: str) -> Column:
-    """The URI as older loads recorded it, with '%' and space percent-encoded."""
-    encoded = F.replace(F.replace(strip_leading_slashes(key), F.lit("%"), F.lit("%25")), F.lit(" "), F.lit("%20"))
-    return F.concat(F.lit(root.rstrip("/") + "/"), encoded)
+def key_of_source(uri: Column, root: str) -> Column:
+    """The key of a canonical URI, the reverse of ``source_uri``."""
+    return F.substring(uri, len(root.rstrip("/")) + 2, 1 << 30)
 
 
 def key_from_uri(uri: Column, root: str) -> Column:
@@ -73,11 +72,6 @@ def key_from_uri(uri: Column, root: str) -> Column:
     return F.coalesce(decoded, rel)
 
 
-def uri_forms(key: Column, root: str) -> Column:
-    """Both spellings a loaded file may carry in ``_source_file``."""
-    return F.array_distinct(F.array(source_uri(key, root), legacy_uri(key, root)))
-
-
 def utc_day(ts: Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))

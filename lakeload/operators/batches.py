@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lakeload.functions import keys as K
 from lakeload.sources import manifests as M
-from lakeload.sources.landing import MAX_BROADCAST_FILES
 
 
 def manifest_batches(verdicts: DataFrame, entries: DataFrame) -> DataFrame:
@@ -93,22 +92,11 @@ def manifest_replays(batches: DataFrame, entries: DataFrame) -> DataFrame:
     return resend.unionByName(reissue)
 
 
-def new_files(listing: DataFrame, target: DataFrame | None, root: str, n_listed: int | None = None) -> DataFrame:
-    """Listed files (key, pos, ...) that the target holds no rows from.
-
-    A loaded file is recognised by either spelling of its URI in _source_file,
-    the canonical one or the percent-encoded one of older loads. When the
-    listing's spellings are few enough (counted) they are broadcast, so the
-    target's _source_file column is filtered during its scan instead of being
-    de-duplicated through a shuffle first."""
-    if target is None:
-        return listing
-    forms = listing.select("key", F.explode(K.uri_forms(F.col("key"), root)).alias("uri"))
-    uris = target.select(F.col("_source_file").alias("uri"))
-    n_forms = forms.count() if n_listed is None else 2 * n_listed
-    if n_forms <= MAX_BROADCAST_FILES:
-        loaded_uris = uris.join(F.broadcast(forms.select("uri")), "uri", "left_semi").distinct()
-    else:
-        loaded_uris = uris.distinct()
-    loaded_keys = forms.join(loaded_uris, "uri", "left_semi").select("key").distinct()
-    return listing.join(loaded_keys, "key", "left_anti")
+def loaded_keys(target: DataFrame, root: str) -> DataFrame:
+    """Keys of the files a table of earlier loads holds rows from; those loads percent-encoded their URIs."""
+    return target.select("_source_file").distinct().select(K.key_from_uri(F.col("_source_file"), root).alias("key"))
+
+
+def new_files(listing: DataFrame, loaded: DataFrame | None) -> DataFrame:
+    """Listed files (key, ...) whose key is not among the loaded ones, compared exactly."""
+    return listing if loaded is None else listing.join(loaded.select("key"), "key", "left_anti")

@@ -159,3 +159,12 @@ def evolve(table: T.StructType | None, fields: list[BatchField], has_corrupt: bo
 def payload_schema(table_schema: T.StructType) -> T.StructType:
     """A target's columns without the lineage columns."""
     return T.StructType([f for f in table_schema.fields if f.name not in LINEAGE_COLUMNS])
+
+
+def has_ambiguous_names(dt: T.DataType) -> bool:
+    """Whether a struct at any depth holds names that are equal when case is ignored; tables cannot store those."""
+    if isinstance(dt, T.ArrayType):
+        return has_ambiguous_names(dt.elementType)
+    if not isinstance(dt, T.StructType):
+        return False
+    return len({f.name.lower() for f in dt.fields}) < len(dt.fields) or any(has_ambiguous_names(f.dataType) for f in dt.fields)

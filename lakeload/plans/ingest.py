@@ -15,8 +15,8 @@ schema evolved, the rows appended with lineage, and an audit row written last.
 Many runs are planned together. One distributed pass computes every batch's
 record counts and field schemas; the run-by-run decisions (which depend on the
 target schema as earlier runs leave it) are then made on that small metadata,
-and all accepted batches are appended in one partitioned write. The result is
-the same as running the loads one after another.
+and all accepted batches are appended as one load, which readers see whole or
+not at all. The result is the same as running the loads one after another.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ import logging
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,7 +34,7 @@ from lakeload.lineage import cut_lineage
 from lakeload.operators import batches as B
 from lakeload.operators import schema as S
 from lakeload.operators.integrity import Verification
-from lakeload.plans.tables import TableStore, with_lineage
+from lakeload.plans.tables import LOAD_ID, TableStore
 from lakeload.sources import landing as L
 from lakeload.sources import manifests as M
 from lakeload.sources import records as R
@@ -90,7 +90,7 @@ class Candidate:
 def _collisions(fields, table: T.StructType | None) -> bool:
     """Whether field names equal lineage columns, or differ only by case from each other or the table's."""
     names = [f["name"] for f in fields]
-    if any(n in S.LINEAGE_COLUMNS for n in names):
+    if any(n in S.LINEAGE_COLUMNS or n.lower() == LOAD_ID for n in names):
         return True
     lowered = {}
     for n in [*names, *(table.names if table else [])]:
@@ -125,6 +125,8 @@ def decide(cands: list[Candidate], table: T.StructType | None, present: set[str]
             fields = S.batch_fields(st["fields"])
             if any(v == S.REJECT for *_, v in S.compatibility(fields, schema)):
                 code = SCHEMA_CONFLICT
+            elif S.has_ambiguous_names(S.evolve(schema, fields, st["corrupt"] > 0)):
+                code = FIELD_COLLISION
         if code is not None:
             runs.append(Run(c.manifest_key, c.batch_id, FAILED, code, c.n_files, 0, 0, target))
             continue
@@ -149,11 +151,6 @@ class Loader:
         self.instant = instant or datetime.now(timezone.utc)
         self.existing = dict(existing or {})
 
-    def target_rows(self, target: str) -> DataFrame | None:
-        if target in self.existing:
-            return self.existing[target]
-        return self.store.read(target) if self.store is not None else None
-
     # -- shared steps -------------------------------------------------------
 
     def _stats(self, files: DataFrame, multiline: bool | str, n_files: int | None = None) -> dict:
@@ -165,49 +162,39 @@ class Loader:
         return self.spark.createDataFrame([(b,) for b in sorted({i for i in ids if i is not None})],
                                           "_batch_id string")
 
+    def _loaded(self, target: str) -> DataFrame | None:
+        """The files the target holds: (key) of a table read as it is, else the store's record of its loads."""
+        if target in self.existing:
+            return B.loaded_keys(self.existing[target], self.landing.root)
+        return self.store.loaded_files(target) if self.store is not None else None
+
     def _present(self, target: str, batch_ids: list[str]) -> set[str]:
-        """Which of the batch ids already have rows in the target: a semi join
-        of the run's ids against the target's _batch_id (partition-pruned when
-        the target is partitioned by it)."""
-        df = self.target_rows(target)
-        if df is None or not batch_ids:
+        """Which of the run's batch ids the target has rows of."""
+        held = self.existing[target] if target in self.existing else self._loaded(target)
+        if held is None or not batch_ids:
             return set()
-        found = df.select("_batch_id").join(self._ids(batch_ids), "_batch_id", "left_semi").distinct().collect()
+        found = held.select("_batch_id").join(self._ids(batch_ids), "_batch_id", "left_semi").distinct().collect()
         return {r[0] for r in found}
 
     def _write(self, target: str, runs: list[Run], schema: T.StructType | None, accepted: list[Candidate],
                files: DataFrame, multiline: bool) -> list[Run]:
-        """Append the accepted batches, then fill in measured written_rows."""
+        """Append the accepted batches as one load, then fill in measured written_rows."""
         if accepted:
-            before = self.store.schema(target)
-            full = with_lineage(schema)
-            if before != full:
-                self.store.write_schema(target, full)
             plan = self.spark.createDataFrame(
                 [(c.run_key, c.batch_id, c.manifest_key) for c in accepted],
                 "run_key string, _batch_id string, _manifest_key string")
             chosen = files.join(plan.select("run_key"), "run_key", "left_semi")
-            n = sum(c.n_files for c in accepted)
-            recs = self.landing.records(chosen, multiline, ["run_key", "key"], n)
-            recs = recs.join(F.broadcast(plan), "run_key")
+            recs = self.landing.records(chosen, multiline, ["run_key", "key"], sum(c.n_files for c in accepted))
             recs = (
-                recs.withColumn("_ingested_at", F.lit(self.instant).cast("timestamp"))
+                recs.join(plan, "run_key")
+                .withColumn("_ingested_at", F.lit(self.instant).cast("timestamp"))
                 .withColumn("_source_file", K.source_uri(F.col("key"), self.landing.root))
             )
-            rows = R.typed_payload(recs, schema, ["_ingested_at", "_batch_id", "_manifest_key", "_source_file"])
-            if len(accepted) == 1:
-                # one batch: the write itself reports how many rows it wrote
-                seen = Observation("written")
-                self.store.append(target, rows.observe(seen, F.count(F.lit(1)).alias("n")))
-                written = {accepted[0].batch_id: seen.get["n"]}
-            else:
-                self.store.append(target, rows)
-                written = {r[0]: r[1] for r in self.store.read(target)
-                           .join(self._ids([c.batch_id for c in accepted]), "_batch_id", "left_semi")
-                           .groupBy("_batch_id").count().collect()}
-            ids = {c.batch_id for c in accepted}
+            rows = R.typed_payload(recs, schema, list(S.LINEAGE_COLUMNS))
+            loaded = self.store.append(target, rows, schema, lambda uri: K.key_of_source(uri, self.landing.root))
+            written = {r[0]: r[1] for r in loaded.groupBy("_batch_id").agg(F.sum("rows")).collect()}
             for r in runs:
-                if r.status == LOADED and r.batch_id in ids:
+                if r.status == LOADED:
                     r.written_rows = int(written.get(r.batch_id, 0))
         self.store.append_audit(target, [(self.instant, *r.row()) for r in runs])
         return runs
@@ -282,7 +269,7 @@ class Loader:
         batch_id = f"prefix:{prefix}:{fp[0]['fingerprint']}"
         # Fix the list of new files before anything is written, so the append
         # never re-reads the table it is writing to.
-        fresh = cut_lineage(B.new_files(listing, self.target_rows(target), self.landing.root, fp[0]["n_files"])
+        fresh = cut_lineage(B.new_files(listing, self._loaded(target))
                             .select(F.lit(batch_id).alias("run_key"), "key"))
         n_new = fresh.count()
         cand = Candidate(batch_id, None, batch_id, True, None, n_new)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeload.functions import jsonvalues as J
 from lakeload.functions import keys as K
 from lakeload.lineage import checkpoint_dir
 from lakeload.operators import auditlog as A
@@ -67,6 +68,12 @@ def work_dir(spark: SparkSession) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/lakeload-{uuid.uuid4().hex}"
 
 
+def scratch_store(spark: SparkSession) -> TableStore:
+    """A store of its own, with a fresh folder and fresh database names."""
+    folder = work_dir(spark)
+    return TableStore(spark, folder, "_" + folder.rsplit("-", 1)[1])
+
+
 # -- scans and sources --------------------------------------------------------
 
 def landing_list(spark: SparkSession, folder: str, prefix: str = "landing/h") -> DataFrame:
@@ -84,7 +91,8 @@ def json_lines_scan(spark: SparkSession, folder: str) -> DataFrame:
     recs = landing.records(files, False, ["key"])
     v = F.col("v")
     return recs.select(
-        "key", F.try_variant_get(v, "$.id", "bigint").alias("id"),
+        "key", F.when(J.json_kind(F.try_variant_get(v, "$.id", "variant")) == "integer",
+                      F.try_variant_get(v, "$.id", "bigint")).alias("id"),
         F.try_variant_get(v, "$.org_code", "string").alias("org_code"),
         F.try_variant_get(v, "$.title", "string").alias("title"),
         F.col("corrupt_text").alias("_corrupt_record"))
@@ -200,7 +208,7 @@ def new_files(spark: SparkSession, folder: str) -> DataFrame:
     fp = L.fingerprints(listing).collect()
     batch_id = f"prefix:{DOCS_PREFIX}:{fp[0]['fingerprint']}" if fp else None
     ranked = L.with_rank(listing.select("key"), "key")
-    fresh = B.new_files(ranked, table(spark, folder, "bronze_docs"), ROOT)
+    fresh = B.new_files(ranked, B.loaded_keys(table(spark, folder, "bronze_docs"), ROOT))
     return fresh.select("key", "pos", F.lit(batch_id).cast("string").alias("batch_id"))
 
 
@@ -419,7 +427,8 @@ def prefix_dry_run(spark: SparkSession, folder: str) -> DataFrame:
         if not fp:
             continue
         batch_id = f"prefix:{d.prefix}:{fp[0]['fingerprint']}"
-        fresh = B.new_files(listing, targets.get(d.target_table), ROOT).select("key")
+        target = targets.get(d.target_table)
+        fresh = B.new_files(listing, None if target is None else B.loaded_keys(target, ROOT)).select("key")
         n_new = fresh.count()
         recs = landing.records(fresh, d.multiline, ["key"], n_new)
         n_rows = recs.count() if n_new else 0
@@ -438,7 +447,7 @@ def ensure_table(spark: SparkSession, folder: str) -> DataFrame:
     batch's schema; existing targets are left as they are."""
     reg = registry_of(spark, folder)
     landing = landing_of(spark, folder)
-    store = TableStore(spark, work_dir(spark))
+    store = scratch_store(spark)
     existing = _targets(spark, folder)
     rows = []
     for d in reg.datasets:
@@ -466,7 +475,7 @@ def ensure_table(spark: SparkSession, folder: str) -> DataFrame:
 def prefix_load_rows_by_station(spark: SparkSession, folder: str) -> DataFrame:
     """Load the gauge readings prefix into a new table (twice: the second run
     must find nothing new), then count loaded rows per source file and station."""
-    store = TableStore(spark, work_dir(spark))
+    store = scratch_store(spark)
     loader = P.Loader(spark, landing_of(spark, folder), store, INSTANT)
     loader.load_prefix(GAUGE_PREFIX, GAUGE_TARGET, False)
     loader.load_prefix(GAUGE_PREFIX, GAUGE_TARGET, False)

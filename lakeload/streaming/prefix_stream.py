@@ -7,8 +7,8 @@ before the stream starts, stamps lineage and appends to the target.
 
 Exactly once: the checkpoint records which arrivals were processed, and each
 micro-batch writes under the batch id ``stream:<prefix>:<epoch>``. If a run
-stops after writing an epoch but before committing it, the restart replays the
-epoch, finds its batch id (or its files) in the target and writes nothing.
+stops after loading an epoch but before committing it, the restart replays the
+epoch, finds its files in the target and writes nothing.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from lakeload.functions import keys as K
 from lakeload.lineage import cut_lineage
 from lakeload.operators import batches as B
-from lakeload.plans.tables import AUDIT_SCHEMA, TableStore
+from lakeload.plans.tables import TableStore
 from lakeload.sources import records as R
 from lakeload.sources.landing import MAX_BROADCAST_FILES
 
@@ -45,11 +45,14 @@ def prefix_stream(spark: SparkSession, arrivals: DataFrame, prefix: str, root: s
         # epochs count from 0 again under a new checkpoint, which gives the query a new id
         query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch_id = f"stream:{prefix}:{query}:{epoch}"
-        existing = store.read(target)  # its files are left out, also if this epoch ran before
         files = batch.where(K.under_prefix(F.col("key"), prefix) & K.is_listable(F.col("key")))
         # the new keys are fixed before the append, so it never re-reads its own output
-        new_keys = cut_lineage(B.new_files(files.select("key"), existing, root))
-        small = new_keys.count() <= MAX_BROADCAST_FILES
+        # files the target holds are left out, also if this epoch ran before
+        new_keys = cut_lineage(B.new_files(files.select("key"), store.loaded_files(target)))
+        n_new = new_keys.count()
+        if n_new == 0:
+            return
+        small = n_new <= MAX_BROADCAST_FILES
         files = files.join(F.broadcast(new_keys) if small else new_keys, "key", "left_semi")
         recs = R.records(files, False, carry=["key"])
         rows = R.typed_payload(
@@ -58,11 +61,9 @@ def prefix_stream(spark: SparkSession, arrivals: DataFrame, prefix: str, root: s
             .withColumn("_manifest_key", F.lit(None).cast("string"))
             .withColumn("_source_file", K.source_uri(F.col("key"), root)),
             payload, ["_ingested_at", "_batch_id", "_manifest_key", "_source_file"])
-        store.append(target, rows)
-        n = store.read(target).where(F.col("_batch_id") == batch_id).count()
-        audit = spark.createDataFrame(
-            [(datetime.now(timezone.utc), None, batch_id, "loaded", None, None, n, n, target)], AUDIT_SCHEMA)
-        audit.coalesce(1).write.mode("append").parquet(store.location(target) + "/audit")
+        loaded = store.append(target, rows, payload, lambda uri: K.key_of_source(uri, root))
+        n = loaded.agg(F.sum("rows")).first()[0] or 0
+        store.append_audit(target, [(datetime.now(timezone.utc), None, batch_id, "loaded", None, n_new, n, n, target)])
 
     writer = arrivals.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     return writer.trigger(availableNow=True).start()

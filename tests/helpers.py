@@ -2,8 +2,10 @@
 
 import hashlib
 import json
+import zlib
 from datetime import datetime, timedelta, timezone
 
+from lakeload.plans.tables import TableStore
 from lakeload.sources.landing import Landing
 
 ROOT = "s3a://bucket"
@@ -32,3 +34,8 @@ def entry(key: str, data: bytes, **override) -> dict:
 
 def complete(files, batch_id="b1") -> dict:
     return {"batch_id": batch_id, "status": "COMPLETE", "files": files}
+
+
+def store_at(spark, folder: str) -> TableStore:
+    """The store of a scratch folder; each folder has its own database names."""
+    return TableStore(spark, folder, f"_{zlib.crc32(folder.encode()):08x}")

@@ -5,10 +5,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import entry, landing, manifests
+from helpers import entry, landing, manifests, store_at
 from lakeload.functions import jsonvalues as J
 from lakeload.plans.ingest import Loader, distinct_names
-from lakeload.plans.tables import TableStore
 from lakeload.sources import manifests as M
 from lakeload.sources import records as R
 from lakeload.sources.landing import with_rank
@@ -59,10 +58,10 @@ def test_names_stay_apart_when_case_is_ignored():
 def test_a_name_that_differs_by_case_from_the_table_leaves_it_intact(spark, scratch):
     first, second = b'{"id":1}', b'{"ID":2}'
     lnd = landing(spark, {"p/a.json": first, "q/b.json": second})
-    loader = Loader(spark, lnd, TableStore(spark, scratch))
+    loader = Loader(spark, lnd, store_at(spark, scratch))
     assert [r.status for r in loader.load("a.b.c", False, prefix="p/")] == ["loaded"]
     assert [r.code for r in loader.load("a.b.c", False, prefix="q/")] == ["FIELD_COLLISION"]
-    assert TableStore(spark, scratch).read("a.b.c").select("id").collect() == [(1,)]
+    assert store_at(spark, scratch).read("a.b.c").select("id").collect() == [(1,)]
     for both in ({}, {"prefix": "p/", "manifests": manifests(spark, {"m": {"files": [entry("p/a.json", first)]}})}):
         with pytest.raises(ValueError):
             loader.load("a.b.c", False, **both)

@@ -9,10 +9,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from helpers import complete, entry, landing, manifests
+from helpers import complete, entry, landing, manifests, store_at
 from lakeload.operators import integrity as I
 from lakeload.plans import ingest as P
-from lakeload.plans.tables import TableStore
 from lakeload.sources.landing import Landing
 
 FILES = {f"in/f{i}.json": (f'{{"id": {i}, "v": {i}.5}}\n' * (i + 1)).encode() + b"oops\n" for i in range(6)}
@@ -28,9 +27,9 @@ def payload(store, name):
 @given(waves=st.lists(st.integers(min_value=0, max_value=2), min_size=len(FILES), max_size=len(FILES)))
 def test_any_split_of_arrivals_gives_the_same_rows(spark, waves):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    one_shot = TableStore(spark, base + "-a")
+    one_shot = store_at(spark, base + "-a")
     P.Loader(spark, landing(spark, FILES), one_shot).load_prefix("in/", "c.n.t", False)
-    waved = TableStore(spark, base + "-b")
+    waved = store_at(spark, base + "-b")
     for w in range(3):
         arrived = {k: v for (k, v), x in zip(FILES.items(), waves) if x <= w}
         if arrived:
@@ -66,11 +65,3 @@ def test_listing_plans_never_read_content(spark, scratch):
         schemas = [ln for ln in plan_text(df).splitlines() if ln.startswith("ReadSchema")]
         assert schemas and all("content" not in ln for ln in schemas)
         assert "StringStartsWith(key,in/)" in plan_text(df)
-
-
-def test_batch_guard_prunes_partitions(spark, scratch):
-    store = TableStore(spark, scratch)
-    P.Loader(spark, landing(spark, {"in/a.json": DATA}), store).load_prefix("in/", "c.n.g", False)
-    guard = store.read("c.n.g").where(F.col("_batch_id") == "some-batch")
-    text = plan_text(guard)
-    assert "PartitionFilters: [isnotnull(_batch_id" in text and "some-batch" in text
