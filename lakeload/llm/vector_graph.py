@@ -24,6 +24,9 @@ from lakeload.llm.rows import map_rows
 COSINE = 0.95
 #: Vectors in a shard on average, and in one block of a shard at most.
 SHARD, BLOCK = 1500, 4000
+#: Shards at most, so that centroids and their sample fit on one machine; beyond SHARD * CENTROIDS vectors shards
+#: grow and are split into blocks, all of which are searched.
+CENTROIDS = 4096
 #: Vectors sampled for each centroid that is fitted to them.
 SAMPLE = 12
 #: Shards that each vector lies in.
@@ -202,7 +205,7 @@ def _search(nodes: DataFrame, cosine: float) -> DataFrame:
     """node, other and found: how many rows a vector is linked with in a block, and links that connect what is linked."""
     spark = nodes.sparkSession
     total = nodes.count()
-    k = max(1, total // SHARD)
+    k = min(CENTROIDS, max(1, total // SHARD))
     sample = nodes.orderBy("node").limit(SAMPLE * k).select("unit").toArrow()  # hashes order vectors at random
     centroids = spark.sparkContext.broadcast(fit_centroids(_matrix(sample["unit"]), k).astype(np.float32))
 
