@@ -61,16 +61,17 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 def _with_features(urls: DataFrame) -> DataFrame:
     """Adds lexical features of the columns url, host and path, all numbers and never null."""
-    url = F.substring(F.coalesce("url", F.lit("")), 1, 2000)
+    url = F.coalesce("url", F.lit(""))
     count = lambda text, pattern: F.length(F.regexp_replace(text, f"[^{pattern}]", "")).cast("double")
-    letters = F.split(F.substring("host", 1, 253), "")
-    shares = F.transform(F.array_distinct(letters), lambda c: F.size(F.filter(letters, lambda d: d == c)) / F.size(letters))
+    size = F.length("host")
+    shares = F.transform(F.array_distinct(F.split("host", "")), lambda c: 1 - F.length(F.replace("host", c, F.lit(""))) / size)
+    entropy = F.when(size > 0, -F.aggregate(shares, F.lit(0.0), lambda a, p: a + F.when(p > 0, p * F.log2(p)).otherwise(0.0)))
     longest = F.array_max(F.transform(F.split("host", r"\."), F.length))
     made = {
-        "url_length": F.length(F.coalesce("url", F.lit(""))), "host_length": F.length("host"), "path_length": F.length("path"),
+        "url_length": F.length(url), "host_length": F.length("host"), "path_length": F.length("path"),
         "depth": count(F.col("path"), "/"), "host_labels": F.size(F.split("host", r"\.")),
         "digit_ratio": count(url, "0-9") / F.greatest(F.length(url), F.lit(1)), "hyphens": count(F.col("host"), "-"),
-        "longest_label": longest, "entropy": -F.aggregate(shares, F.lit(0.0), lambda a, p: a + p * F.log2(p)),
+        "longest_label": longest, "entropy": entropy,
         "parameters": count(F.regexp_extract(url, r"\?([^#]*)", 1), "="),
     }
     return urls.withColumns({name: F.coalesce(c.cast("double"), F.lit(0.0)) for name, c in made.items()})
