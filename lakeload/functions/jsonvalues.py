@@ -14,6 +14,7 @@ fields string, and fields holding only ``{}`` are dropped.
 from __future__ import annotations
 
 import re
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,6 +40,18 @@ def is_one_value(text: Column) -> Column:
     return F.coalesce(F.get_json_object(wrapped, "$.end") == mark, F.lit(False))
 
 
+def last_values(text: Column) -> Column:
+    """VARIANT of a JSON object whose own fields may repeat; the last value of each counts.
+    NULL if an object inside it repeats a field."""
+
+    def once(fields):
+        names = F.map_keys(fields)
+        last = lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"])
+        return F.to_variant_object(F.map_from_entries(F.filter(F.map_entries(fields), last)))
+
+    return F.transform(F.array(F.from_json(text, "map<string,variant>")), once)[0]
+
+
 def as_object(v: Column) -> Column:
     """map<string, variant> of an object value, NULL for any other kind."""
     return F.try_variant_get(v, "$", "map<string,variant>")
@@ -91,6 +104,7 @@ def is_falsy(v: Column) -> Column:
 _OBJECT = re.compile(r"\bOBJECT<")
 
 
+@cache
 def variant_type(schema_text: str | None) -> T.DataType | None:
     """The DataType of a ``schema_of_variant`` result (OBJECT is a STRUCT)."""
     if schema_text is None:

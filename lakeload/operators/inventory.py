@@ -75,7 +75,9 @@ def multiline_mismatch(landing: Landing, registry: Registry) -> DataFrame:
     another, so a whole read keeps only the first. 'split_document': read by
     lines, but the whole text is one JSON value over two or more lines."""
     listed = registry.listed_objects(landing.objects).withColumn("_t", F.decode("content", "UTF-8"))
-    whole = listed.where("multiline").where(R.leading_json_values(F.col("_t")) >= 2).select(
+    # only texts that are not one value, so few, are looked at in Python
+    several = ~J.is_one_value(F.col("_t")) & (R.leading_json_values(F.col("_t")) >= 2)
+    whole = listed.where("multiline").where(several).select(
         "dataset", "key", F.lit("dropped_records").alias("issue"))
     non_blank_lines = F.size(F.filter(F.split(F.col("_t"), "\n"), lambda s: s.rlike(r"\S")))
     split = listed.where(~F.col("multiline")).where(

@@ -122,6 +122,16 @@ def compatibility(fields: list[BatchField], table: T.StructType | None) -> list[
     return out
 
 
+def field_differences(fields: DataFrame, table: T.StructType) -> DataFrame:
+    """``fields`` (name, vt, ...) with a row for each path that differs from the table's: path, table_type,
+    batch_type and verdict. Each distinct field type is compared once, however many batches have it."""
+    kinds = fields.select("name", "vt").distinct().collect()
+    rows = [(r["name"], r["vt"], *found) for r in kinds for found in compatibility(batch_fields([r]), table)]
+    found = fields.sparkSession.createDataFrame(
+        rows, "name string, vt string, path string, table_type string, batch_type string, verdict string")
+    return fields.join(found, ["name", "vt"])
+
+
 def _merge(raw: T.DataType, table: T.DataType | None) -> T.DataType:
     if table is None:
         return J.reader_type(raw)

@@ -87,9 +87,8 @@ class Candidate:
     stats: dict = field(default_factory=dict)
 
 
-def _collisions(fields, table: T.StructType | None) -> bool:
+def names_collide(names: list[str], table: T.StructType | None) -> bool:
     """Whether field names equal lineage columns, or differ only by case from each other or the table's."""
-    names = [f["name"] for f in fields]
     if any(n in S.LINEAGE_COLUMNS or n.lower() == LOAD_ID for n in names):
         return True
     lowered = {}
@@ -98,10 +97,9 @@ def _collisions(fields, table: T.StructType | None) -> bool:
     return any(len(v) > 1 for v in lowered.values())
 
 
-def decide(cands: list[Candidate], table: T.StructType | None, present: set[str], target: str,
-           sequential: bool = True) -> tuple[list[Run], T.StructType | None, list[Candidate]]:
-    """Decide each candidate in order against the target as earlier loads in
-    this job leave it (``sequential``) or as it is now.
+def decide(cands: list[Candidate], table: T.StructType | None, present: set[str],
+           target: str) -> tuple[list[Run], T.StructType | None, list[Candidate]]:
+    """Decide each candidate in order against the target as earlier loads in this job leave it.
 
     Returns the runs, the target payload schema afterwards, and the accepted
     candidates."""
@@ -119,7 +117,7 @@ def decide(cands: list[Candidate], table: T.StructType | None, present: set[str]
         code = None
         if st["rows"] == 0:
             code = EMPTY_BATCH
-        elif _collisions(st["fields"], schema):
+        elif names_collide([f["name"] for f in st["fields"]], schema):
             code = FIELD_COLLISION
         else:
             fields = S.batch_fields(st["fields"])
@@ -132,24 +130,19 @@ def decide(cands: list[Candidate], table: T.StructType | None, present: set[str]
             continue
         runs.append(Run(c.manifest_key, c.batch_id, LOADED, None, c.n_files, st["rows"], st["rows"], target))
         accepted.append(c)
-        if sequential:
-            schema = S.evolve(schema, S.batch_fields(st["fields"]), st["corrupt"] > 0)
-            loaded.add(c.batch_id)
+        schema = S.evolve(schema, S.batch_fields(st["fields"]), st["corrupt"] > 0)
+        loaded.add(c.batch_id)
     return runs, schema, accepted
 
 
 class Loader:
     """Runs loads from a landing area into tables of a store."""
 
-    def __init__(self, spark: SparkSession, landing: Landing, store: TableStore | None,
-                 instant: datetime | None = None, existing: dict[str, DataFrame] | None = None):
-        """``existing`` maps table names to tables read as they are, for dry
-        runs that judge loads without writing."""
+    def __init__(self, spark: SparkSession, landing: Landing, store: TableStore, instant: datetime | None = None):
         self.spark = spark
         self.landing = landing
         self.store = store
         self.instant = instant or datetime.now(timezone.utc)
-        self.existing = dict(existing or {})
 
     # -- shared steps -------------------------------------------------------
 
@@ -162,15 +155,9 @@ class Loader:
         return self.spark.createDataFrame([(b,) for b in sorted({i for i in ids if i is not None})],
                                           "_batch_id string")
 
-    def _loaded(self, target: str) -> DataFrame | None:
-        """The files the target holds: (key) of a table read as it is, else the store's record of its loads."""
-        if target in self.existing:
-            return B.loaded_keys(self.existing[target], self.landing.root)
-        return self.store.loaded_files(target) if self.store is not None else None
-
     def _present(self, target: str, batch_ids: list[str]) -> set[str]:
         """Which of the run's batch ids the target has rows of."""
-        held = self.existing[target] if target in self.existing else self._loaded(target)
+        held = self.store.loaded_files(target)
         if held is None or not batch_ids:
             return set()
         found = held.select("_batch_id").join(self._ids(batch_ids), "_batch_id", "left_semi").distinct().collect()
@@ -224,8 +211,7 @@ class Loader:
             F.col("manifest_key").alias("run_key"), "key")
         return cands, files
 
-    def load_manifests(self, manifests: DataFrame, target: str, multiline: bool,
-                       write: bool = True, sequential: bool = True) -> list[Run]:
+    def load_manifests(self, manifests: DataFrame, target: str, multiline: bool) -> list[Run]:
         """Run the manifest load for each manifest in arrival order."""
         if not valid_table_name(target):
             raise ValueError(f"invalid table name: {target!r}")
@@ -237,9 +223,7 @@ class Loader:
             stats = self._stats(files.join(keys, "run_key", "left_semi"), multiline, sum(c.n_files for c in todo))
             for c in todo:
                 c.stats = stats.get(c.run_key, {})
-        runs, schema, accepted = decide(cands, self._payload(target), present, target, sequential)
-        if not write:
-            return runs
+        runs, schema, accepted = decide(cands, self._payload(target), present, target)
         return self._write(target, runs, schema, accepted, files, multiline)
 
     def load(self, target: str, multiline: bool, manifests: DataFrame | None = None, prefix: str | None = None) -> list[Run]:
@@ -251,14 +235,12 @@ class Loader:
         return self.load_prefix(prefix, target, multiline)
 
     def _payload(self, target: str) -> T.StructType | None:
-        if target in self.existing:
-            return S.payload_schema(self.existing[target].schema)
-        s = self.store.schema(target) if self.store is not None else None
+        s = self.store.schema(target)
         return None if s is None else S.payload_schema(s)
 
     # -- prefix loads -------------------------------------------------------
 
-    def load_prefix(self, prefix: str, target: str, multiline: bool, write: bool = True) -> list[Run]:
+    def load_prefix(self, prefix: str, target: str, multiline: bool) -> list[Run]:
         """Load every listed file of ``prefix`` the target does not hold yet."""
         if not valid_table_name(target):
             raise ValueError(f"invalid table name: {target!r}")
@@ -269,19 +251,17 @@ class Loader:
         batch_id = f"prefix:{prefix}:{fp[0]['fingerprint']}"
         # Fix the list of new files before anything is written, so the append
         # never re-reads the table it is writing to.
-        fresh = cut_lineage(B.new_files(listing, self._loaded(target))
+        fresh = cut_lineage(B.new_files(listing, self.store.loaded_files(target))
                             .select(F.lit(batch_id).alias("run_key"), "key"))
         n_new = fresh.count()
         cand = Candidate(batch_id, None, batch_id, True, None, n_new)
         if n_new == 0:
             runs = [Run(None, batch_id, SKIPPED, None, 0, 0, 0, target)]
-            return self._write(target, runs, None, [], fresh, multiline) if write else runs
+            return self._write(target, runs, None, [], fresh, multiline)
         present = self._present(target, [batch_id])
         if batch_id not in present:
             cand.stats = self._stats(fresh, multiline, n_new).get(batch_id, {})
         runs, schema, accepted = decide([cand], self._payload(target), present, target)
-        if not write:
-            return runs
         return self._write(target, runs, schema, accepted, fresh, multiline)
 
 

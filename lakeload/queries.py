@@ -14,18 +14,19 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakeload.functions import jsonvalues as J
 from lakeload.functions import keys as K
-from lakeload.lineage import checkpoint_dir
+from lakeload.lineage import checkpoint_dir, cut_lineage
 from lakeload.operators import auditlog as A
 from lakeload.operators import batches as B
+from lakeload.operators import current as C
 from lakeload.operators import integrity as I
 from lakeload.operators import inventory as V
 from lakeload.operators import ledger as G
 from lakeload.operators import schema as S
 from lakeload.plans import ingest as P
+from lakeload.plans.dry_run import manifest_outcomes
 from lakeload.plans.tables import TableStore
 from lakeload.sources import landing as L
 from lakeload.sources import manifests as M
@@ -279,17 +280,11 @@ def schema_compatibility(spark: SparkSession, folder: str) -> DataFrame:
     pending = batches.join(bronze.select(F.col("_batch_id").alias("batch_id")).distinct(), "batch_id", "left_anti")
     files = files.join(pending.select("manifest_key"), "manifest_key", "left_semi").select(
         F.col("manifest_key").alias("run_key"), "key")
-    recs = landing.records(files, False, ["run_key", "key"])
-    stats = R.collect_stats(R.stats(recs, ["run_key"]).collect(), "run_key")
-    table_schema = S.payload_schema(bronze.schema)
-    rows = []
-    for mk in sorted(stats):
-        st = stats[mk]
-        fields = S.batch_fields(st["fields"])
-        if st["corrupt"] > 0:
-            fields.append(S.BatchField(R.CORRUPT, T.StringType()))
-        rows.extend((mk, *r) for r in S.compatibility(fields, table_schema))
-    return spark.createDataFrame(rows, "manifest_key string, path string, table_type string, batch_type string, verdict string")
+    stats = cut_lineage(R.stats(landing.records(files, False, ["run_key", "key"]), ["run_key"]))
+    corrupt = stats.where("name is null and bad > 0").select("run_key", F.lit(R.CORRUPT).alias("name"), F.lit("STRING").alias("vt"))
+    fields = stats.where("name is not null").select("run_key", "name", "vt").unionByName(corrupt)
+    return S.field_differences(fields, S.payload_schema(bronze.schema)).select(
+        F.col("run_key").alias("manifest_key"), "path", "table_type", "batch_type", "verdict")
 
 
 # -- the target table's own ledger ---------------------------------------------
@@ -338,6 +333,22 @@ def incomplete_batches(spark: SparkSession, folder: str) -> DataFrame:
     return out.where((F.col("loaded_files") < F.col("declared_files")) | ~F.col("has_audit"))
 
 
+def documents_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest version of each document; rows without an id are written to a table of their own."""
+    bronze = table(spark, folder, "bronze_docs")
+    bronze.where(F.col("id").isNull()).write.parquet(f"{work_dir(spark)}/documents_without_id")
+    return C.current_documents(bronze, ROOT)
+
+
+def table_source_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file, how many records are missing from the document table and how many rows it has too many."""
+    bronze = table(spark, folder, "bronze_docs")
+    ver = verification(spark, folder)
+    held = bronze.select(F.col("_batch_id").alias("batch_id")).distinct()
+    named = B.input_batch_files(ver.verdicts(), ver.entries, ROOT).join(held, "batch_id", "left_semi").select("key")
+    return C.source_differences(bronze, named, landing_of(spark, folder))
+
+
 # -- landing-area monitoring ----------------------------------------------------
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -392,26 +403,7 @@ def target_name_check(spark: SparkSession, folder: str) -> DataFrame:
 def manifest_dry_run(spark: SparkSession, folder: str) -> DataFrame:
     """What a load of each manifest would do, judged alone against the current
     targets; nothing is written."""
-    reg = registry_of(spark, folder)
-    landing = landing_of(spark, folder)
-    loader = P.Loader(spark, landing, None, INSTANT, existing=_targets(spark, folder))
-    manifests = table(spark, folder, "manifests")
-    runs = []
-    groups = [(d.manifest_prefix, d.target_table, d.multiline) for d in reg.manifest_datasets_any()]
-    covered = F.lit(False)
-    for mp, target, multiline in groups:
-        covered = covered | F.col("manifest_key").startswith(mp)
-        subset = manifests.where(F.col("manifest_key").startswith(mp))
-        runs.extend(_dry_manifests(loader, subset, target, multiline))
-    runs.extend(_dry_manifests(loader, manifests.where(~covered), None, False))
-    rows = [(r.manifest_key, r.batch_id, r.status, r.code, r.source_files, r.source_rows) for r in runs]
-    return spark.createDataFrame(rows, "manifest_key string, batch_id string, outcome string, code string, "
-                                       "source_files bigint, source_rows bigint")
-
-
-def _dry_manifests(loader: P.Loader, manifests: DataFrame, target: str | None, multiline: bool) -> list[P.Run]:
-    name = target if target and valid_table_name(target) else "absent.absent.absent"
-    return loader.load_manifests(manifests, name, multiline, write=False, sequential=False)
+    return manifest_outcomes(verification(spark, folder), registry_of(spark, folder), _targets(spark, folder))
 
 
 def prefix_dry_run(spark: SparkSession, folder: str) -> DataFrame:

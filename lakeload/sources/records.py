@@ -4,8 +4,9 @@ A record is one JSON object. Read by lines, every non-blank line (LF or CR LF
 ends) is a record source: an object gives one record, an array of objects one
 per element, anything else one corrupt record holding the line without its line
 end. Read whole (multiline), the file's text is one value with the same rules,
-and a file whose text is not one valid value gives one corrupt record holding
-the whole text. Blank lines and empty files give nothing.
+except that each element of an array gives a record, one without fields if it is
+no object. Of a field that an object repeats, the last value counts. Blank lines
+and empty files give nothing.
 
 Everything runs JVM-side on VARIANT values; the one Python helper counts
 concatenated JSON values for the layout check.
@@ -29,20 +30,15 @@ def _text(content: Column) -> Column:
     return F.decode(content, "UTF-8")
 
 
-def _line_sources(objs: DataFrame, carry: list[str]) -> DataFrame:
-    lines = objs.select(*carry, F.posexplode(F.split(_text(F.col("content")), "\n")).alias("line_no", "line"))
-    return (
-        lines.withColumn("line", F.regexp_replace("line", "\r$", ""))
-        .where(F.col("line").rlike(r"\S"))
-        .withColumn("line_no", F.col("line_no").cast("bigint"))
-    )
-
-
-def _whole_sources(objs: DataFrame, carry: list[str]) -> DataFrame:
-    return (
-        objs.select(*carry, F.lit(None).cast("bigint").alias("line_no"), _text(F.col("content")).alias("line"))
-        .where(F.col("line").rlike(r"\S"))
-    )
+def _sources(objs: DataFrame, carry: list[str], whole: Column) -> DataFrame:
+    """Record sources of objects read whole or by lines, in one pass over their content."""
+    text = _text(F.col("content"))
+    parts = objs.select(*carry, whole.alias("_whole"), F.posexplode(
+        F.when(whole, F.array(text)).otherwise(F.split(text, "\n"))).alias("_no", "_part"))
+    return parts.select(
+        *carry, "_whole", F.when(~F.col("_whole"), F.col("_no")).cast("bigint").alias("line_no"),
+        F.when(F.col("_whole"), F.col("_part")).otherwise(F.regexp_replace("_part", "\r$", "")).alias("line"),
+    ).where(F.col("line").rlike(r"\S"))
 
 
 def records(objs: DataFrame, multiline: bool | str, carry: list[str] | None = None) -> DataFrame:
@@ -54,12 +50,8 @@ def records(objs: DataFrame, multiline: bool | str, carry: list[str] | None = No
     VARIANT object, NULL when corrupt) and corrupt_text (raw text when corrupt).
     """
     carry = list(carry or ["key"])
-    if isinstance(multiline, bool):
-        sources = _whole_sources(objs, carry) if multiline else _line_sources(objs, carry)
-    else:
-        flag = F.coalesce(F.col(multiline), F.lit(False))
-        sources = _whole_sources(objs.where(flag), carry).unionByName(_line_sources(objs.where(~flag), carry))
-    return classify(sources, carry)
+    whole = F.lit(multiline) if isinstance(multiline, bool) else F.coalesce(F.col(multiline), F.lit(False))
+    return classify(_sources(objs, carry, whole), carry)
 
 
 def text_line_sources(lines: DataFrame, carry: list[str]) -> DataFrame:
@@ -68,19 +60,20 @@ def text_line_sources(lines: DataFrame, carry: list[str]) -> DataFrame:
     return (
         lines.withColumn("line", F.regexp_replace("line", "\r$", ""))
         .where(F.col("line").rlike(r"\S"))
-        .select(*carry, F.lit(None).cast("bigint").alias("line_no"), "line")
+        .select(*carry, F.lit(False).alias("_whole"), F.lit(None).cast("bigint").alias("line_no"), "line")
     )
 
 
 def classify(sources: DataFrame, carry: list[str]) -> DataFrame:
-    """Turn record sources (carry, line_no, line) into records: an object gives
-    one, an array of objects one per element, anything else one corrupt record."""
-    parsed = sources.withColumn("_v", J.parse_strict(F.col("line"))).withColumn(
-        "_first", F.regexp_extract(F.col("line"), r"^[ \t\r\n]*(.)", 1))
-    v = F.col("_v")
+    """Turn record sources (carry, _whole, line_no, line) into records: an object
+    gives one, an array one per element (read by lines, only if all are objects),
+    anything else one corrupt record."""
+    line, v, first = F.col("line"), F.col("_v"), F.col("_first")
+    parsed = sources.withColumn("_first", F.regexp_extract(line, r"^[ \t\r\n]*(.)", 1)).withColumn("_v", J.parse_strict(line))
+    parsed = parsed.withColumn("_v", F.when(v.isNotNull(), v).when((first == "{") & J.is_one_value(line), J.last_values(line)))
     items = (
-        F.when(v.isNotNull() & (F.col("_first") == "{"), F.array(v))
-        .when(v.isNotNull() & (F.col("_first") == "[") & J.is_array_of_objects(v), J.as_array(v))
+        F.when(v.isNotNull() & (first == "{"), F.array(v))
+        .when(v.isNotNull() & (first == "[") & (F.col("_whole") | J.is_array_of_objects(v)), J.as_array(v))
     )
     parsed = parsed.withColumn("_items", items)
     exploded = parsed.select(

@@ -93,7 +93,7 @@ def _records(text, multiline):
     """(rows, corrupt) of one file read by lines or whole."""
     def one(t):
         try:
-            v = json.loads(t, object_pairs_hook=_no_dups)
+            v = json.loads(t)
         except ValueError:
             return 1, 1
         if isinstance(v, dict):

@@ -113,7 +113,7 @@ def _dataset_records(t):
                 if not s.strip(" \t\r\n\x0b\x0c"):
                     continue
                 try:
-                    v = json.loads(s, object_pairs_hook=_no_dups)
+                    v = json.loads(s)
                 except ValueError:
                     continue
                 recs = [v] if isinstance(v, dict) else (v if isinstance(v, list) and all(isinstance(x, dict) for x in v) else [])
@@ -284,7 +284,7 @@ def _file_records(text, multiline):
         if not s.strip(" \t\r\n\x0b\x0c"):
             continue
         try:
-            v = json.loads(s, object_pairs_hook=_no_dups)
+            v = json.loads(s)
         except ValueError:
             yield None, s
             continue

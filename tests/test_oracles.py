@@ -5,7 +5,7 @@ import pytest
 
 from lakeload import queries as Q
 from lakeload.functions import keys
-from lakeload.operators import auditlog, inventory, ledger
+from lakeload.operators import auditlog, current, inventory, ledger
 from lakeload.sources import landing, registry
 
 TABLES = ["landing_objects", "manifests", "datasets", "bronze_docs", "run_log"]
@@ -21,6 +21,7 @@ CASES = [
     (Q.audit_reconcile, auditlog.RECONCILE_SQL),
     (Q.target_name_check, registry.TARGET_NAME_SQL),
     (Q.landing_list, landing.LANDING_LIST_SQL),
+    (Q.documents_current, current.CURRENT_DOCUMENTS_SQL),
 ]
 
 
