@@ -12,8 +12,10 @@ points later than the signature can use are never made.
 Texts that agree in a whole band of places are candidates. In each such bucket all
 are compared with one of them, the text found in the largest buckets, which
 is the centre of a group of copies; so a group gives as many comparisons as it has members and
-not their square. Those unlike their centre are dealt out once more among
-themselves, by two bands at a time.
+not their square. Where a bucket still holds texts of several groups, more of its texts
+are compared with all the others, until every two texts of a bucket are
+in one group or have been compared. Most of these comparisons need a few bits of
+each signature only; texts are read for pairs that these bits show to be close.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.lineage import cut_lineage
@@ -32,6 +34,12 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND = 24, 5
 PLACES = BANDS * BAND
+#: Bits kept of each place. Two texts at SIMILARITY differ in more than APART places less than once in ten million times.
+BITS, APART = 4, 50
+#: Texts of a bucket compared with all others in the next round, as a multiple of those in the round before.
+GROWTH = 8
+#: Pairs that are sent to all tasks, at most; with more, the texts are dealt out by their pairs.
+SENT = 500_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _A, _B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -98,21 +106,40 @@ def signatures(texts: list[tuple[np.ndarray, np.ndarray]], places: int = PLACES)
     return first.reshape(-1, places).astype(np.float32)
 
 
-def bands(texts: list[str]) -> list[list[int] | None]:
-    """For each text, a 64-bit number for each band of its signature; None for a text without words."""
+def signed(texts: list[str]) -> list[tuple[list[int], list[int]] | None]:
+    """For each text, a 64-bit number for each band of its signature, and BITS bits of every place; None for a text without words.
+
+    The bits come as two 64-bit numbers for the first bit of all places, two for the second, and so on.
+    """
     sets = [shingles(text) for text in texts]
     full = [i for i, (hashes, _) in enumerate(sets) if len(hashes)]
-    out: list[list[int] | None] = [None] * len(texts)
+    out: list[tuple[list[int], list[int]] | None] = [None] * len(texts)
     if full:
-        rows = signatures([sets[i] for i in full]).view(np.uint32).reshape(len(full), BANDS, BAND).astype(np.uint64)
+        places = signatures([sets[i] for i in full]).view(np.uint32).astype(np.uint64)
+        rows = places.reshape(len(full), BANDS, BAND)
         made = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(full), BANDS))
         for k in range(BAND):
             made = _mix(made * _STEP + rows[:, :, k])
-        for i, found in zip(full, made.view(np.int64).tolist()):
-            out[i] = found
+        bits = np.zeros((len(full), BITS, 128), np.uint8)
+        for k in range(BITS):
+            bits[:, k, :PLACES] = (_mix(places) >> np.uint64(k)) & np.uint64(1)
+        packed = np.packbits(bits, axis=2).reshape(len(full), -1).view(np.int64)
+        for i, found, kept in zip(full, made.view(np.int64).tolist(), packed.tolist()):
+            out[i] = found, kept
     return out
 
 
+def _differing(a: Column, b: Column) -> Column:
+    """The number of places in which the bits of two signatures differ."""
+    halves = []
+    for half in (0, 1):
+        differ = a[half].bitwiseXOR(b[half])
+        for k in range(1, BITS):
+            differ = differ.bitwiseOR(a[2 * k + half].bitwiseXOR(b[2 * k + half]))
+        halves.append(F.bit_count(differ))
+    return halves[0] + halves[1]
+
+
 def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Weighted Jaccard index of two shingle multisets."""
     common, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
@@ -123,7 +150,9 @@ def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
 
 def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are similar."""
-    first, second = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
+    send = F.broadcast if pairs.count() <= SENT else lambda df: df
+    first = texts.toDF("a", "text_a").join(send(pairs.select("a").distinct()), "a", "left_semi")
+    second = texts.toDF("b", "text_b").join(send(pairs), "b")
 
     def start():
         last = [None, None]  # pairs come in order of a
@@ -136,7 +165,7 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
         return each
 
-    joined = pairs.join(second, "b").join(first, "a").select("a", "b", "text_a", "text_b")
+    joined = second.join(first, "a").select("a", "b", "text_a", "text_b")
     return map_rows(joined, start, "a long, b long")
 
 
@@ -150,34 +179,50 @@ def classes(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("node", F.xxhash64("text"))
 
     def start():
-        return lambda doc_ids, texts, nodes: zip(doc_ids, nodes, bands([text or "" for text in texts]))
+        def each(doc_ids, texts, nodes):
+            for doc_id, node, made in zip(doc_ids, nodes, signed([text or "" for text in texts])):
+                yield doc_id, node, *(made or (None, None))
+
+        return each
 
-    signed = cut_lineage(map_slices(rows, start, "doc_id long, node long, bands array<long>"))
-    texts = signed.where("bands is not null").groupBy("node").agg(F.min("doc_id").alias("least"), F.first("bands").alias("bands"))
+    known = cut_lineage(map_slices(rows, start, "doc_id long, node long, bands array<long>, bits array<long>"))
+    texts = known.where("bands is not null").groupBy("node").agg(
+        F.min("doc_id").alias("least"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
     texts = cut_lineage(texts)
-    found = components(_links(rows, texts))
+    found = _groups(rows, texts)
     joined = texts.select("node", "least").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     ids = joined.groupBy("component").agg(F.min("least").alias("class_id"))
     ids = joined.join(ids, "component").select("node", "class_id")
-    return signed.join(ids, "node", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
-
-
-def _links(rows: DataFrame, signed: DataFrame) -> DataFrame:
-    """Pairs of different similar texts, enough to connect each group of near copies."""
-    hits = _shared(signed.select("node", F.explode("bands").alias("value")))
-    candidates = signed.join(hits.select(F.col("node").alias("n")).distinct(), F.col("node") == F.col("n")).select("n", "least", "bands")
-    candidates = cut_lineage(candidates)
-    texts = rows.join(candidates.select("n", "least"), (F.col("node") == F.col("n")) & F.col("doc_id").eqNullSafe(F.col("least")))
-    texts = cut_lineage(texts.select("node", "text").dropDuplicates(["node"]))
-    pairs = _with_centre(hits)
-    found = cut_lineage(_compared(pairs.select("a", "b").distinct(), texts))
-    # Texts that share a bucket and are unlike its centre can still be copies of each other. They are
-    # dealt out again by two bands at a time, which texts that only share a passage hardly ever agree in.
-    apart = pairs.join(found, ["a", "b"], "left_anti").select(F.col("b").alias("n")).distinct().join(candidates, "n")
-    two = [F.xxhash64(F.lit(k), F.col("bands")[i], F.col("bands")[(i + k) % BANDS]) for k in (1, 2, 3) for i in range(BANDS)]
-    again = _with_centre(_shared(apart.select(F.col("n").alias("node"), F.explode(F.array(*two)).alias("value"))))
-    again = again.select("a", "b").distinct().join(found, ["a", "b"], "left_anti")
-    return found.union(_compared(again, texts))
+    return known.join(ids, "node", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+
+
+def _groups(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """node and component of every text that is similar to another, directly or through others."""
+    hits = _ranked(_shared(texts.select("node", F.explode("bands").alias("value"))))
+    candidates = cut_lineage(texts.join(hits.select("node").distinct(), "node", "left_semi").select("node", "least", "bits"))
+    read = rows.join(candidates.select(F.col("node").alias("n"), "least"), (F.col("node") == F.col("n")) & F.col("doc_id").eqNullSafe(F.col("least")))
+    read = cut_lineage(read.select("node", "text").dropDuplicates(["node"]))
+    links = tried = hits.limit(0).select(F.col("node").alias("a"), F.col("node").alias("b"))
+    groups = links.toDF("node", "component")
+    done, upto = 0, 1
+    while True:
+        # Texts up to rank ``done`` have been compared with all others of their bucket. A bucket whose other texts are one group is finished.
+        state = candidates.join(groups, "node", "left").select("node", "bits", F.coalesce("component", "node").alias("component"))
+        hits = hits.where(F.col("rank") > done).join(state, "node").repartition("value")
+        several = hits.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+        hits = cut_lineage(hits.join(several, "value", "left_semi"))
+        if hits.isEmpty():
+            return groups
+        x, y = hits.where(F.col("rank") <= upto).alias("x"), hits.alias("y")
+        close = _differing(F.col("x.bits"), F.col("y.bits")) <= APART
+        pairs = x.join(y, F.expr("x.value = y.value and x.rank < y.rank and x.component != y.component") & close)
+        pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+        pairs = cut_lineage(pairs.join(tried, ["a", "b"], "left_anti"))
+        tried = tried.union(pairs)
+        links = cut_lineage(links.union(_compared(pairs, read)))
+        groups = components(links)
+        hits = hits.select("value", "node", "rank")
+        done, upto = upto, upto * GROWTH
 
 
 def _shared(hits: DataFrame) -> DataFrame:
@@ -186,11 +231,11 @@ def _shared(hits: DataFrame) -> DataFrame:
     return cut_lineage(hits.join(hits.groupBy("value").agg(F.count("*").alias("size")).where("size > 1"), "value"))
 
 
-def _with_centre(hits: DataFrame) -> DataFrame:
-    """value, a and b: every node b of a bucket with its centre a, the node whose buckets are the largest."""
-    hits = hits.join(hits.groupBy("node").agg(F.sum("size").alias("weight")), "node").repartition("value")
-    centre = hits.groupBy("value").agg(F.max(F.struct("weight", "node")).alias("centre"))
-    return hits.join(centre, "value").select("value", F.col("centre.node").alias("a"), F.col("node").alias("b")).where("a != b")
+def _ranked(hits: DataFrame) -> DataFrame:
+    """value, node and rank: the order of each bucket's nodes, first the node whose buckets are the largest."""
+    order = Window.partitionBy("value").orderBy(F.desc("weight"), "node")
+    hits = hits.join(hits.groupBy("node").agg(F.sum("size").alias("weight")), "node")
+    return cut_lineage(hits.select("value", "node", F.row_number().over(order).alias("rank")))
 
 
 def keep_one(documents: DataFrame) -> DataFrame:

@@ -46,6 +46,24 @@ def test_near_copies_equal_brute_force(spark):
     assert near_copies.classes(docs.limit(0)).count() == 0
 
 
+def test_versions_of_one_text_are_linked_through_each_other(spark):
+    r = random.Random(11)
+    texts = []
+    for story in range(40):  # each version changes some words of an earlier one, so late versions are unlike the first
+        versions = [[f"{story}w{r.randrange(10**6)}" for _ in range(150)]]
+        for _ in range(12):
+            words = list(r.choice(versions[-2:]))
+            for _ in range(3):
+                words[r.randrange(len(words))] = f"new{r.randrange(10**6)}"
+            versions.append(words)
+        texts += [" ".join(v) for v in versions]
+    sets = [near_copies.shingles(t) for t in texts]
+    near = lambda i, j: near_copies.overlap(sets[i], sets[j]) >= near_copies.SIMILARITY
+    links = [(i, j) for i in range(len(texts)) for j in range(i + 1, len(texts)) if i // 13 == j // 13 and near(i, j)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert dict(map(tuple, near_copies.classes(docs).collect())) == roots(range(len(texts)), links)
+
+
 def test_signatures_estimate_weighted_similarity():
     ids, up = np.arange(40, dtype=np.uint64), np.arange(1, 41)
     many = [(near_copies._mix(ids + np.uint64(1000 * k)), w) for k in range(60) for w in (up, up[::-1].copy())]
