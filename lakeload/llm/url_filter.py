@@ -15,9 +15,15 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeload.lineage import cut_lineage
+
 BLOCK, ALLOW = "block", "allow"
 #: Labelled URLs of each class that the trees are trained on, at most.
 SAMPLE = 10_000
+#: Parts of the labelled URLs; in training, a URL's suffix rate comes from the other parts, so it does not tell the URL's own label.
+FOLDS = 5
+#: Suffixes that are sent to all tasks, at most; more are joined by a shuffle.
+SENT = 500_000
 
 FEATURES = [
     "url_length", "host_length", "path_length", "depth", "host_labels", "digit_ratio", "hyphens", "longest_label",
@@ -85,33 +91,41 @@ def _suffix(host: Column) -> Column:
 @dataclass
 class UrlModel:
     trees: GBTClassificationModel | None  # none if the labels held one class only
-    suffixes: DataFrame  # suffix, suffix_rate, suffix_seen; no more rows than the sample has
+    suffixes: DataFrame  # suffix, blocked and seen: its labelled URLs to block, and all of them
 
 
 def train(labelled: DataFrame, sample: int = SAMPLE) -> UrlModel:
     """Train from the columns url and label (1 to block, 0 to allow).
 
-    Uses at most ``sample`` distinct URLs of each class, those with the
-    smallest hashes. Rows without URL or label are left out. With only one
+    The suffixes' rates count all distinct URLs. The trees use at most ``sample``
+    of each class, those with the smallest hashes. Rows without URL or label are left out. With only one
     class there is nothing to learn, and the model allows every URL.
     """
     rows = labelled.select("url", F.col("label").cast("double").alias("label")).where("url is not null and label in (0, 1)").distinct()
+    fold = F.pmod(F.hash("url"), F.lit(FOLDS)).alias("fold")
+    parts = rows.groupBy(_suffix(host_of(F.col("url"))).alias("suffix"), fold).agg(F.sum("label").alias("blocked"), F.count("*").alias("seen"))
+    parts = cut_lineage(parts)
+    suffixes = cut_lineage(parts.groupBy("suffix").agg(F.sum("blocked").alias("blocked"), F.sum("seen").alias("seen")))
     taken = [rows.where(F.col("label") == k).orderBy(F.xxhash64("url"), "url").limit(sample) for k in (0, 1)]
     rows = taken[0].union(taken[1]).withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))}).persist()
     if rows.select("label").distinct().count() < 2:
         rows.unpersist()
-        return UrlModel(None, rows.limit(0).select(F.lit("").alias("suffix"), F.lit(0.0).alias("suffix_rate"), F.lit(0.0).alias("suffix_seen")))
-    suffixes = rows.groupBy(_suffix(F.col("host")).alias("suffix")).agg(
-        ((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_rate"), F.log1p(F.count("*")).alias("suffix_seen"))
-    table = _assembled(rows, suffixes).select("features", "label").persist()
+        return UrlModel(None, suffixes)
+    own = parts.toDF("own_suffix", "own_fold", "own_blocked", "own_seen")
+    rows = rows.join(own, (_suffix(F.col("host")) == F.col("own_suffix")) & (fold == F.col("own_fold")))
+    table = _assembled(rows, suffixes, F.col("own_blocked"), F.col("own_seen")).select("features", "label").persist()
     trees = GBTClassifier(maxIter=15, maxDepth=4, stepSize=0.3, seed=7).fit(table)
     table.unpersist()
     return UrlModel(trees, suffixes)
 
 
-def _assembled(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
-    joined = _with_features(urls).join(F.broadcast(suffixes), _suffix(F.col("host")) == F.col("suffix"), "left")
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(joined.fillna({"suffix_rate": 0.5, "suffix_seen": 0.0}))
+def _assembled(urls: DataFrame, suffixes: DataFrame, own_blocked: Column | int = 0, own_seen: Column | int = 0) -> DataFrame:
+    """Adds the features as one vector; the suffix counts are taken less ``own_blocked`` and ``own_seen``."""
+    few = suffixes.count() <= SENT
+    joined = _with_features(urls).join(F.broadcast(suffixes) if few else suffixes, _suffix(F.col("host")) == F.col("suffix"), "left")
+    blocked, seen = F.coalesce("blocked", F.lit(0.0)) - own_blocked, F.coalesce("seen", F.lit(0)) - own_seen
+    joined = joined.withColumns({"suffix_rate": (blocked + 1) / (seen + 2), "suffix_seen": F.log1p(seen)})
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(joined)
 
 
 def judge(pages: DataFrame, model: UrlModel, rules: dict[str, str]) -> DataFrame:

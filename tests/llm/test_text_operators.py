@@ -105,3 +105,12 @@ def test_url_rules_and_trees(spark):
     assert got[2] == ("example.net", "/de", "net/", "block")
     assert got[3][:3] == ("net", "", None) and got[4][:3] == got[5][:3] == ("", "", None) and got[6][:2] == ("h", "")
     assert (got[7][3], got[8][3]) == ("block", "allow")
+
+
+def test_sites_seen_once_do_not_hide_the_spelling_of_new_ones(spark):
+    # Made-up sites, each with one URL; those to block have digits in their names.
+    site = lambda i: f"https://shop{i * 7919 % 100003:06d}.com/a" if i % 2 else f"https://{''.join(chr(97 + int(d)) for d in f'{i:08d}')}.com/a"
+    model = url_filter.train(spark.createDataFrame([(site(i), i % 2) for i in range(600)], "url string, label int"), sample=200)
+    assert model.suffixes.count() == 600  # sites outside the sample count too
+    new = spark.createDataFrame([(i, site(i)) for i in range(1000, 1040)], "page_id long, url string")
+    assert {r["page_id"]: r["verdict"] for r in url_filter.judge(new, model, {}).collect()} == {i: "block" if i % 2 else "allow" for i in range(1000, 1040)}
