@@ -5,8 +5,8 @@ Article paragraphs share one path that holds much text with punctuation;
 menus and notices have paths with little text in each node. For each path the
 text length and the punctuation of its nodes are added up and divided by the
 number of nodes. The two ratios are smoothed along the page, multiplied, and
-paths at or above a threshold mark content nodes. The container with
-most of the marked text is the article; its whole text is returned, short
+paths at or above a threshold mark content nodes. An article or main element with
+much of the marked text is the article, else the lowest container with all of it; its whole text is returned, short
 headings and lists included, without parts that its markup names as something
 else (menus, adverts, comments, forms).
 """
@@ -168,7 +168,7 @@ def main_text(page: str | None) -> str:
         by_path.setdefault(node.path, []).append(a * b)
     ratio = {path: sum(scores) / len(scores) for path, scores in by_path.items()}
     threshold = sum(ratio[n.path] for n, _ in found) / len(found) / 4
-    # Each container gets the length of the content nodes in it, less for each level between.
+    # Each container gets the length of the content nodes in it.
     containers: dict[int, Node] = {}
     marked = 0.0
     for node, text in found:
@@ -182,7 +182,7 @@ def main_text(page: str | None) -> str:
                 containers[id(up)] = up
             up = up.parent
     named = [c for c in containers.values() if c.name in ("article", "main") and c.score >= 0.3 * marked]
-    whole = [c for c in containers.values() if c.score >= 0.7 * marked]
+    whole = [c for c in containers.values() if c.score == marked]
     best = max(named or whole, key=lambda c: (c.score if named else 0, c.depth))
 
     def inside(node: Node | None) -> bool:

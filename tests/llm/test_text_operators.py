@@ -114,3 +114,10 @@ def test_sites_seen_once_do_not_hide_the_spelling_of_new_ones(spark):
     assert model.suffixes.count() == 600  # sites outside the sample count too
     new = spark.createDataFrame([(i, site(i)) for i in range(1000, 1040)], "page_id long, url string")
     assert {r["page_id"]: r["verdict"] for r in url_filter.judge(new, model, {}).collect()} == {i: "block" if i % 2 else "allow" for i in range(1000, 1040)}
+
+
+def test_main_text_in_sibling_containers_is_whole():
+    said = lambda k, n: "".join(f"<p>Part {k}, sentence {i}, which goes on for a while, and then ends.</p>" for i in range(n))
+    for page in (f"<body><section>{said(1, 9)}</section><h2>More</h2><section>{said(2, 3)}</section>",
+                 f"<body><div>{said(1, 2)}<blockquote>{said(2, 9)}</blockquote>{said(3, 1)}</div>"):
+        assert page_text.main_text(page) == " ".join(re.sub("<[^>]*>", " ", page).split())
