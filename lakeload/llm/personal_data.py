@@ -71,36 +71,35 @@ def by_pattern(text: str) -> list[Span]:
 # --- The model ---------------------------------------------------------------
 
 LONGEST = 8  # tokens in a span
-_WIDEST = 80  # characters in a span
 _WEIGHTS = 1 << 13
-_TOKEN = re.compile(r"\+?[^\W_]+(?:[@._%+/-]+[^\W_]+)*|[()]")
+_TOKEN = re.compile(r"\+?[^\W_]++(?:[@._%+/-]++[^\W_]++)*+|[()]")
 _SIGN = re.compile(r"[0-9@]")
 
 Stretch = tuple[str, list[tuple[int, int]]]  # the word before the first token, and the tokens
 
 
 def stretches(text: str) -> list[Stretch]:
-    """Runs of nearby tokens with digits or an at sign. Tokens longer than a span can be are left out."""
+    """Runs of nearby tokens with digits or an at sign. Tokens are whole, however long."""
     out: list[Stretch] = []
     at = 0
     while sign := _SIGN.search(text, at):
         # Back to the start of the word, and one more word for context.
-        low = max(at, sign.start() - _WIDEST)
-        start = max(text.rfind(c, low, sign.start()) for c in " \n\t\"=:") + 1 or low
-        before = re.findall(r"[^\W\d_]+", text[max(0, start - 30) : start])
+        start = max(text.rfind(c, at, sign.start()) for c in " \n\t\"=:") + 1 or at
         tokens: list[tuple[int, int]] = []
         end = start
-        while token := _TOKEN.search(text, end, end + _WIDEST + 3):
+        while token := _TOKEN.search(text, end):
+            held = _SIGN.search(token[0]) or token[0] in "()"
+            if not held and token.end() <= sign.start():  # the sign is in a later token of the same word
+                tokens, start, end = [], token.end(), token.end()
+                continue
             near = token.start() - end <= 2 if tokens else token.start() <= sign.start()
-            if not near or "\n" in text[end : token.start()] or not (_SIGN.search(token[0]) or token[0] in "()"):
+            if not near or "\n" in text[end : token.start()] or not held:
                 break
             tokens.append(token.span())
             end = token.end()
         at = max(end, sign.end())
-        if tokens and end < len(text) and text[end].isalnum():  # cut off by the limit: too long
-            word = re.compile(r"\w+").match(text, end)
-            at, tokens = (word.end() if word else at), tokens[:-1]
         if tokens:
+            before = re.findall(r"[^\W\d_]+", text[max(0, start - 30) : start])
             out.append((before[-1].lower() if before else "", tokens))
     return out
 
@@ -123,6 +122,7 @@ def features(text: str, start: int, end: int, before: str) -> list[int]:
         f"plus {span[0] == '+'}", f"before {before if before in CUES else '-'}",
         f"number {letters == 0} {9 <= len(digits) <= 15} {' ' in span or '-' in span or '.' in span}",
         f"card {letters == 0 and 12 <= len(digits) <= 19 and luhn(digits)}",
+        f"long {len(span) > 60} {min(span.count('/') * 20 // len(span), 1)} {min(mixed * 12 // len(span), 1)}",
         f"brackets {span.count('(') - span.count(')')} {span[-1] == '('}",
     ]
     return [_feature(name) for name in names]
@@ -142,8 +142,7 @@ def _lattice(text: str, stretch: Stretch) -> list[tuple[int, int, list[int]]]:
     for i, (start, _) in enumerate(tokens):
         word = before if i == 0 else ""
         for j in range(i + 1, min(i + LONGEST, len(tokens)) + 1):
-            if tokens[j - 1][1] - start <= _WIDEST:
-                out.append((i, j, features(text, start, tokens[j - 1][1], word)))
+            out.append((i, j, features(text, start, tokens[j - 1][1], word)))
     return out
 
 
@@ -217,6 +216,8 @@ def examples(many: int, seed: int) -> list[tuple[str, list[Span]]]:
     number = lambda n: "".join(r.choice("0123456789") for _ in range(n))
     word = lambda: "".join(r.choice("abcdefghijklmnoprstuvwz") for _ in range(r.randint(2, 9)))
 
+    mixed = lambda n: "".join(r.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(n))
+
     def card() -> str:
         digits = r.choice("3456") + number(14)
         digits += next(d for d in "0123456789" if luhn(digits + d))
@@ -232,7 +233,8 @@ def examples(many: int, seed: int) -> list[tuple[str, list[Span]]]:
         "email": lambda: f"{word()}.{number(2)}@{word()}.{r.choice(['com', 'org', 'example.com'])}" if r.random() < 0.5 else f"{word()}@{word()}.net",
         "ip": lambda: ".".join(str(r.randint(0, 255)) for _ in range(4)), "card": card, "phone": phone,
         "secret": lambda: r.choice([lambda: "".join(r.choice("0123456789abcdef") for _ in range(r.choice([16, 18, 32, 40]))),
-                                    lambda: "AKIA" + "".join(r.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567") for _ in range(16))])(),
+                                    lambda: "AKIA" + "".join(r.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567") for _ in range(16)),
+                                    lambda: ".".join(mixed(r.randint(30, 120)) for _ in range(3)), lambda: mixed(r.randint(40, 200))])(),
     }
     cues = {"email": ["mail", "email"], "ip": ["ip", "address"], "card": ["card", "visa"], "phone": ["call", "phone", "tel"],
             "secret": ["password=", "token = \"", "key: ", "secret="]}
@@ -242,6 +244,7 @@ def examples(many: int, seed: int) -> list[tuple[str, list[Span]]]:
         lambda: f"{r.randint(1, 28)}.{r.randint(1, 12)}.{r.randint(1990, 2030)}", lambda: f"{number(3)} {number(3)}", lambda: f"{word()}{number(2)}",
         lambda: f"({r.randint(1, 99)})", lambda: f"{r.randint(1, 9)},{number(3)},{number(3)}", lambda: f"{r.randint(1900, 2000)}-{r.randint(2001, 2030)}",
         lambda: f"{number(1)}.{number(1)}.{number(2)}", lambda: f"{number(r.randint(5, 8))}", lambda: f"@{word()}", lambda: f"A{number(1)}/B{number(2)}",
+        lambda: "/".join(r.choice([word, word, lambda: number(r.randint(1, 4))])() for _ in range(r.randint(4, 40))),
     ]
     out = []
     for _ in range(many):

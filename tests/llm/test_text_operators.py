@@ -121,3 +121,14 @@ def test_main_text_in_sibling_containers_is_whole():
     for page in (f"<body><section>{said(1, 9)}</section><h2>More</h2><section>{said(2, 3)}</section>",
                  f"<body><div>{said(1, 2)}<blockquote>{said(2, 9)}</blockquote>{said(3, 1)}</div>"):
         assert page_text.main_text(page) == " ".join(re.sub("<[^>]*>", " ", page).split())
+
+
+def test_long_tokens_are_found_and_hide_nothing():
+    import random
+    r = random.Random(12)
+    model, made = personal_data.trained(), lambda n: "".join(r.choice("abcdefghijkmnopqrsTUVWXYZ0123456789") for _ in range(n))
+    for size in (30, 100, 400):  # made-up tokens and phone number
+        token = f"eyJ{made(size)}.eyJ{made(size)}.{made(43)}"
+        assert personal_data.masked(f"the token {token} is new", model) == "the token [secret] is new"
+    path = "/".join(["srv", "data", "2019", "reports", "north"] * 5)
+    assert personal_data.masked(f"see {path} 555-123-4567 now", model) == f"see {path} [phone] now"
