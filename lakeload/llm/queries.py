@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.llm import (
-    byte_bpe, chat_tree, near_copies, packing, page_text, personal_data, quality_ratio, resharding, url_filter, vector_graph,
+    byte_bpe, chat_tree, near_copies, packing, page_text, personal_data, quality_ratio, quality_zip, resharding, url_filter,
+    vector_graph,
 )
 
 #: Sites and sections with a known verdict.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 SHARDS = 8
+#: Documents whose score is at least this are taken to be good.
+GOOD = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +85,12 @@ def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
     more = spark.createDataFrame([(-7, 0, "user", text), (-7, 1, "assistant", text)], "conv_id long, turn long, role string, text string")
     turns = _table(spark, folder, "conversations").select("conv_id", "turn", "role", "text").unionByName(more)
     return chat_tree.digests(chat_tree.format_trees(turns))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is good, learnt from four fifths of the labelled ones; the others are held out for tests."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", (F.col("quality") == 1).alias("good"))
+    scores = quality_zip.score(documents, quality_zip.train(documents.join(labels, "doc_id")))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
