@@ -18,14 +18,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeload.lineage import cut_lineage
 from lakeload.llm.rows import map_rows
 
 #: Texts are compressed in blocks of so many bytes, so that the dictionary counts from the first to the last.
 BLOCK = 4096
 #: Bytes of each dictionary, and how hard zstandard tries.
 DICTIONARY, LEVEL = 64 << 10, 3
-#: Blocks of each class that a dictionary is made from, and texts of each class that the curve is fitted on, at most.
-BLOCKS, FITTED = 4_000, 10_000
+#: Labelled texts of each class that the model learns from, and blocks that a dictionary is made from, at most.
+TEXTS, BLOCKS = 10_000, 4_000
 #: One labelled text in so many is kept out of the dictionaries, to fit the curve on.
 APART = 4
 
@@ -89,25 +90,29 @@ def _curve(differences: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(found[0] / unit), float(found[1])
 
 
-def train(labelled: DataFrame) -> Model:
-    """A model from texts with a known class: ``labelled`` has doc_id, text and the boolean good.
+def _sample(rows: DataFrame, most: int, *key: str) -> list[DataFrame]:
+    """Up to ``most`` bad rows and up to ``most`` good ones, chosen by a hash of their key."""
+    return [rows.where(F.col("good") == good).orderBy(F.xxhash64(*key), *key).limit(most) for good in (False, True)]
 
-    Rows with a null in text or good do not count. Learns from at most BLOCKS blocks and FITTED texts of each
-    class, chosen by a hash of the doc_id. Without texts of both classes every text scores the share of good
-    ones, or 0.5 if there are none at all. Other columns are not used.
-    """
-    rows = labelled.select("doc_id", "text", "good").where("text is not null and good is not null")
-    apart = F.pmod(F.xxhash64("doc_id"), F.lit(APART)) == 0
 
-    def chosen(df: DataFrame, most: int, *key: str) -> list:
-        """Up to ``most`` rows of each class, bad ones first."""
-        return [df.where(F.col("good") == good).orderBy(F.xxhash64(*key), *key).limit(most).collect() for good in (False, True)]
+def train(documents: DataFrame, labels: DataFrame) -> Model:
+    """A model from ``documents`` (doc_id, text) whose class ``labels`` (doc_id, and the boolean good) tell.
+
+    Rows with a null in one of these columns do not count. Learns from at most TEXTS texts of each class.
+    Without texts of both classes every text scores the share of good ones, or 0.5 if there are none at all.
+    Other columns are not used.
+    """
+    bad_ids, good_ids = _sample(labels.select("doc_id", "good").where("doc_id is not null"), TEXTS, "doc_id")
+    chosen = cut_lineage(bad_ids.union(good_ids))
+    rows = cut_lineage(documents.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select(
+        F.xxhash64("doc_id").alias("id"), "text", "good"))
+    apart = F.pmod("id", F.lit(APART)) == 0
 
     def cut():
-        return lambda doc_id, text, good: ((doc_id, place, good, part) for place, part in enumerate(blocks(text)))
+        return lambda id, text, good: ((id, place, good, part) for place, part in enumerate(blocks(text)))
 
-    parts = map_rows(rows.where(~apart).withColumn("doc_id", F.xxhash64("doc_id")), cut, "doc_id long, place long, good boolean, block binary")
-    samples = [[bytes(r["block"]) for r in found] for found in chosen(parts, BLOCKS, "doc_id", "place")]
+    parts = map_rows(rows.where(~apart), cut, "id long, place long, good boolean, block binary")
+    samples = [[bytes(r["block"]) for r in found.collect()] for found in _sample(parts, BLOCKS, "id", "place")]
     if not all(samples):
         counts = rows.agg(F.count_if("good").alias("good"), F.count("*").alias("all")).first()
         share = (counts["good"] + 0.5) / (counts["all"] + 1)
@@ -116,10 +121,9 @@ def train(labelled: DataFrame) -> Model:
 
     def compare():
         difference = _measure(bad, good)
-        return lambda doc_id, text, good: [(doc_id, difference(text), good)]
+        return lambda text, good: [(difference(text), good)]
 
-    measured = map_rows(rows.where(apart).withColumn("doc_id", F.xxhash64("doc_id")), compare, "doc_id long, difference double, good boolean")
-    fitted = [r for found in chosen(measured, FITTED, "doc_id") for r in found]
+    fitted = map_rows(rows.where(apart).select("text", "good"), compare, "difference double, good boolean").collect()
     return Model(bad, good, *_curve(np.array([r["difference"] for r in fitted]), np.array([r["good"] for r in fitted], float)))
 
 

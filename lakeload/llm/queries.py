@@ -92,5 +92,5 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", (F.col("quality") == 1).alias("good"))
-    scores = quality_zip.score(documents, quality_zip.train(documents.join(labels, "doc_id")))
+    scores = quality_zip.score(documents, quality_zip.train(documents, labels))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))

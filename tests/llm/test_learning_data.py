@@ -23,7 +23,7 @@ def test_scores_tell_held_out_texts_apart(spark):
     rows = [(n, sentence(rng, good if n % 2 else bad), n % 2 == 1, "x") for n in range(400)]
     rows += [(1000, None, True, "x"), (1001, "no label", None, "x")]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, good boolean, score string")
-    model = Z.train(labelled.where("doc_id % 5 != 0"))
+    model = Z.train(labelled.drop("good"), labelled.where("doc_id % 5 != 0").select("doc_id", "good", "text"))
     odd = [(-1, None, None, None), (-2, "", None, None), (-3, "free%%% now!!! " * 60_000, None, None), (None, "evening of the river letter " * 9, None, None)]
     tested = labelled.where("doc_id % 5 = 0 and doc_id < 400").union(spark.createDataFrame(odd, labelled.schema))
     got = {r["doc_id"]: r["score"] for r in Z.score(tested, model).collect()}
@@ -34,9 +34,9 @@ def test_scores_tell_held_out_texts_apart(spark):
 
 def test_scores_without_both_classes_or_rows(spark):
     rows = spark.createDataFrame([(1, "a b", True), (2, "c", True)], "doc_id long, text string, good boolean")
-    assert {round(r["score"], 3) for r in Z.score(rows, Z.train(rows)).collect()} == {round(2.5 / 3, 3)}
+    assert {round(r["score"], 3) for r in Z.score(rows, Z.train(rows, rows)).collect()} == {round(2.5 / 3, 3)}
     empty = rows.limit(0)
-    assert Z.score(rows, Z.train(empty)).first()["score"] == 0.5 and Z.score(empty, Z.train(rows)).isEmpty()
+    assert Z.score(rows, Z.train(rows, empty)).first()["score"] == 0.5 and Z.score(empty, Z.train(rows, rows)).isEmpty()
 
 
 def test_blocks_hold_the_whole_text():
