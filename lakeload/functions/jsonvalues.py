@@ -1,10 +1,13 @@
 """JSON text as Spark VARIANT values, and JSON-reader types derived from them.
 
 Parsing is done JVM-side with ``try_parse_json``. That function accepts text
-with trailing garbage after the first value (``{"a":1} x``), so a strict parse
-puts the text into an array before a hash of itself and requires exactly these
+with trailing garbage after the first value (``{"a":1} x``), so the text is put
+into an array before a hash of itself, which must then have exactly these
 two elements: text that closes the array itself cannot hold its own hash.
 
+Objects may repeat a field, at any depth; the last value counts. Spark decides
+this by a setting of the session, which ``with_value`` turns on.
+
 Type inference follows Spark's JSON reader: integers become bigint, any
 fraction or exponent double, mixed kinds string, objects a struct of the union
 of their fields sorted by name, always-empty arrays array<string>, always-null
@@ -13,18 +16,21 @@ fields string, and fields holding only ``{}`` are dropped.
 
 from __future__ import annotations
 
+import json
 import re
 from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def parse_strict(text: Column) -> Column:
+REPEATED_FIELDS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def parse_value(text: Column) -> Column:
     """VARIANT of text that is exactly one JSON value (white space around it
-    allowed); NULL for invalid JSON, several values, empty text, or objects
-    that repeat a field name."""
+    allowed); NULL for invalid JSON, several values and empty text."""
     mark = F.xxhash64(text)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
@@ -33,23 +39,20 @@ def parse_strict(text: Column) -> Column:
     return F.transform(F.array(items), lambda a: F.when(whole(a), a[0]))[0]
 
 
-def is_one_value(text: Column) -> Column:
-    """Whether text is exactly one JSON value; objects may repeat a field name."""
-    mark = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"end":'), mark, F.lit("}"))
-    return F.coalesce(F.get_json_object(wrapped, "$.end") == mark, F.lit(False))
+def with_value(df: DataFrame, name: str, text: Column) -> DataFrame:
+    """``df`` with ``parse_value`` of a text column; of a field that an object repeats, the last value counts."""
+    df.sparkSession.conf.set(REPEATED_FIELDS, "true")
+    return df.withColumn(name, parse_value(text))
 
 
-def last_values(text: Column) -> Column:
-    """VARIANT of a JSON object whose own fields may repeat; the last value of each counts.
-    NULL if an object inside it repeats a field."""
+def _quotes(text: Column) -> Column:
+    """The number of quotes that begin or end a string of a JSON text."""
+    return F.length(F.regexp_replace(F.regexp_replace(text, r"\\.", ""), '[^"]', ""))
 
-    def once(fields):
-        names = F.map_keys(fields)
-        last = lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"])
-        return F.to_variant_object(F.map_from_entries(F.filter(F.map_entries(fields), last)))
 
-    return F.transform(F.array(F.from_json(text, "map<string,variant>")), once)[0]
+def parse_strict(text: Column) -> Column:
+    """As ``parse_value``, but NULL as well if an object repeats a field: its value then has fewer names than the text."""
+    return F.transform(F.array(parse_value(text)), lambda v: F.when(_quotes(F.to_json(v)) == _quotes(text), v))[0]
 
 
 def as_object(v: Column) -> Column:
@@ -101,17 +104,51 @@ def is_falsy(v: Column) -> Column:
     )[0]
 
 
+# Types of numbers with a fraction or exponent: of such as 5.0 no decimals are left, and an array
+# that also holds integers has the type of an integer beyond 64 bits.
+_SMALL, _WHOLE, _LARGE = r"DECIMAL\((\d|1[0-8]),\d+\)", r"DECIMAL\((\d|1[0-8]),0\)", r"DECIMAL\((19|[23]\d),0\)"
+
+
+def joined_type(v: Column) -> Column:
+    """Aggregate: the joined ``schema_of_variant`` of all values.
+
+    Joined with integers, 5.0 would look like an integer beyond 64 bits, at any depth. Where such numbers occur
+    the result is a JSON array: the joined type, then the types that hold them, with DOUBLE for each fraction."""
+    own = F.schema_of_variant(v)
+    mixed = own.rlike(_LARGE) & ~F.to_json(v).rlike(r"\d{19}")
+    marked = F.collect_set(F.when(mixed, F.regexp_replace(own, r"DECIMAL\(\d+,\d+\)", "DOUBLE"))
+                           .when(own.rlike(_WHOLE), F.regexp_replace(own, _SMALL, "DOUBLE")))
+    joined = F.schema_of_variant_agg(v)
+    return F.when(F.size(marked) == 0, joined).otherwise(F.to_json(F.concat(F.array(joined), F.array_sort(marked))))
+
+
 _OBJECT = re.compile(r"\bOBJECT<")
 
 
 @cache
 def variant_type(schema_text: str | None) -> T.DataType | None:
-    """The DataType of a ``schema_of_variant`` result (OBJECT is a STRUCT)."""
+    """The DataType of a ``schema_of_variant`` or ``joined_type`` result (OBJECT is a STRUCT)."""
     if schema_text is None:
         return None
+    if schema_text.startswith("["):
+        joined, *marked = map(variant_type, json.loads(schema_text))
+        for kind in marked:
+            joined = _with_fractions(joined, kind)
+        return joined
     return T.DataType.fromDDL(_OBJECT.sub("STRUCT<", schema_text))
 
 
+def _with_fractions(joined: T.DataType, marked: T.DataType) -> T.DataType:
+    """The joined type with DOUBLE for each number that is one in ``marked``, the type of some of its values."""
+    if isinstance(joined, T.StructType) and isinstance(marked, T.StructType):
+        kinds = {f.name: f.dataType for f in marked.fields}
+        return T.StructType([T.StructField(f.name, _with_fractions(f.dataType, kinds[f.name]) if f.name in kinds else f.dataType)
+                             for f in joined.fields])
+    if isinstance(joined, T.ArrayType) and isinstance(marked, T.ArrayType):
+        return T.ArrayType(_with_fractions(joined.elementType, marked.elementType))
+    return T.DoubleType() if isinstance(joined, T.DecimalType) and isinstance(marked, T.DoubleType) else joined
+
+
 def reader_type(dt: T.DataType | None) -> T.DataType | None:
     """Map a variant-derived type to the type Spark's JSON reader infers.
 

@@ -75,13 +75,12 @@ def multiline_mismatch(landing: Landing, registry: Registry) -> DataFrame:
     another, so a whole read keeps only the first. 'split_document': read by
     lines, but the whole text is one JSON value over two or more lines."""
     listed = registry.listed_objects(landing.objects).withColumn("_t", F.decode("content", "UTF-8"))
+    one = J.with_value(listed, "_v", F.col("_t")).withColumn("_one", F.col("_v").isNotNull())
     # only texts that are not one value, so few, are looked at in Python
-    several = ~J.is_one_value(F.col("_t")) & (R.leading_json_values(F.col("_t")) >= 2)
-    whole = listed.where("multiline").where(several).select(
+    whole = one.where("multiline and not _one").where(R.leading_json_values(F.col("_t")) >= 2).select(
         "dataset", "key", F.lit("dropped_records").alias("issue"))
     non_blank_lines = F.size(F.filter(F.split(F.col("_t"), "\n"), lambda s: s.rlike(r"\S")))
-    split = listed.where(~F.col("multiline")).where(
-        J.parse_strict(F.col("_t")).isNotNull() & (non_blank_lines >= 2)).select(
+    split = one.where("_one and not multiline").where(non_blank_lines >= 2).select(
         "dataset", "key", F.lit("split_document").alias("issue"))
     return whole.unionByName(split)
 
@@ -90,7 +89,7 @@ def manifests_in_data_prefix(landing: Landing, registry: Registry) -> DataFrame:
     """Listed data files whose whole content is one JSON object with both a
     'status' and a 'files' field: a manifest a prefix load would ingest."""
     listed = registry.listed_objects(landing.objects)
-    parsed = listed.withColumn("_v", J.parse_strict(F.decode(F.col("content"), "UTF-8")))
+    parsed = J.with_value(listed, "_v", F.decode(F.col("content"), "UTF-8"))
     v = F.col("_v")
     shaped = (J.is_object(v) & F.try_variant_get(v, "$.status", "variant").isNotNull()
               & F.try_variant_get(v, "$.files", "variant").isNotNull())

@@ -126,9 +126,8 @@ def named_keys(manifests: DataFrame) -> DataFrame:
     """(manifest_key, key) for every files entry of every manifest whose body
     is valid JSON, whatever its gate or verdict and also if it repeats a field: a bare string or an object's
     string 'key', with leading '/' removed."""
-    files = J.parse_strict(F.get_json_object("body", "$.files"))
-    exploded = manifests.where(J.is_one_value(F.col("body"))).select(
-        "manifest_key", F.explode(J.as_array(files)).alias("e"))
+    parsed = J.with_value(manifests, "_m", F.col("body"))
+    exploded = parsed.select("manifest_key", F.explode(J.as_array(F.try_variant_get("_m", "$.files", "variant"))).alias("e"))
     return (
         _entry_key(exploded)
         .select("manifest_key", K.strip_leading_slashes(F.col("raw_key")).alias("key"))

@@ -68,9 +68,8 @@ def classify(sources: DataFrame, carry: list[str]) -> DataFrame:
     """Turn record sources (carry, _whole, line_no, line) into records: an object
     gives one, an array one per element (read by lines, only if all are objects),
     anything else one corrupt record."""
-    line, v, first = F.col("line"), F.col("_v"), F.col("_first")
-    parsed = sources.withColumn("_first", F.regexp_extract(line, r"^[ \t\r\n]*(.)", 1)).withColumn("_v", J.parse_strict(line))
-    parsed = parsed.withColumn("_v", F.when(v.isNotNull(), v).when((first == "{") & J.is_one_value(line), J.last_values(line)))
+    line, v, first = F.col("line"), F.col("_v"), F.regexp_extract(F.col("line"), r"^[ \t\r\n]*(.)", 1)
+    parsed = J.with_value(sources, "_v", line)
     items = (
         F.when(v.isNotNull() & (first == "{"), F.array(v))
         .when(v.isNotNull() & (first == "[") & (F.col("_whole") | J.is_array_of_objects(v)), J.as_array(v))
@@ -177,12 +176,8 @@ def stats(recs: DataFrame, group: list[str]) -> DataFrame:
     return rows.groupBy(*group, F.col("_it.name").alias("name")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("_bad") & F.col("_it.name").isNull()).alias("bad"),
-        F.schema_of_variant_agg(F.col("_it.value")).alias("vt"),
-        # merged with integers, 5.0 would look like an integer beyond 64 bits
-        F.max(J.json_kind(F.col("_it.value")) == "fraction").alias("_fraction"),
-    ).withColumn(
-        "vt", F.when(F.col("_fraction"), F.regexp_replace("vt", r"^DECIMAL\(\d+,0\)$", "DOUBLE")).otherwise(F.col("vt"))
-    ).drop("_fraction")
+        J.joined_type(F.col("_it.value")).alias("vt"),
+    )
 
 
 def collect_stats(stat_rows, group_col: str) -> dict:

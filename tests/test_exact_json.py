@@ -22,7 +22,9 @@ def test_only_one_whole_value_parses(spark):
 
 @pytest.mark.parametrize("lines, kind", [
     ('{"a":5.0}', "double"), ('{"a":1}\n{"a":3.0}', "double"), ('{"a":1}\n{"a":2}', "bigint"),
-    ('{"a":12345678901234567890}', "decimal(20,0)"), ('{"a":1.25}\n{"a":null}', "double"), ('{"a":{"b":5.0}}', "struct<b:double>")])
+    ('{"a":12345678901234567890}', "decimal(20,0)"), ('{"a":1.25}\n{"a":null}', "double"), ('{"a":{"b":5.0}}', "struct<b:double>"),
+    ('{"a":{"b":[{"c":1}]}}\n{"a":{"b":[{"c":5.0}]}}\n{"a":{"d":7}}', "struct<b:array<struct<c:double>>,d:bigint>"),
+    ('{"a":[1,5.0,2]}', "array<double>"), ('{"a":{"b":12345678901234567890}}\n{"a":{"b":1}}', "struct<b:decimal(20,0)>")])
 def test_numbers_are_typed_as_the_json_reader_does(spark, lines, kind):
     recs = landing(spark, {"p/a.json": lines.encode()}).objects.transform(lambda o: R.records(o, False))
     stats = R.collect_stats(R.stats(recs, ["key"]).collect(), "key")["p/a.json"]
@@ -65,3 +67,27 @@ def test_a_name_that_differs_by_case_from_the_table_leaves_it_intact(spark, scra
     for both in ({}, {"prefix": "p/", "manifests": manifests(spark, {"m": {"files": [entry("p/a.json", first)]}})}):
         with pytest.raises(ValueError):
             loader.load("a.b.c", False, **both)
+
+
+# Made-up lines: near misses of JSON, and objects that repeat a field at some depth.
+NOT_JSON = ['{"id":1},"x":2', "{'id':3}", "{id:4}", '{"id":05}', '{"id":NaN}', '{"id":1}]', '[{"id":1}] x', '{"a":"\x01"}']
+REPEATED = {'{"o":{"a":1,"a":2}}': {"o": {"a": 2}}, '{"l":[{"a":1,"a":"x"},{"a":3}]}': {"l": [{"a": "x"}, {"a": 3}]},
+            '{"a":{"b":1},"a":{"c":2}}': {"a": {"c": 2}}, '[{"a":1,"a":{"b":{"c":1,"c":[]}}}]': {"a": {"b": {"c": []}}}}
+
+
+@pytest.mark.parametrize("whole", [False, True])
+def test_nothing_but_json_gives_records_and_the_last_value_counts(spark, whole):
+    texts = {f"{n}.json": t.encode() for n, t in enumerate([*NOT_JSON, *REPEATED])}
+    rows = R.records(landing(spark, texts).objects, whole).select("key", F.to_json("v").alias("v"), "corrupt_text").collect()
+    got = {r["key"]: r for r in rows}
+    assert len(rows) == len(texts)
+    assert [got[f"{n}.json"]["corrupt_text"] for n in range(len(NOT_JSON))] == NOT_JSON
+    assert [json.loads(got[f"{n}.json"]["v"]) for n in range(len(NOT_JSON), len(texts))] == list(REPEATED.values())
+
+
+def test_repeated_fields_survive_a_self_join_and_are_refused_in_manifests(spark):
+    recs = R.records(landing(spark, {"a.json": b'{"o":{"a":1,"a":2}}'}).objects, False).select("key", F.to_json("v").alias("v"))
+    assert [tuple(r) for r in recs.join(recs.select("key", F.col("v").alias("w")), "key").collect()] == [("a.json", '{"o":{"a":2}}', '{"o":{"a":2}}')]
+    body = '{"status":"COMPLETE","note":"say \\"hi\\" \\\\","files":[%s]}'
+    cases = {"good": body % '{"key":"a.json"}', "twice": body % '{"key":"a.json","key":"b.json"}'}
+    assert {r["manifest_key"]: r["code"] for r in M.scan(manifests(spark, cases)).collect()} == {"good": None, "twice": "INVALID_MANIFEST"}
