@@ -183,6 +183,26 @@ def reader_type(dt: T.DataType | None) -> T.DataType | None:
     return T.StringType()
 
 
+def join_types(a: T.DataType, b: T.DataType) -> T.DataType:
+    """The reader type that holds the values of both: structs have the fields of both, by name, and kinds that do not fit are text."""
+    if a == b:
+        return a
+    if isinstance(a, T.StructType) and isinstance(b, T.StructType):
+        kinds = {f.name: f.dataType for f in a.fields}
+        for f in b.fields:
+            kinds[f.name] = join_types(kinds[f.name], f.dataType) if f.name in kinds else f.dataType
+        return T.StructType([T.StructField(name, kinds[name], True) for name in sorted(kinds)])
+    if isinstance(a, T.ArrayType) and isinstance(b, T.ArrayType):
+        return T.ArrayType(join_types(a.elementType, b.elementType), True)
+    numbers = [T.LongType, T.DecimalType, T.DoubleType]
+    ranks = [next((n for n, kind in enumerate(numbers) if isinstance(t, kind)), None) for t in (a, b)]
+    if None in ranks:
+        return T.StringType()
+    if ranks == [1, 1]:
+        return T.DecimalType(max(a.precision, b.precision), 0)
+    return (a, b)[ranks[1] > ranks[0]]
+
+
 def field_types(rows, name_col: str = "name", type_col: str = "vt") -> dict[str, T.DataType]:
     """Reader types of top-level fields from (name, schema_of_variant_agg) rows."""
     out: dict[str, T.DataType] = {}

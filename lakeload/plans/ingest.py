@@ -25,7 +25,7 @@ import logging
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -146,7 +146,7 @@ class Loader:
 
     # -- shared steps -------------------------------------------------------
 
-    def _stats(self, files: DataFrame, multiline: bool | str, n_files: int | None = None) -> dict:
+    def stats(self, files: DataFrame, multiline: bool | str, n_files: int | None = None) -> dict:
         """Per run_key record counts and field schemas, in one pass over content."""
         recs = self.landing.records(files, multiline, ["run_key", "key"], n_files)
         return R.collect_stats(R.stats(recs, ["run_key"]).collect(), "run_key")
@@ -163,22 +163,29 @@ class Loader:
         found = held.select("_batch_id").join(self._ids(batch_ids), "_batch_id", "left_semi").distinct().collect()
         return {r[0] for r in found}
 
+    def key_of(self, uri: Column) -> Column:
+        return K.key_of_source(uri, self.landing.root)
+
+    def rows_of(self, accepted: list[Candidate], schema: T.StructType, files: DataFrame, multiline: bool) -> DataFrame:
+        """The records of the accepted batches under ``schema``, with their lineage."""
+        plan = self.spark.createDataFrame(
+            [(c.run_key, c.batch_id, c.manifest_key) for c in accepted],
+            "run_key string, _batch_id string, _manifest_key string")
+        chosen = files.join(plan.select("run_key"), "run_key", "left_semi")
+        recs = self.landing.records(chosen, multiline, ["run_key", "key"], sum(c.n_files for c in accepted))
+        recs = (
+            recs.join(plan, "run_key")
+            .withColumn("_ingested_at", F.lit(self.instant).cast("timestamp"))
+            .withColumn("_source_file", K.source_uri(F.col("key"), self.landing.root))
+        )
+        return R.typed_payload(recs, schema, list(S.LINEAGE_COLUMNS))
+
     def _write(self, target: str, runs: list[Run], schema: T.StructType | None, accepted: list[Candidate],
                files: DataFrame, multiline: bool) -> list[Run]:
         """Append the accepted batches as one load, then fill in measured written_rows."""
         if accepted:
-            plan = self.spark.createDataFrame(
-                [(c.run_key, c.batch_id, c.manifest_key) for c in accepted],
-                "run_key string, _batch_id string, _manifest_key string")
-            chosen = files.join(plan.select("run_key"), "run_key", "left_semi")
-            recs = self.landing.records(chosen, multiline, ["run_key", "key"], sum(c.n_files for c in accepted))
-            recs = (
-                recs.join(plan, "run_key")
-                .withColumn("_ingested_at", F.lit(self.instant).cast("timestamp"))
-                .withColumn("_source_file", K.source_uri(F.col("key"), self.landing.root))
-            )
-            rows = R.typed_payload(recs, schema, list(S.LINEAGE_COLUMNS))
-            loaded = self.store.append(target, rows, schema, lambda uri: K.key_of_source(uri, self.landing.root))
+            rows = self.rows_of(accepted, schema, files, multiline)
+            loaded = self.store.append(target, rows, schema, self.key_of)
             written = {r[0]: r[1] for r in loaded.groupBy("_batch_id").agg(F.sum("rows")).collect()}
             for r in runs:
                 if r.status == LOADED:
@@ -186,6 +193,15 @@ class Loader:
         self.store.append_audit(target, [(self.instant, *r.row()) for r in runs])
         return runs
 
+    def failed(self, target: str, code: str) -> list[Run]:
+        """A run that loaded nothing, recorded like the others. If even that fails, the log says so and loads go on."""
+        run = Run(None, None, FAILED, code, 0, 0, 0, target)
+        try:
+            self.store.append_audit(target, [(self.instant, *run.row())])
+        except Exception:
+            logging.getLogger(__name__).exception("no audit row for %s", target)
+        return [run]
+
     def runs_frame(self, runs: list[Run]) -> DataFrame:
         return self.spark.createDataFrame([r.row() for r in runs], RUN_SCHEMA)
 
@@ -220,21 +236,21 @@ class Loader:
         todo = [c for c in cands if c.passed and c.batch_id not in present]
         if todo:
             keys = self.spark.createDataFrame([(c.run_key,) for c in todo], "run_key string")
-            stats = self._stats(files.join(keys, "run_key", "left_semi"), multiline, sum(c.n_files for c in todo))
+            stats = self.stats(files.join(keys, "run_key", "left_semi"), multiline, sum(c.n_files for c in todo))
             for c in todo:
                 c.stats = stats.get(c.run_key, {})
-        runs, schema, accepted = decide(cands, self._payload(target), present, target)
+        runs, schema, accepted = decide(cands, self.payload(target), present, target)
         return self._write(target, runs, schema, accepted, files, multiline)
 
     def load(self, target: str, multiline: bool, manifests: DataFrame | None = None, prefix: str | None = None) -> list[Run]:
-        """Load from manifests or from a prefix; exactly one of them must be given."""
-        if (manifests is None) == (prefix is None):
+        """Load from manifests or from a prefix; exactly one of them must be given, and an empty prefix is none."""
+        if (manifests is None) == (not prefix):
             raise ValueError("name either manifests or a prefix")
-        if prefix is None:
+        if manifests is not None:
             return self.load_manifests(manifests, target, multiline)
         return self.load_prefix(prefix, target, multiline)
 
-    def _payload(self, target: str) -> T.StructType | None:
+    def payload(self, target: str) -> T.StructType | None:
         s = self.store.schema(target)
         return None if s is None else S.payload_schema(s)
 
@@ -260,8 +276,8 @@ class Loader:
             return self._write(target, runs, None, [], fresh, multiline)
         present = self._present(target, [batch_id])
         if batch_id not in present:
-            cand.stats = self._stats(fresh, multiline, n_new).get(batch_id, {})
-        runs, schema, accepted = decide([cand], self._payload(target), present, target)
+            cand.stats = self.stats(fresh, multiline, n_new).get(batch_id, {})
+        runs, schema, accepted = decide([cand], self.payload(target), present, target)
         return self._write(target, runs, schema, accepted, fresh, multiline)
 
 
@@ -308,7 +324,8 @@ def run_registry(loader: Loader, registry, manifests: DataFrame) -> DataFrame:
     datasets run their manifests in arrival order; prefix datasets run one
     prefix load, and an empty listing fails with NO_FILES. A manifest dataset
     without manifest prefix fails with NO_MANIFEST_PREFIX. One dataset's
-    failure, of whatever kind, does not stop the others."""
+    failure, of whatever kind, does not stop the others; it has an audit row too, unless
+    its target has no valid name to keep one under."""
     rows = []
     for d in registry.datasets:
         if not d.active:
@@ -317,7 +334,7 @@ def run_registry(loader: Loader, registry, manifests: DataFrame) -> DataFrame:
             rows.append((d.dataset, None, None, FAILED, INVALID_TABLE_NAME, 0, 0, 0, d.target_table))
             continue
         if d.load_mode == "manifest" and not d.manifest_prefix:
-            rows.append((d.dataset, None, None, FAILED, NO_MANIFEST_PREFIX, 0, 0, 0, d.target_table))
+            rows.extend((d.dataset, *r.row()) for r in loader.failed(d.target_table, NO_MANIFEST_PREFIX))
             continue
         try:
             if d.load_mode == "manifest":
@@ -326,9 +343,9 @@ def run_registry(loader: Loader, registry, manifests: DataFrame) -> DataFrame:
             else:
                 runs = loader.load_prefix(d.prefix, d.target_table, d.multiline)
         except FileNotFoundError:
-            runs = [Run(None, None, FAILED, NO_FILES, 0, 0, 0, d.target_table)]
+            runs = loader.failed(d.target_table, NO_FILES)
         except Exception:
             logging.getLogger(__name__).exception("load of %s failed", d.dataset)
-            runs = [Run(None, None, FAILED, LOAD_ERROR, 0, 0, 0, d.target_table)]
+            runs = loader.failed(d.target_table, LOAD_ERROR)
         rows.extend((d.dataset, *r.row()) for r in runs)
     return loader.spark.createDataFrame(rows, REGISTRY_RUN_SCHEMA)

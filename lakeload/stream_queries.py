@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload import queries as Q
+from lakeload.load_queries import seeded_store
+from lakeload.plans.ingest import Loader
 from lakeload.sources import records as R
+from lakeload.streaming.manifest_stream import MANIFEST_COLUMNS, manifest_stream
 from lakeload.streaming.prefix_stream import OBJECT_SCHEMA, prefix_stream
 
 WAVES = 4
@@ -54,10 +57,6 @@ def ingest_prefix_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_manifest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Document manifests arrive in upload order against a copy of bronze_docs."""
-    from _checks.lakeload.seeded_loads import seeded_store
-    from lakeload.plans.ingest import Loader
-    from lakeload.streaming.manifest_stream import MANIFEST_COLUMNS, manifest_stream
-
     work = Q.work_dir(spark)
     manifests = Q.table(spark, folder, "manifests").where(F.col("manifest_key").startswith(Q.DOCS_MANIFESTS))
     schema = manifests.select(*MANIFEST_COLUMNS).schema
