@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import json
 import re
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,7 +113,7 @@ def joined_type(v: Column) -> Column:
     """Aggregate: the joined ``schema_of_variant`` of all values.
 
     Joined with integers, 5.0 would look like an integer beyond 64 bits, at any depth. Where such numbers occur
-    the result is a JSON array: the joined type, then the types that hold them, with DOUBLE for each fraction."""
+    the result is a JSON array of types to join: that of all values, then those that hold them, with DOUBLE for each fraction."""
     own = F.schema_of_variant(v)
     mixed = own.rlike(_LARGE) & ~F.to_json(v).rlike(r"\d{19}")
     marked = F.collect_set(F.when(mixed, F.regexp_replace(own, r"DECIMAL\(\d+,\d+\)", "DOUBLE"))
@@ -131,22 +131,13 @@ def variant_type(schema_text: str | None) -> T.DataType | None:
     if schema_text is None:
         return None
     if schema_text.startswith("["):
-        joined, *marked = map(variant_type, json.loads(schema_text))
-        for kind in marked:
-            joined = _with_fractions(joined, kind)
-        return joined
+        return reduce(join_types, map(variant_type, json.loads(schema_text)))
     return T.DataType.fromDDL(_OBJECT.sub("STRUCT<", schema_text))
 
 
-def _with_fractions(joined: T.DataType, marked: T.DataType) -> T.DataType:
-    """The joined type with DOUBLE for each number that is one in ``marked``, the type of some of its values."""
-    if isinstance(joined, T.StructType) and isinstance(marked, T.StructType):
-        kinds = {f.name: f.dataType for f in marked.fields}
-        return T.StructType([T.StructField(f.name, _with_fractions(f.dataType, kinds[f.name]) if f.name in kinds else f.dataType)
-                             for f in joined.fields])
-    if isinstance(joined, T.ArrayType) and isinstance(marked, T.ArrayType):
-        return T.ArrayType(_with_fractions(joined.elementType, marked.elementType))
-    return T.DoubleType() if isinstance(joined, T.DecimalType) and isinstance(marked, T.DoubleType) else joined
+def joined_texts(a: str, b: str) -> str:
+    """One text for the joined type of two ``joined_type`` results."""
+    return a if a == b else json.dumps(sorted({t for text in (a, b) for t in (json.loads(text) if text.startswith("[") else [text])}))
 
 
 def reader_type(dt: T.DataType | None) -> T.DataType | None:
@@ -184,9 +175,11 @@ def reader_type(dt: T.DataType | None) -> T.DataType | None:
 
 
 def join_types(a: T.DataType, b: T.DataType) -> T.DataType:
-    """The reader type that holds the values of both: structs have the fields of both, by name, and kinds that do not fit are text."""
-    if a == b:
+    """The type that holds the values of both: structs have the fields of both, by name, and kinds that do not fit are text."""
+    if a == b or isinstance(b, T.NullType):
         return a
+    if isinstance(a, T.NullType):
+        return b
     if isinstance(a, T.StructType) and isinstance(b, T.StructType):
         kinds = {f.name: f.dataType for f in a.fields}
         for f in b.fields:
@@ -199,7 +192,7 @@ def join_types(a: T.DataType, b: T.DataType) -> T.DataType:
     if None in ranks:
         return T.StringType()
     if ranks == [1, 1]:
-        return T.DecimalType(max(a.precision, b.precision), 0)
+        return T.DecimalType(max(a.precision, b.precision), max(a.scale, b.scale))
     return (a, b)[ranks[1] > ranks[0]]
 
 

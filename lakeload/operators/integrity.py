@@ -11,8 +11,8 @@ Checks run in the order a producer's mistakes should be reported:
 
 The verdict of a manifest is its failure with the lowest phase, then lowest
 entry position. Sizes are compared without reading content; only objects whose
-size matched are read and hashed (stored files by path, table rows behind a
-counted broadcast of the keys), so content never crosses a shuffle.
+size matched are read and hashed, in bounded groups and right where they are
+read, so content never crosses a shuffle.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lakeload.functions import jsonvalues as J
 from lakeload.lineage import cut_lineage
 from lakeload.sources import manifests as M
-from lakeload.sources.landing import MAX_BROADCAST_FILES, Landing
+from lakeload.sources.landing import Landing
 
 MISSING_INTEGRITY_FIELDS = "MISSING_INTEGRITY_FIELDS"
 INVALID_SIZE_METADATA = "INVALID_SIZE_METADATA"
@@ -102,22 +102,9 @@ def with_stored_size(meta: DataFrame, landing: Landing) -> DataFrame:
     return meta.join(stored, "key", "left")
 
 
-def _content_facts(landing: Landing, keys: DataFrame, facts: list) -> DataFrame:
-    """(key, facts...) computed from the content of the objects named in ``keys``.
-
-    Named stored files, or a counted, bounded key set, are read on their own
-    and the facts computed right after the read. Beyond the bound the facts are
-    computed map-side for every object and only (key, facts) rows are joined,
-    so content never crosses a shuffle."""
-    wanted = keys.select("key").distinct()
-    if landing.splittable or wanted.count() <= MAX_BROADCAST_FILES:
-        return landing.content_of(wanted).select("key", *facts)
-    return landing.objects.select("key", *facts).join(wanted, "key", "left_semi")
-
-
 def digests(landing: Landing, keys: DataFrame) -> DataFrame:
     """(key, actual_sha256) of the stored objects named in ``keys``."""
-    return _content_facts(landing, keys, [F.sha2(F.col("content"), 256).alias("actual_sha256")])
+    return landing.facts(keys, [F.sha2(F.col("content"), 256).alias("actual_sha256")])
 
 
 class Verification:
@@ -218,7 +205,7 @@ def verify_payloads(entries: DataFrame, landing: Landing) -> DataFrame:
     Length and digest are computed right after the object scan, for the named
     objects only, so content is not shuffled."""
     meta = integrity_metadata(entries).where(~F.col("bare"))
-    facts = _content_facts(landing, meta.select("key"), [
+    facts = landing.facts(meta.select("key"), [
         F.octet_length("content").alias("_len"), F.sha2(F.col("content"), 256).alias("_digest")])
     joined = meta.join(facts, "key", "inner")
     code = (

@@ -22,6 +22,7 @@ not at all. The result is the same as running the loads one after another.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -148,8 +149,11 @@ class Loader:
 
     def stats(self, files: DataFrame, multiline: bool | str, n_files: int | None = None) -> dict:
         """Per run_key record counts and field schemas, in one pass over content."""
-        recs = self.landing.records(files, multiline, ["run_key", "key"], n_files)
-        return R.collect_stats(R.stats(recs, ["run_key"]).collect(), "run_key")
+        found: dict = {}
+        for landing, part in self.landing.groups(files, n_files):
+            recs = landing.records(part, multiline, ["run_key", "key"], 0)
+            R.collect_stats(R.stats(recs, ["run_key"]).collect(), "run_key", found)
+        return found
 
     def _ids(self, ids) -> DataFrame:
         return self.spark.createDataFrame([(b,) for b in sorted({i for i in ids if i is not None})],
@@ -166,26 +170,25 @@ class Loader:
     def key_of(self, uri: Column) -> Column:
         return K.key_of_source(uri, self.landing.root)
 
-    def rows_of(self, accepted: list[Candidate], schema: T.StructType, files: DataFrame, multiline: bool) -> DataFrame:
-        """The records of the accepted batches under ``schema``, with their lineage."""
+    def rows_of(self, accepted: list[Candidate], schema: T.StructType, files: DataFrame, multiline: bool) -> Iterator[DataFrame]:
+        """The records of the accepted batches under ``schema``, with their lineage, for one group of files after the other."""
         plan = self.spark.createDataFrame(
             [(c.run_key, c.batch_id, c.manifest_key) for c in accepted],
             "run_key string, _batch_id string, _manifest_key string")
         chosen = files.join(plan.select("run_key"), "run_key", "left_semi")
-        recs = self.landing.records(chosen, multiline, ["run_key", "key"], sum(c.n_files for c in accepted))
-        recs = (
-            recs.join(plan, "run_key")
-            .withColumn("_ingested_at", F.lit(self.instant).cast("timestamp"))
-            .withColumn("_source_file", K.source_uri(F.col("key"), self.landing.root))
-        )
-        return R.typed_payload(recs, schema, list(S.LINEAGE_COLUMNS))
+        for landing, part in self.landing.groups(chosen, sum(c.n_files for c in accepted)):
+            recs = (
+                landing.records(part, multiline, ["run_key", "key"], 0).join(plan, "run_key")
+                .withColumn("_ingested_at", F.lit(self.instant).cast("timestamp"))
+                .withColumn("_source_file", K.source_uri(F.col("key"), self.landing.root))
+            )
+            yield R.typed_payload(recs, schema, list(S.LINEAGE_COLUMNS))
 
     def _write(self, target: str, runs: list[Run], schema: T.StructType | None, accepted: list[Candidate],
                files: DataFrame, multiline: bool) -> list[Run]:
         """Append the accepted batches as one load, then fill in measured written_rows."""
         if accepted:
-            rows = self.rows_of(accepted, schema, files, multiline)
-            loaded = self.store.append(target, rows, schema, self.key_of)
+            loaded = self.store.append(target, self.rows_of(accepted, schema, files, multiline), schema, self.key_of)
             written = {r[0]: r[1] for r in loaded.groupBy("_batch_id").agg(F.sum("rows")).collect()}
             for r in runs:
                 if r.status == LOADED:

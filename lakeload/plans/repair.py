@@ -7,6 +7,8 @@ Loads that hold nothing to mend are not rewritten.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,7 +53,7 @@ def repair_batches(loader: Loader, manifests: DataFrame, target: str, multiline:
     if accepted:
         loads = _holding(loader, target, renewed, "_batch_id")
         others = loader.store.rows_of(target, loads).join(renewed, "_batch_id", "left_anti")
-        rows = loader.rows_of(accepted, schema, files, multiline)
+        rows = reduce(DataFrame.unionByName, loader.rows_of(accepted, schema, files, multiline))
         stay = loader.store.loaded_files(target).join(renewed, "_batch_id", "left_anti")
         loader.store.replace(target, loads, _typed(others, schema).unionByName(rows), schema, loader.key_of, stay)
         loader.store.append_audit(target, [(loader.instant, *r.row()) for r in runs if r.status == LOADED])

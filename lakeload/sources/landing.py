@@ -11,7 +11,8 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from urllib.parse import urlparse
 
 import pyarrow as pa
@@ -22,9 +23,9 @@ from lakeload.functions import keys as K
 from lakeload.lineage import cut_lineage
 
 OBJECT_COLUMNS = ("key", "size_bytes", "last_modified", "content")
-# Above this many files a batch's file list is shuffle-joined to the objects
-# instead of broadcast to the object scan.
-MAX_BROADCAST_FILES = 2_000_000
+# Files whose content is read at once. Their names go to every task or, for stored files, to the
+# reader: at most 200 MB with a batch's name each, as stores allow keys of 1,024 bytes.
+GROUP_FILES = 100_000
 GLOB_CHARS = re.compile(r"([\\{}\[\]*?])")
 
 
@@ -78,44 +79,49 @@ class Landing:
             F.lit(None).cast("timestamp").alias("last_modified"), F.lit(b"").cast("binary").alias("content"))
         return cls(objects.unionByName(empty), root, splittable=True)
 
-    def content_of(self, keys: DataFrame, n_keys: int | None = None) -> DataFrame:
-        """(key, content) of the objects named in ``keys`` and no others.
+    def groups(self, files: DataFrame, n_files: int | None = None) -> Iterator[tuple[Landing, DataFrame]]:
+        """``files`` (key, ...) in groups of about GROUP_FILES at most, each with the part of this landing area that holds it.
 
-        Stored files are read by path, so only the named files are opened (a
-        join cannot prune a file scan). Table rows are filtered right after
-        the scan by a broadcast of the key set when its counted size allows,
-        so content is not shuffled."""
+        A group is a range of keys, which reaches the scan of the objects: a table that is stored in the order of
+        its keys is read about once, however many groups there are. Work on one group should be done before the next is asked for."""
+        n = files.count() if n_files is None else n_files
+        if n <= GROUP_FILES:
+            yield self, files
+            return
+        parts = -(-2 * n // GROUP_FILES)
+        ranged = cut_lineage(files.repartitionByRange(parts, "key").withColumn("_group", F.spark_partition_id()))
+        bounds = ranged.groupBy("_group").agg(F.min("key").alias("low"), F.max("key").alias("high")).orderBy("_group").collect()
+        for group in bounds:
+            objects = self.objects if self.splittable else self.objects.where(F.col("key").between(group["low"], group["high"]))
+            yield replace(self, objects=objects), ranged.where(F.col("_group") == group["_group"]).drop("_group")
+
+    def facts(self, keys: DataFrame, columns: list[Column]) -> DataFrame:
+        """key and ``columns``, computed from the content of the objects named in ``keys`` right after it is read."""
         wanted = keys.select("key").distinct()
-        if self.splittable:
-            return self._read_files(wanted, "binaryFile").select("key", "content")
-        objects = self.objects.select("key", "content")
-        n = wanted.count() if n_keys is None else n_keys
-        if n <= MAX_BROADCAST_FILES:
-            return objects.join(F.broadcast(wanted), "key", "left_semi")
-        return objects.join(wanted, "key", "left_semi")
+        found = []
+        for landing, part in self.groups(wanted):
+            read = landing.with_content(part).select("key", *columns)
+            found.append(read if part is wanted else cut_lineage(read))
+        return reduce(DataFrame.union, found)
 
     def metadata_of(self, keys: DataFrame) -> DataFrame:
         """(key, size_bytes, last_modified) of the stored objects named in
         ``keys``. A counted, bounded key set is broadcast so the object scan is
         filtered in place instead of shuffling every object's metadata."""
         wanted = keys.select("key").where(F.col("key").isNotNull()).distinct()
-        if wanted.count() <= MAX_BROADCAST_FILES:
+        if wanted.count() <= GROUP_FILES:
             return self.metadata().join(F.broadcast(wanted), "key", "left_semi")
         return self.metadata().join(wanted, "key", "left_semi")
 
     def with_content(self, files: DataFrame, n_files: int | None = None) -> DataFrame:
         """``files`` (..., key) with each object's content.
 
-        A file list of bounded size (``n_files`` when the caller knows it, else
-        counted) is broadcast to the object scan, so content is read in place
-        and never shuffled; beyond the bound it is a shuffle join."""
-        n = files.count() if n_files is None else n_files
-        if self.splittable:
-            return self.content_of(files, n).join(F.broadcast(files) if n <= MAX_BROADCAST_FILES else files, "key")
-        objects = self.objects.select("key", "content")
-        if n <= MAX_BROADCAST_FILES:
-            return objects.join(F.broadcast(files), "key")
-        return files.join(objects, "key")
+        The names are sent to the scan of the objects, or to the reader of stored files, so that content is read in
+        place and never shuffled. More than GROUP_FILES files are read as several groups; jobs over so many
+        had better go through ``groups`` themselves, so that only one group's names are held at a time."""
+        return reduce(DataFrame.unionByName, [
+            (landing._read_files(part, "binaryFile") if self.splittable else landing.objects).select("key", "content").join(F.broadcast(part), "key")
+            for landing, part in self.groups(files, n_files)])
 
     def _read_files(self, keys: DataFrame, fmt: str) -> DataFrame:
         """Read exactly the stored files named in ``keys`` with ``fmt``; adds ``key``."""
@@ -146,12 +152,12 @@ class Landing:
         from lakeload.sources import records as R
 
         if self.splittable and multiline is False:
-            return R.classify(R.text_line_sources(self._text_lines(files, carry), carry), carry)
+            lines = reduce(DataFrame.unionByName, [self._text_lines(part, carry) for _, part in self.groups(files, n_files)])
+            return R.classify(R.text_line_sources(lines, carry), carry)
         return R.records(self.with_content(files, n_files), multiline, carry=carry)
 
     def _text_lines(self, files: DataFrame, carry: list[str]) -> DataFrame:
         lines = self._read_files(files, "text").select("key", F.col("value").alias("line"))
-        # the file list was just read to the driver for the reader, so it is small
         return lines.join(F.broadcast(files.select(*carry)), "key").select(*carry, "line")
 
     def metadata(self) -> DataFrame:

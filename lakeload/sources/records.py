@@ -180,13 +180,18 @@ def stats(recs: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
-def collect_stats(stat_rows, group_col: str) -> dict:
-    """{group: {"rows", "corrupt", "fields": [rows with name, vt]}} from stats()."""
-    out: dict = {}
+def collect_stats(stat_rows, group_col: str, known: dict | None = None) -> dict:
+    """{group: {"rows", "corrupt", "fields": [name and vt of each]}} from stats(), added to what is ``known`` from other files."""
+    out = {} if known is None else known
     for r in stat_rows:
         g = out.setdefault(r[group_col], {"rows": 0, "corrupt": 0, "fields": []})
         if r["name"] is None:
-            g["rows"], g["corrupt"] = int(r["n"]), int(r["bad"])
+            g["rows"] += int(r["n"])
+            g["corrupt"] += int(r["bad"])
+            continue
+        same = next((f for f in g["fields"] if f["name"] == r["name"]), None) if known is not None else None
+        if same is None:
+            g["fields"].append({"name": r["name"], "vt": r["vt"]})
         else:
-            g["fields"].append(r)
+            same["vt"] = J.joined_texts(same["vt"], r["vt"])
     return out

@@ -24,7 +24,7 @@ from lakeload.lineage import cut_lineage
 from lakeload.operators import batches as B
 from lakeload.plans.tables import TableStore
 from lakeload.sources import records as R
-from lakeload.sources.landing import MAX_BROADCAST_FILES
+from lakeload.sources.landing import Landing
 
 OBJECT_SCHEMA = T.StructType([
     T.StructField("key", T.StringType(), True),
@@ -52,9 +52,7 @@ def prefix_stream(spark: SparkSession, arrivals: DataFrame, prefix: str, root: s
         n_new = new_keys.count()
         if n_new == 0:
             return
-        small = n_new <= MAX_BROADCAST_FILES
-        files = files.join(F.broadcast(new_keys) if small else new_keys, "key", "left_semi")
-        recs = R.records(files, False, carry=["key"])
+        recs = Landing.from_table(files, root).records(new_keys, False, ["key"], n_new)
         rows = R.typed_payload(
             recs.withColumn("_ingested_at", F.lit(datetime.now(timezone.utc)).cast("timestamp"))
             .withColumn("_batch_id", F.lit(batch_id))

@@ -184,8 +184,7 @@ def test_large_input_paths_give_the_same_verdicts(spark, monkeypatch):
               "bad": complete([entry("b.json", BDATA, sha256="0" * 64), entry("gone.json", A)])}
     small = {r["manifest_key"]: r["code"] for r in
              I.Verification(manifests(spark, bodies), landing(spark, objs)).verdicts().collect()}
-    monkeypatch.setattr(I, "MAX_BROADCAST_FILES", 0)
-    monkeypatch.setattr(landing_module, "MAX_BROADCAST_FILES", 0)
+    monkeypatch.setattr(landing_module, "GROUP_FILES", 1)
     large = {r["manifest_key"]: r["code"] for r in
              I.Verification(manifests(spark, bodies), landing(spark, objs)).verdicts().collect()}
     assert small == large == {"ok": None, "bad": "SHA256_MISMATCH"}
