@@ -2,12 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.lineage import cut_lineage
 
 
+#: Links that a single task joins by itself (16 MB); more are joined by all tasks, step by step.
+FEW = 1_000_000
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """node and component of all links: each end takes the smaller label of the two, and labels are followed to their own, until all agree."""
+    parts = [np.stack([batch[c].to_numpy() for c in ("a", "b")]) for batch in batches]
+    if not parts:
+        return
+    nodes, ends = np.unique(np.concatenate(parts, axis=1), return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    label = np.arange(len(nodes))
+    while (label[a] != label[b]).any():
+        low, x, y = np.minimum(label[a], label[b]), label[a], label[b]
+        np.minimum.at(label, x, low)
+        np.minimum.at(label, y, low)
+        while (label[label] != label).any():
+            label = label[label]
+    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[label])], names=["node", "component"])
+
+
 def components(links: DataFrame) -> DataFrame:
     """node and component, the smallest node that links lead to, for every node in ``links`` (a, b).
 
@@ -17,6 +42,8 @@ def components(links: DataFrame) -> DataFrame:
     needs all links of a node in memory.
     """
     links = cut_lineage(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    if links.count() <= FEW:
+        return cut_lineage(links.coalesce(1).mapInArrow(_joined, "node long, component long"))
     while True:
         both = links.union(links.select("b", "a")).toDF("a", "b")
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))

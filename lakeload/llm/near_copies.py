@@ -14,8 +14,9 @@ are compared with one of them, the text found in the largest buckets, which
 is the centre of a group of copies; so a group gives as many comparisons as it has members and
 not their square. Where a bucket still holds texts of several groups, more of its texts
 are compared with all the others, until every two texts of a bucket are
-in one group or have been compared. Most of these comparisons need a few bits of
-each signature only; texts are read for pairs that these bits show to be close.
+in one group or have been compared. Most of these comparisons need no text: a few bits of
+each signature, and a bitmap of all shingles, show which pairs may be close. Two bitmaps differ in no
+more places than the multisets do, so the bitmaps rule out no pair that is similar.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ BANDS, BAND = 24, 5
 PLACES = BANDS * BAND
 #: Bits kept of each place. Two texts at SIMILARITY differ in more than APART places less than once in ten million times.
 BITS, APART = 4, 50
+#: Places of a shingle bitmap. Texts of many more shingles fill it, and are told apart by their signatures alone.
+MAP = 2048
 #: Texts of a bucket compared with all others in the next round, as a multiple of those in the round before.
 GROWTH = 8
 #: Pairs that are sent to all tasks, at most; with more, the texts are dealt out by their pairs.
@@ -140,6 +143,20 @@ def _differing(a: Column, b: Column) -> Column:
     return halves[0] + halves[1]
 
 
+def bitmap(text: str) -> list[int]:
+    """A bit for each shingle of the text, as 64-bit numbers, and then the number of its shingles."""
+    hashes, weights = shingles(text)
+    bits = np.zeros(MAP, np.uint8)
+    bits[(hashes % np.uint64(MAP)).astype(np.int64)] = 1
+    return [*np.packbits(bits).view(np.int64).tolist(), int(weights.sum())]
+
+
+def _may_be_similar(a: Column, b: Column) -> Column:
+    """Whether two bitmaps allow a similarity of SIMILARITY: so many shingles of both must then be common."""
+    differ = sum((F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(MAP // 64)), F.lit(0))
+    return differ * (1 + SIMILARITY) <= (a[MAP // 64] + b[MAP // 64]) * (1 - SIMILARITY) + 1e-6
+
+
 def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Weighted Jaccard index of two shingle multisets."""
     common, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
@@ -202,19 +219,21 @@ def _groups(rows: DataFrame, texts: DataFrame) -> DataFrame:
     candidates = cut_lineage(texts.join(hits.select("node").distinct(), "node", "left_semi").select("node", "least", "bits"))
     read = rows.join(candidates.select(F.col("node").alias("n"), "least"), (F.col("node") == F.col("n")) & F.col("doc_id").eqNullSafe(F.col("least")))
     read = cut_lineage(read.select("node", "text").dropDuplicates(["node"]))
+    maps = map_rows(read, lambda: lambda node, text: [(node, bitmap(text))], "node long, map array<long>")
+    candidates = cut_lineage(candidates.join(maps, "node"))
     links = tried = hits.limit(0).select(F.col("node").alias("a"), F.col("node").alias("b"))
     groups = links.toDF("node", "component")
     done, upto = 0, 1
     while True:
         # Texts up to rank ``done`` have been compared with all others of their bucket. A bucket whose other texts are one group is finished.
-        state = candidates.join(groups, "node", "left").select("node", "bits", F.coalesce("component", "node").alias("component"))
+        state = candidates.join(groups, "node", "left").select("node", "bits", "map", F.coalesce("component", "node").alias("component"))
         hits = hits.where(F.col("rank") > done).join(state, "node").repartition("value")
         several = hits.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
         hits = cut_lineage(hits.join(several, "value", "left_semi"))
         if hits.isEmpty():
             return groups
         x, y = hits.where(F.col("rank") <= upto).alias("x"), hits.alias("y")
-        close = _differing(F.col("x.bits"), F.col("y.bits")) <= APART
+        close = (_differing(F.col("x.bits"), F.col("y.bits")) <= APART) & _may_be_similar(F.col("x.map"), F.col("y.map"))
         pairs = x.join(y, F.expr("x.value = y.value and x.rank < y.rank and x.component != y.component") & close)
         pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
         pairs = cut_lineage(pairs.join(tried, ["a", "b"], "left_anti"))

@@ -6,7 +6,9 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from lakeload.llm import components as C
 from lakeload.llm import chat_tree, near_copies, packing, resharding, vector_graph
 from lakeload.llm.components import components
 
@@ -154,3 +156,31 @@ def test_chats_read_back_from_prefix_trees(spark):
     written = sum(len(x["text"]) for x in trees.collect())
     assert written < sum(x["formatted_chars"] for x in chat_tree.digests(trees).collect())  # shared turns are written once
     assert chat_tree.format_trees(trees.sparkSession.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+def test_few_links_are_joined_as_many_are(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    links = [(int(a), int(b)) for a, b in rng.integers(-150, 150, (130, 2))] + [(k, k + 1) for k in range(1000, 1060)]
+    df = spark.createDataFrame(links, "a long, b long").repartition(3)
+    few = {tuple(r) for r in C.components(df).collect()}
+    monkeypatch.setattr(C, "FEW", 0)
+    assert few == {tuple(r) for r in C.components(df).collect()} and (1060, 1000) in few
+    monkeypatch.undo()
+    assert C.components(df.limit(0)).isEmpty()
+
+
+def test_bitmaps_rule_out_no_similar_pair(spark):
+    rng = np.random.default_rng(6)
+    words = [f"w{k}" for k in range(400)]
+    pairs = []
+    for size in (3, 5, 9, 60, 300, 5000):
+        for changed in (0, 1, 2, 5, 20):
+            text = [str(w) for w in rng.choice(words, size)]
+            other = [*text]
+            for k in rng.integers(0, size, min(changed, size)):
+                other[k] = "new"
+            pairs.append((" ".join(text), " ".join(other)))
+    rows = [(near_copies.bitmap(a), near_copies.bitmap(b), near_copies.overlap(near_copies.shingles(a), near_copies.shingles(b))) for a, b in pairs]
+    df = spark.createDataFrame(rows, "a array<long>, b array<long>, similar double")
+    got = df.select("similar", near_copies._may_be_similar(F.col("a"), F.col("b")).alias("kept")).collect()
+    assert all(r["kept"] for r in got if r["similar"] >= 0.8) and any(not r["kept"] for r in got)
