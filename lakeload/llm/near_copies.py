@@ -226,13 +226,14 @@ def _groups(rows: DataFrame, texts: DataFrame) -> DataFrame:
     done, upto = 0, 1
     while True:
         # Texts up to rank ``done`` have been compared with all others of their bucket. A bucket whose other texts are one group is finished.
-        state = candidates.join(groups, "node", "left").select("node", "bits", "map", F.coalesce("component", "node").alias("component"))
+        state = candidates.select("node").join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
         hits = hits.where(F.col("rank") > done).join(state, "node").repartition("value")
         several = hits.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
         hits = cut_lineage(hits.join(several, "value", "left_semi"))
         if hits.isEmpty():
             return groups
-        x, y = hits.where(F.col("rank") <= upto).alias("x"), hits.alias("y")
+        shown = hits.join(candidates.select("node", "bits", "map"), "node")
+        x, y = shown.where(F.col("rank") <= upto).alias("x"), shown.alias("y")
         close = (_differing(F.col("x.bits"), F.col("y.bits")) <= APART) & _may_be_similar(F.col("x.map"), F.col("y.map"))
         pairs = x.join(y, F.expr("x.value = y.value and x.rank < y.rank and x.component != y.component") & close)
         pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
