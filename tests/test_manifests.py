@@ -175,8 +175,8 @@ def test_verification_against_files_on_disk(spark, scratch):
 
 
 def test_large_input_paths_give_the_same_verdicts(spark, monkeypatch):
-    """With the broadcast bounds at zero every lookup takes its large-input
-    form (shuffle joins, digests of every object); verdicts do not change."""
+    """With groups of one file every lookup takes its large-input
+    form; verdicts do not change."""
     import lakeload.sources.landing as landing_module
 
     objs = {"a.json": A, "b.json": BDATA}
