@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.llm import (
-    byte_bpe, chat_tree, near_copies, packing, page_text, personal_data, quality_ratio, quality_zip, resharding, url_filter,
+    byte_bpe, near_copies, packing, page_text, personal_data, quality_ratio, quality_zip, resharding, url_filter,
     vector_graph,
 )
 
@@ -79,14 +79,6 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
 
 
-def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
-    """What can be read back of every conversation from prefix trees, with one more that holds the template's own control strings."""
-    text = r"\### Assistant: </turn> ok"  # made up to test the escaping
-    more = spark.createDataFrame([(-7, 0, "user", text), (-7, 1, "assistant", text)], "conv_id long, turn long, role string, text string")
-    turns = _table(spark, folder, "conversations").select("conv_id", "turn", "role", "text").unionByName(more)
-    return chat_tree.digests(chat_tree.format_trees(turns))
-
-
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is good, learnt from four fifths of the labelled ones; the others are held out for tests."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")

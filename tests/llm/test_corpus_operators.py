@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from lakeload.llm import components as C
-from lakeload.llm import chat_tree, near_copies, packing, resharding, vector_graph
+from lakeload.llm import chat_tree, near_copies, packing, resharding, salted, vector_graph
 from lakeload.llm.components import components
 
 
@@ -147,15 +147,50 @@ def test_chats_read_back_from_prefix_trees(spark):
         turns[conv].append((role, text or ""))
     sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
     trees = chat_tree.format_trees(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, tree int"))
-    got = {x["conv_id"]: tuple(x)[1:5] for x in chat_tree.digests(trees).collect()}
+    back = chat_tree.digests(*trees).collect()
+    got = {x["conv_id"]: tuple(x)[1:5] for x in back}
     want = {}
     for conv, said in turns.items():
         loss = "".join(text for role, text in said if role == "assistant")
         want[conv] = (len(said), sha("".join(f"{a}\n{b}\n" for a, b in said)), len(loss), sha(loss))
     assert got == want
-    written = sum(len(x["text"]) for x in trees.collect())
-    assert written < sum(x["formatted_chars"] for x in chat_tree.digests(trees).collect())  # shared turns are written once
-    assert chat_tree.format_trees(trees.sparkSession.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+    assert len(back) == len(want)
+    # each turn after the same turns is written once, and a tree's text has no gaps
+    openings = {tuple(said[:n]) for said in turns.values() for n in range(1, len(said) + 1)}
+    nodes = trees[0].orderBy("tree", "start").collect()
+    assert len(nodes) == len(openings) and sum(len(x["text"]) for x in nodes) < sum(x["formatted_chars"] for x in back)
+    texts = defaultdict(str)
+    for x in nodes:
+        assert (x["start"], x["end"]) == (len(texts[x["tree"]]), len(texts[x["tree"]]) + len(x["text"]))
+        texts[x["tree"]] += x["text"]
+    # what a node attends to is its own opening, and nodes of one subtree lie together
+    below = defaultdict(list)
+    for k, x in enumerate(nodes):
+        before = "".join(texts[x["tree"]][a["start"] : a["end"]] for a in x["ancestors"])
+        assert len(before) == x["position"] and before.count("</turn>\n") >= x["turn"] - 1
+        opening = tuple((chat_tree.unescape(a), chat_tree.unescape(b)) for a, b in chat_tree._TURN.findall(before + x["text"]))
+        assert opening in openings and len(opening) == x["turn"]
+        for n in range(1, len(opening) + 1):
+            below[opening[:n]].append(k)
+    assert len(below) == len(openings) and all(at[-1] - at[0] == len(at) - 1 for at in below.values())
+    assert chat_tree.digests(*chat_tree.format_trees(spark.createDataFrame([], "conv_id long, turn long, role string, text string"))).count() == 0
+
+
+def test_many_chats_under_one_prompt_share_all_their_turns(spark, monkeypatch):
+    monkeypatch.setattr(salted, "LEAST", 20)  # so that small groups are dealt out as large ones are
+    # Made-up chats: one prompt, then turns that pairs of them share, one chat far longer than the others.
+    rows = [(c, t, "system" if t == 0 else "assistant", "prompt" if t == 0 else f"{c // 2 if t < 4 else c} {t}", ) for c in range(300) for t in range(6)]
+    rows += [(7, t, "user", "again") for t in range(6, 400)]
+    written, conversations = chat_tree.format_trees(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert written.count() == 1 + 150 * 3 + 300 * 2 + 394 and written.select("tree").distinct().count() == 1
+    back = {x["conv_id"]: x for x in chat_tree.digests(written, conversations).collect()}
+    said = defaultdict(list)
+    for conv, _, role, text in rows:
+        said[conv].append((role, text))
+    assert len(back) == 300
+    for conv, turns in said.items():
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+        assert (back[conv]["n_turns"], back[conv]["turns_sha256"]) == (len(turns), hashlib.sha256(whole.encode()).hexdigest())
 
 
 def test_few_links_are_joined_as_many_are(spark, monkeypatch):
