@@ -6,8 +6,9 @@ pruned so that links lead in different directions. A vector's links from all its
 together. Then each vector is searched from the medoid of its own shard:
 greedily towards it, and on to all neighbours of every vector within range.
 A sample of each shard's searches is repeated by brute force; a shard whose
-recall is too low is searched by brute force as a whole. Only pairs whose
-cosine in double precision reaches the limit become links.
+recall is too low is searched by brute force as a whole. A sample is also compared with
+all vectors of the table; if links across shards are missing, shards overlap more. Only pairs whose
+cosine in double precision reaches the limit become links. A pair counts for both its ends.
 """
 
 from __future__ import annotations
@@ -29,14 +30,14 @@ SHARD, BLOCK = 1500, 4000
 CENTROIDS = 4096
 #: Vectors sampled for each centroid that is fitted to them.
 SAMPLE = 12
-#: Shards that each vector lies in.
-OVERLAP = 3
+#: Shards that each vector lies in at first.
+OVERLAP = 4
 #: Links of a vector in one shard, and near vectors they are chosen from.
 DEGREE, NEAR = 16, 48
 ALPHA = 1.2
 BEAM = 12
-#: Found links that each shard must reach on the sample, every AUDIT-th vector.
-RECALL, AUDIT = 0.98, 50
+#: Found links that each shard must reach on every AUDIT-th vector, and all shards together on AUDITED vectors of the table.
+RECALL, AUDIT, AUDITED = 0.98, 50, 1000
 
 
 def fit_centroids(sample: np.ndarray, k: int, rounds: int = 5) -> np.ndarray:
@@ -130,21 +131,13 @@ def shard_links(members: np.ndarray, links: list[np.ndarray], queries: np.ndarra
 
 
 def forest(n: int, pairs: list[tuple[int, np.ndarray]]) -> np.ndarray:
-    """For each of n nodes a node that stands for all it is connected with."""
-    root = list(range(n))
-
-    def top(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
+    """For each of n nodes the smallest that it is connected with."""
+    root = np.arange(n)
     for i, others in pairs:
-        for j in others.tolist():
-            a, b = top(i), top(j)
-            if a != b:
-                root[max(a, b)] = min(a, b)
-    return np.array([top(i) for i in range(n)], np.int64)
+        met = np.unique(np.append(root[others], root[i]))
+        if len(met) > 1:
+            root[np.isin(root, met)] = met[0]
+    return root
 
 
 def unit(values: list[float | None] | None) -> np.ndarray | None:
@@ -202,23 +195,52 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def _search(nodes: DataFrame, cosine: float) -> DataFrame:
-    """node, other and found: how many rows a vector is linked with in a block, and links that connect what is linked."""
-    spark = nodes.sparkSession
+    """node, other and found: how many rows a vector is linked with in a block, and links that connect what is linked.
+
+    The vectors of a sample are compared with all others. While too few of their links are found, shards overlap twice as much.
+    """
     total = nodes.count()
     k = min(CENTROIDS, max(1, total // SHARD))
-    sample = nodes.orderBy("node").limit(SAMPLE * k).select("unit").toArrow()  # hashes order vectors at random
-    centroids = spark.sparkContext.broadcast(fit_centroids(_matrix(sample["unit"]), k).astype(np.float32))
+    sample = nodes.orderBy("node").limit(max(SAMPLE * k, AUDITED)).select("node", "unit").toArrow()  # hashes order vectors at random
+    centroids = fit_centroids(_matrix(sample["unit"])[: SAMPLE * k], k).astype(np.float32)
+    audited = nodes.sparkSession.createDataFrame([(i,) for i in sample["node"].to_pylist()[:AUDITED]], "node long")
+    true = _count_all(nodes, _matrix(sample["unit"])[:AUDITED], cosine)
+    overlap = OVERLAP
+    while True:
+        found = cut_lineage(_search_shards(nodes, centroids, overlap, cosine))
+        seen = found.join(F.broadcast(audited), "node").agg(F.sum("found")).first()[0] or 0
+        if seen >= RECALL * true or overlap >= k:
+            return found
+        overlap *= 2
+
+
+def _count_all(nodes: DataFrame, sample: np.ndarray, cosine: float) -> int:
+    """How many rows the vectors of a sample are linked with, by comparing them with every other vector."""
+    queries = nodes.sparkSession.sparkContext.broadcast(sample)
+
+    def compare(batches):
+        for batch in batches:
+            if batch.num_rows:
+                near = _matrix(pa.chunked_array([batch["unit"]])) @ queries.value.T >= cosine
+                yield pa.RecordBatch.from_arrays([pa.array([int(near.sum(axis=1) @ batch["copies"].to_numpy())])], ["links"])
+
+    own = nodes.orderBy("node").limit(len(sample)).agg(F.sum("copies")).first()[0] or 0
+    return (nodes.select("unit", "copies").mapInArrow(compare, "links long").agg(F.sum("links")).first()[0] or 0) - own
+
+
+def _search_shards(nodes: DataFrame, centers: np.ndarray, overlap: int, cosine: float) -> DataFrame:
+    centroids = nodes.sparkSession.sparkContext.broadcast(centers)
 
     def deal(batches):
         for batch in batches:
             if batch.num_rows:
-                near = nearest(_matrix(pa.chunked_array([batch["unit"]])).astype(np.float32), centroids.value, OVERLAP)
+                near = nearest(_matrix(pa.chunked_array([batch["unit"]])).astype(np.float32), centroids.value, overlap)
+                shards = pa.array(list(near), pa.list_(pa.int64()))
                 for rank in range(near.shape[1]):
                     yield pa.RecordBatch.from_arrays(
-                        [batch["node"], batch["unit"], batch["copies"], pa.array(near[:, rank]), pa.array(np.full(len(near), rank == 0))],
-                        ["node", "unit", "copies", "shard", "own"])
+                        [batch["node"], batch["unit"], batch["copies"], pa.array(near[:, rank]), shards], ["node", "unit", "copies", "shard", "shards"])
 
-    members = nodes.select("node", "unit", "copies").mapInArrow(deal, "node long, unit array<double>, copies long, shard long, own boolean")
+    members = nodes.select("node", "unit", "copies").mapInArrow(deal, "node long, unit array<double>, copies long, shard long, shards array<long>")
     sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = members.join(F.broadcast(sizes), "shard")  # a row for each centroid
     members = cut_lineage(members.withColumn("block", F.pmod(F.hash("node"), F.col("blocks"))))
@@ -232,33 +254,62 @@ def _search(nodes: DataFrame, cosine: float) -> DataFrame:
 
     linked = members.select("node", "unit", "shard", "block").groupBy("shard", "block").applyInArrow(link, "node long, next long")
     linked = linked.groupBy("node").agg(F.collect_set("next").alias("next"))
-    indexed = members.join(linked, "node", "left").select("shard", "block", "node", "unit", "copies", "next", F.lit(False).alias("asks"))
-    # Each vector asks all blocks of its own shard.
-    asking = members.where("own").select(
-        "shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "node", "unit", "copies",
+    # Each vector asks all blocks of its nearest shard; those of one block ask another block together.
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    indexed = members.join(linked, "node", "left").select(
+        "shard", "block", every.alias("asker"), "node", "unit", "copies", "shards", "next", F.lit(False).alias("asks"))
+    asking = members.where(F.col("shard") == F.col("shards")[0]).select(
+        "shard", every.alias("block"), F.col("block").alias("asker"), "node", "unit", "copies", "shards",
         F.lit(None).cast("array<long>").alias("next"), F.lit(True).alias("asks"))
 
     def find(key, table):
+        shard, block, asker = (k.as_py() for k in key)
         asks = table["asks"].to_numpy()
         base, queries = table.filter(pa.array(~asks)), table.filter(pa.array(asks))
         ids, asked = base["node"].to_numpy(), queries["node"].to_numpy()
         if not len(ids) or not len(asked):
             return pa.table({"node": np.zeros(0, np.int64), "other": np.zeros(0, np.int64), "found": np.zeros(0, np.int64)})
         order = np.argsort(ids)
+        place = lambda nodes_: order[np.minimum(np.searchsorted(ids, nodes_, sorter=order), len(ids) - 1)]
         links = []
         for following in base["next"].to_pylist():
             following = np.array(following or [], np.int64)
-            at = order[np.minimum(np.searchsorted(ids, following, sorter=order), len(ids) - 1)]
+            at = place(following)
             links.append(at[ids[at] == following])
         found = shard_links(_matrix(base["unit"]), links, _matrix(queries["unit"]), cosine)
-        copies = base["copies"].to_numpy()
-        counts = [int(copies[f][ids[f] != q].sum()) for q, f in zip(asked, found)]
-        # Connect the queries with what they found by as few links as will do.
-        root = forest(len(ids) + len(asked), [(len(ids) + i, f) for i, f in enumerate(found)])
+        pairs = counted_once(found, _matrix(base["shards"])[:, 0], _matrix(queries["shards"]), shard, block - asker, place(asked))
+        here, there = base["copies"].to_numpy(), queries["copies"].to_numpy()
+        counts = np.zeros(len(ids) + len(asked), np.int64)  # both ends count a pair
+        for i, f in enumerate(pairs):
+            counts[len(ids) + i] += here[f].sum()
+            counts[f] += there[i]
+        # Connect what is linked by as few links as will do.
+        root = forest(len(counts), [(len(ids) + i, f) for i, f in enumerate(pairs) if len(f)])
         both = np.concatenate([ids, asked])
-        extra = np.flatnonzero(root[: len(ids)] != np.arange(len(ids)))
-        nodes_ = np.concatenate([asked, ids[extra]])
-        others = np.concatenate([both[root[len(ids) :]], both[root[extra]]])
-        return pa.table({"node": nodes_, "other": others, "found": np.concatenate([counts, np.zeros(len(extra), np.int64)]).astype(np.int64)})
+        some = np.flatnonzero(counts)
+        return pa.table({"node": both[some], "other": both[root[some]], "found": counts[some]})
+
+    return indexed.unionByName(asking).groupBy("shard", "block", "asker").applyInArrow(find, "node long, other long, found long")
+
 
-    return indexed.unionByName(asking).groupBy("shard", "block").applyInArrow(find, "node long, other long, found long")
+def counted_once(found: list[np.ndarray], homes: np.ndarray, shards: np.ndarray, shard: int, ahead: int, place: np.ndarray) -> list[np.ndarray]:
+    """Of what the queries of one block found in a block of their shard, the pairs that are counted here and nowhere else.
+
+    ``homes`` has the nearest shard of each member and ``shards`` all shards of each query. A pair of one nearest shard is
+    found from both ends: it is counted in the later of their blocks (``ahead`` is the block less that of the queries), or within one block if
+    either end finds it, where ``place`` tells which members the queries are. Another pair is found in either's nearest shard if the
+    other lies in it too, and the smaller shard counts it.
+    """
+    out = []
+    either = np.zeros((len(homes), len(homes)) if ahead == 0 else (0, 0), bool)  # a block is small
+    for i, f in enumerate(found):
+        same, home = homes[f] == shard, homes[f]
+        if ahead == 0:
+            either[place[i], f[same]] = True
+        out.append(f[(same & (ahead > 0)) | (~same & ~(np.isin(home, shards[i]) & (home < shard)))])
+    if ahead == 0:
+        either |= either.T
+        for i, at in enumerate(place):
+            f = np.flatnonzero(either[at])
+            out[i] = np.concatenate([out[i], f[f > at]])
+    return out

@@ -89,6 +89,23 @@ def test_vectors_equal_brute_force(spark):
     assert vector_graph.find_copies(df.limit(0)).count() == 0
 
 
+def test_links_across_shards_and_blocks_count_for_both_ends(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(900, 12))
+    x = np.concatenate([x, x[:700] + rng.normal(size=(700, 12)) * 0.15, x[:1] + rng.normal(size=(150, 12)) * 0.1])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= vector_graph.COSINE
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    for shard, block in ((100, 4000), (600, 300)):
+        monkeypatch.setattr(vector_graph, "SHARD", shard)
+        monkeypatch.setattr(vector_graph, "BLOCK", block)
+        got = {r["vec_id"]: r for r in vector_graph.find_copies(df).collect()}
+        links = np.array([got[i]["n_links"] for i in range(len(x))])
+        assert (links <= near.sum(axis=1) - 1).all() and links.sum() >= 0.98 * (near.sum() - len(x)) and links.sum() % 2 == 0
+        size = Counter(r["component_id"] for r in got.values())
+        assert all((r["n_links"] > 0) == (size[r["component_id"]] > 1) for r in got.values())
+
+
 def test_flow_moves_no_more_than_the_surplus():
     r = random.Random(5)
     for _ in range(50):
