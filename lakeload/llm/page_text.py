@@ -4,11 +4,11 @@ Every text node of a page belongs to the path of tags from the root to it.
 Article paragraphs share one path that holds much text with punctuation;
 menus and notices have paths with little text in each node. For each path the
 text length and the punctuation of its nodes are added up and divided by the
-number of nodes. The two ratios are smoothed along the page, multiplied, and
-paths at or above a threshold mark content nodes. An article or main element with
-much of the marked text is the article, else the lowest container with all of it; its whole text is returned, short
-headings and lists included, without parts that its markup names as something
-else (menus, adverts, comments, forms).
+number of nodes. The two ratios are smoothed along the page and multiplied.
+Markup that names a part as something else (menus, adverts, comments, forms), or
+another part as the article, lowers a path's ratio; it does not decide alone, so an article in
+a wrongly named element is found as well. Paths that reach a threshold are content. Short
+headings and lists go with the content around them.
 """
 
 from __future__ import annotations
@@ -40,6 +40,12 @@ ASIDE_WORDS = {
     "navigation", "newsletter", "notice", "popup", "promo", "promoted", "promotion", "related", "replies", "search",
     "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Words in a class name by which it tells how a page looks, not what an element is ("has-sidebar").
+LOOKS = {"has", "no", "with", "without", "is", "not", "fixed", "sticky", "open", "closed", "enabled", "disabled", "layout", "below", "above"}
+#: Content paths have at least this part of the page's mean ratio.
+THRESHOLD = 0.1
+#: What is left of a path's ratio if its markup speaks against it.
+DOUBT = 0.02
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that run on within a line of text; they are no part of a path.
 INLINE = {
@@ -55,16 +61,20 @@ SIBLINGS = {
 #: Elements nested deeper become siblings, as in browsers.
 DEEPEST = 500
 _SCOPES = {"ul", "ol", "dl", "table", "article", "section", "div", "main", "body", "blockquote"}
-_CONTAINERS = {"article", "main", "section", "div", "body", "td", "html", "blockquote"}
+_CONTAINERS = {"article", "main", "section", "div", "td", "blockquote"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 class Node:
-    __slots__ = ("name", "parent", "aside", "path", "depth", "score")
+    __slots__ = ("name", "parent", "aside", "path", "depth", "article", "container")
 
     def __init__(self, name: str, parent: Node | None, aside: bool):
-        self.name, self.parent, self.aside, self.score = name, parent, aside, 0.0
-        self.path = hash((parent.path if parent else 0, name))  # stands for the tags from the root to here
+        self.name, self.parent, self.aside = name, parent, aside
+        self.path = hash((parent.path if parent else 0, name, aside))  # stands for the tags from the root to here
         self.depth = parent.depth + 1 if parent else 0
+        # the outermost article or main element, and the innermost container
+        self.article: Node | None = (parent.article if parent else None) or (self if name in ("article", "main") else None)
+        self.container: Node | None = self if name in _CONTAINERS else parent.container if parent else None
 
 
 def is_aside(name: str, attributes: str) -> bool:
@@ -72,8 +82,9 @@ def is_aside(name: str, attributes: str) -> bool:
         return True
     if name in ("html", "body", "article", "main") or "=" not in attributes:
         return False
-    words = (w for m in _MARK.finditer(attributes) for w in re.split(r"[^a-z]+", "".join(x or "" for x in m.groups()).lower()))
-    return not ASIDE_WORDS.isdisjoint(words)
+    names = (name for m in _MARK.finditer(attributes) for name in "".join(x or "" for x in m.groups()).lower().split())
+    words = (set(re.split(r"[^a-z]+", name)) for name in names)
+    return any(not ASIDE_WORDS.isdisjoint(w) and LOOKS.isdisjoint(w) for w in words)
 
 
 def blocks(page: str) -> list[tuple[Node, str]]:
@@ -150,11 +161,8 @@ def smooth(values: list[float]) -> list[float]:
     return out
 
 
-def main_text(page: str | None) -> str:
-    """The article's blocks joined by spaces; empty for a null, empty or textless page."""
-    found = [(node, text) for node, text in blocks(page or "") if not node.aside]
-    if not found:
-        return ""
+def path_ratios(found: list[tuple[Node, str]]) -> dict[int, float]:
+    """The fused ratio of each path: how much text with punctuation its nodes and their neighbours hold."""
     totals: dict[int, list[float]] = {}
     for node, text in found:
         total = totals.setdefault(node.path, [0, 0, 0])
@@ -166,34 +174,40 @@ def main_text(page: str | None) -> str:
     by_path: dict[int, list[float]] = {}
     for (node, _), a, b in zip(found, length, points):
         by_path.setdefault(node.path, []).append(a * b)
-    ratio = {path: sum(scores) / len(scores) for path, scores in by_path.items()}
-    threshold = sum(ratio[n.path] for n, _ in found) / len(found) / 4
-    # Each container gets the length of the content nodes in it.
-    containers: dict[int, Node] = {}
-    marked = 0.0
-    for node, text in found:
-        if ratio[node.path] < threshold:
-            continue
-        marked += len(text)
-        up: Node | None = node
-        while up:
-            if up.name in _CONTAINERS or not up.parent:
-                up.score += len(text)
-                containers[id(up)] = up
-            up = up.parent
-    named = [c for c in containers.values() if c.name in ("article", "main") and c.score >= 0.3 * marked]
-    whole = [c for c in containers.values() if c.score == marked]
-    best = max(named or whole, key=lambda c: (c.score if named else 0, c.depth))
-
-    def inside(node: Node | None) -> bool:
-        while node and node is not best:
-            node = node.parent
-        return node is best
-
-    return " ".join(text for node, text in found if inside(node))
-
-
-def extract(pages: DataFrame) -> DataFrame:
+    return {path: sum(scores) / len(scores) for path, scores in by_path.items()}
+
+
+def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
+    """The article's blocks joined by spaces; empty for a null, empty or textless page."""
+    found = blocks(page or "")
+    if not found:
+        return ""
+    ratio = path_ratios(found)
+    aside = all(node.aside for node, _ in found)  # then this tells nothing
+    plain = [(len(text), node.article) for node, text in found if node.aside == aside]
+    named = sum(size for size, article in plain if article) >= 0.3 * sum(size for size, _ in plain)
+    doubts = [node.aside + (named and not node.article) for node, _ in found]
+    scores = [ratio[node.path] * DOUBT**doubt for (node, _), doubt in zip(found, doubts)]
+    chars = [len(text) for _, text in found]
+    least = threshold * sum(s * c for s, c in zip(scores, chars)) / sum(chars)
+    content = [score >= least for score in scores]
+
+    # What lies in a container of mostly content belongs to it, as short lists do; outside containers, what lies between content.
+    inside: dict[Node | None, int] = {}
+    for (node, text), chosen in zip(found, content):
+        inside[node.container] = inside.get(node.container, 0) + (len(text) if chosen else -len(text))
+    doubt = min((d for d, chosen in zip(doubts, content) if chosen), default=0)
+    first, last = content.index(True), len(content) - content[::-1].index(True)
+    for i, (node, _) in enumerate(found):
+        if doubts[i] <= doubt and inside[node.container] > 0 and (node.container or first <= i < last):
+            content[i] = True
+    for i in reversed(range(len(found) - 1)):  # a heading goes with what follows it
+        if found[i][0].name in _HEADINGS and doubts[i] <= doubt:
+            content[i] |= content[i + 1]
+    return " ".join(text for (_, text), chosen in zip(found, content) if chosen)
+
+
+def extract(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The main text of each page: page_id, url, text and its length n_chars.
 
     A null or empty page gives an empty text. Rows keep their page_id and url,
@@ -201,7 +215,7 @@ def extract(pages: DataFrame) -> DataFrame:
     """
 
     def each(page_id, url, page):
-        text = main_text(page)
+        text = main_text(page, threshold)
         yield page_id, url, text, len(text)
 
     return map_rows(pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string")),

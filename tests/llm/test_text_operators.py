@@ -123,6 +123,22 @@ def test_main_text_in_sibling_containers_is_whole():
         assert page_text.main_text(page) == " ".join(re.sub("<[^>]*>", " ", page).split())
 
 
+def test_path_ratios_choose_the_text():
+    said = "".join(f"<p>Sentence {i} of the story, which goes on for a while, and then ends.</p>" for i in range(6))
+    story = " ".join(re.sub("<[^>]*>", " ", said).split())
+    links = "".join(f"<li><a href=/{w}>{w}</a></li>" for w in ("Home", "News", "Sports", "Contact", "About us"))
+    short = "<ul><li>one</li><li>two</li></ul>"
+    for name in ("site has-sidebar", "header-fixed", "no-sidebar", "sidebar", "promo"):  # the last two are wrong names for an article
+        page = f"<body><nav>{links}</nav><div class='{name}'><article><h1>Title</h1>{said}{short}</article></div><footer>Example, 2020.</footer>"
+        assert page_text.main_text(page) == f"Title {story} one two", name
+    # without any telling markup
+    page = f"<body><div><ul>{links}</ul></div><div><h1>Title</h1>{said}{short}</div><div><a href=/p>Privacy</a> <a href=/t>Terms</a></div>"
+    assert page_text.main_text(page) == f"Title {story} one two"
+    assert page_text.main_text(page, threshold=0) == " ".join(re.sub("<[^>]*>", " ", page).split())
+    comments = "<section id='reader-comments'><p>I liked this story, which is long, and then ends. More, please!</p></section>"
+    assert page_text.main_text(f"<main>{said}{comments}</main>") == page_text.main_text(f"<div>{said}</div>{comments}") == story
+
+
 def test_long_tokens_are_found_and_hide_nothing():
     import random
     r = random.Random(12)
