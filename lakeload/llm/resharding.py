@@ -18,6 +18,14 @@ from pyspark.sql import functions as F
 from lakeload.lineage import checkpoint_dir, cut_lineage
 
 
+#: Rows about files that are sent to all tasks, at most, so that stored documents are not shuffled to meet them.
+SENT = 100_000
+
+
+def _sent(files: DataFrame) -> DataFrame:
+    return F.broadcast(files) if files.count() <= SENT else files
+
+
 def size_of(text: Column) -> Column:
     """Bytes of a document: those of its text in UTF-8 (none if null) and a line end."""
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
@@ -119,7 +127,7 @@ def reshard(spark: SparkSession, folder: str, shards: int, moved_folder: str, sc
 
     # In files that a range ends in, the rows where it does; there are no more such files than ranges.
     # A document goes where its middle lies.
-    cut = changed.where("size(to_shards) > 1").select("_file", "first_byte")
+    cut = _sent(changed.where("size(to_shards) > 1").select("_file", "first_byte"))
     earlier = Window.partitionBy("_file").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         rows.select("shard", "_file", "_row", size_of(F.col("text")).alias("size")).join(cut, "_file")
@@ -131,16 +139,16 @@ def reshard(spark: SparkSession, folder: str, shards: int, moved_folder: str, sc
     )
     whole = changed.where("size(to_shards) = 1").select(
         "_file", F.expr("to_shards[0]").alias("to_shard"), F.lit(0).cast("long").alias("first_row"), F.lit(2**62).alias("last_row"))
-    blocks = cut_lineage(whole.unionByName(cut_blocks))
+    blocks = _sent(cut_lineage(whole.unionByName(cut_blocks)))
 
     (rows.join(blocks, "_file").where("_row between first_row and last_row")
      .withColumn("shard", F.col("to_shard")).drop("_file", "_row", "to_shard", "first_row", "last_row")
      .write.partitionBy("shard").parquet(moved_folder))
 
-    kept = rows.join(blocks.select("_file").distinct(), "_file", "left_anti")
+    kept = rows.join(_sent(blocks.select("_file").distinct()), "_file", "left_anti")
     placed = kept.unionByName(_rows(spark, moved_folder, schema))
     counts = cut_lineage(placed.groupBy("shard", "_file").agg(F.count("*").alias("n")))
-    first = counts.select("shard", "_file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first_slot"))
+    first = _sent(counts.select("shard", "_file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first_slot")))
     return placed.join(first, ["shard", "_file"]).withColumn("slot", F.col("first_slot") + F.col("_row")).drop("_file", "_row", "first_slot")
 
 
