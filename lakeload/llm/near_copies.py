@@ -40,9 +40,11 @@ BITS, APART = 4, 50
 #: Places of a shingle bitmap. Texts of many more shingles fill it, and are told apart by their signatures alone.
 MAP = 2048
 #: Texts of a bucket compared with all others in the next round, as a multiple of those in the round before.
-GROWTH = 8
+GROWTH = 64
 #: Pairs that are sent to all tasks, at most; with more, the texts are dealt out by their pairs.
 SENT = 500_000
+#: Rows of a stored frame that one task reads, at least. Each task writes files for every shuffle, so small frames have few tasks.
+ROWS = 10_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _A, _B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -165,11 +167,22 @@ def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
     return shared / total if total else 0.0
 
 
-def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose texts are similar."""
-    send = F.broadcast if pairs.count() <= SENT else lambda df: df
-    first = texts.toDF("a", "text_a").join(send(pairs.select("a").distinct()), "a", "left_semi")
-    second = texts.toDF("b", "text_b").join(send(pairs), "b")
+def _stored(df: DataFrame) -> tuple[DataFrame, int]:
+    """The frame, written and read by as many tasks as its rows need, and the number of its rows."""
+    df = cut_lineage(df)
+    rows = df.count()
+    return df.coalesce(1 + rows // ROWS), rows
+
+
+def _sent(df: DataFrame, rows: int) -> DataFrame:
+    """The frame, to be sent to all tasks if it has few rows."""
+    return F.broadcast(df) if rows <= SENT else df
+
+
+def _compared(pairs: DataFrame, rows: int, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose texts are similar; ``rows`` is the number of pairs."""
+    first = texts.toDF("a", "text_a").join(_sent(pairs.select("a").distinct(), rows), "a", "left_semi")
+    second = texts.toDF("b", "text_b").join(_sent(pairs, rows), "b")
 
     def start():
         last = [None, None]  # pairs come in order of a
@@ -205,7 +218,7 @@ def classes(documents: DataFrame) -> DataFrame:
     known = cut_lineage(map_slices(rows, start, "doc_id long, node long, bands array<long>, bits array<long>"))
     texts = known.where("bands is not null").groupBy("node").agg(
         F.min("doc_id").alias("least"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
-    texts = cut_lineage(texts)
+    texts, _ = _stored(texts)
     found = _groups(rows, texts)
     joined = texts.select("node", "least").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     ids = joined.groupBy("component").agg(F.min("least").alias("class_id"))
@@ -216,31 +229,31 @@ def classes(documents: DataFrame) -> DataFrame:
 def _groups(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """node and component of every text that is similar to another, directly or through others."""
     hits = _ranked(_shared(texts.select("node", F.explode("bands").alias("value"))))
-    candidates = cut_lineage(texts.join(hits.select("node").distinct(), "node", "left_semi").select("node", "least", "bits"))
+    candidates, _ = _stored(texts.join(hits.select("node").distinct(), "node", "left_semi").select("node", "least", "bits"))
     read = rows.join(candidates.select(F.col("node").alias("n"), "least"), (F.col("node") == F.col("n")) & F.col("doc_id").eqNullSafe(F.col("least")))
-    read = cut_lineage(read.select("node", "text").dropDuplicates(["node"]))
+    read, _ = _stored(read.select("node", "text").dropDuplicates(["node"]))
     maps = map_rows(read, lambda: lambda node, text: [(node, bitmap(text))], "node long, map array<long>")
-    candidates = cut_lineage(candidates.join(maps, "node"))
+    candidates, _ = _stored(candidates.join(maps, "node").select("node", "bits", "map"))
     links = tried = hits.limit(0).select(F.col("node").alias("a"), F.col("node").alias("b"))
-    groups = links.toDF("node", "component")
+    groups, grouped = links.toDF("node", "component"), 0
     done, upto = 0, 1
     while True:
         # Texts up to rank ``done`` have been compared with all others of their bucket. A bucket whose other texts are one group is finished.
-        state = candidates.select("node").join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
-        hits = hits.where(F.col("rank") > done).join(state, "node").repartition("value")
+        hits = hits.where(F.col("rank") > done).join(_sent(groups, grouped), "node", "left")
+        hits = hits.withColumn("component", F.coalesce("component", "node")).repartition("value")
         several = hits.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        hits = cut_lineage(hits.join(several, "value", "left_semi"))
-        if hits.isEmpty():
+        hits, left = _stored(hits.join(several, "value", "left_semi"))
+        if not left:
             return groups
-        shown = hits.join(candidates.select("node", "bits", "map"), "node")
+        shown = hits.join(candidates, "node")
         x, y = shown.where(F.col("rank") <= upto).alias("x"), shown.alias("y")
         close = (_differing(F.col("x.bits"), F.col("y.bits")) <= APART) & _may_be_similar(F.col("x.map"), F.col("y.map"))
         pairs = x.join(y, F.expr("x.value = y.value and x.rank < y.rank and x.component != y.component") & close)
         pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-        pairs = cut_lineage(pairs.join(tried, ["a", "b"], "left_anti"))
+        pairs, number = _stored(pairs.join(tried, ["a", "b"], "left_anti"))
         tried = tried.union(pairs)
-        links = cut_lineage(links.union(_compared(pairs, read)))
-        groups = components(links)
+        links, _ = _stored(links.union(_compared(pairs, number, read)))
+        groups, grouped = _stored(components(links))
         hits = hits.select("value", "node", "rank")
         done, upto = upto, upto * GROWTH
 
@@ -248,14 +261,14 @@ def _groups(rows: DataFrame, texts: DataFrame) -> DataFrame:
 def _shared(hits: DataFrame) -> DataFrame:
     """The rows of (node, value) whose value several nodes have, with their number as size."""
     hits = hits.repartition("value")  # counting and joining both work on this one exchange
-    return cut_lineage(hits.join(hits.groupBy("value").agg(F.count("*").alias("size")).where("size > 1"), "value"))
+    return _stored(hits.join(hits.groupBy("value").agg(F.count("*").alias("size")).where("size > 1"), "value"))[0]
 
 
 def _ranked(hits: DataFrame) -> DataFrame:
     """value, node and rank: the order of each bucket's nodes, first the node whose buckets are the largest."""
     order = Window.partitionBy("value").orderBy(F.desc("weight"), "node")
     hits = hits.join(hits.groupBy("node").agg(F.sum("size").alias("weight")), "node")
-    return cut_lineage(hits.select("value", "node", F.row_number().over(order).alias("rank")))
+    return _stored(hits.select("value", "node", F.row_number().over(order).alias("rank")))[0]
 
 
 def keep_one(documents: DataFrame) -> DataFrame:
