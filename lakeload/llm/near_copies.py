@@ -206,6 +206,11 @@ def classes(documents: DataFrame) -> DataFrame:
     like no other and has its own doc_id. Null doc_ids are kept and count
     only if a class has no other. Other columns are not used.
     """
+    return _classed(documents).drop("node")
+
+
+def _classed(documents: DataFrame) -> DataFrame:
+    """doc_id, node (the hash of the text) and class_id of every row."""
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("node", F.xxhash64("text"))
 
     def start():
@@ -223,7 +228,7 @@ def classes(documents: DataFrame) -> DataFrame:
     joined = texts.select("node", "least").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     ids = joined.groupBy("component").agg(F.min("least").alias("class_id"))
     ids = joined.join(ids, "component").select("node", "class_id")
-    return known.join(ids, "node", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    return known.join(ids, "node", "left").select("doc_id", "node", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
 def _groups(rows: DataFrame, texts: DataFrame) -> DataFrame:
@@ -277,5 +282,14 @@ def keep_one(documents: DataFrame) -> DataFrame:
     Of rows that also share this doc_id, one stays for each different text.
     Rows without doc_id stay. The columns are those of ``documents``.
     """
-    found = classes(documents).where("doc_id != class_id").select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti")
+    rows = _classed(documents).where("doc_id is not null").groupBy("doc_id", "node")
+    rows = rows.agg(F.first("class_id").alias("class_id"), F.count("*").alias("rows")).where("doc_id != class_id or rows > 1")
+    marked, number = _stored(rows.select("doc_id", "node", (F.col("doc_id") != F.col("class_id")).alias("copy")))
+
+    def among(found: DataFrame, how: str) -> DataFrame:
+        same = (F.col("d.doc_id").cast("long") == F.col("f.doc_id")) & (F.xxhash64(F.col("d.text").cast("string")) == F.col("f.node"))
+        return documents.alias("d").join(_sent(found, number).alias("f"), same, how)
+
+    repeated = marked.where("not copy")
+    once = among(marked, "left_anti")
+    return once if repeated.isEmpty() else once.union(among(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))

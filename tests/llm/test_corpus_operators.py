@@ -48,6 +48,16 @@ def test_near_copies_equal_brute_force(spark):
     assert near_copies.classes(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_repeated_rows_and_ids_are_told_apart_by_text(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    rows = [(1, a), (2, a), (2, b), (2, b), (3, c), (3, c), (3, c), (4, None), (4, None), (5, ""), (None, a), (6, b)]
+    docs = spark.createDataFrame([(i, t, 0, "x") for i, t in rows], "doc_id int, text string, node int, d string")
+    kept = near_copies.keep_one(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r["doc_id"] or 0, r["text"]) for r in kept.collect()), key=str) == sorted(
+        [(1, a), (2, b), (3, c), (4, None), (5, ""), (0, a)], key=str)
+
+
 def test_versions_of_one_text_are_linked_through_each_other(spark):
     r = random.Random(11)
     texts = []
