@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from helpers import complete, entry, landing, manifests, store_at
 from lakeload.operators.integrity import digests
@@ -47,3 +48,14 @@ def test_no_plan_shuffles_content(spark, monkeypatch):
     got = {r["key"]: r["actual_sha256"] for r in digests(area, keys).collect()}
     want = {r["key"]: r["h"] for r in area.objects.select("key", F.sha2("content", 256).alias("h")).collect()}
     assert got == want
+
+
+def test_records_of_one_batch_stay_where_they_are_read(spark):
+    area = landing(spark, FILES)
+    files = spark.createDataFrame([("b", key) for key in FILES], "run_key string, key string")
+    batch = P.Candidate("b", None, "b", True, None, len(FILES))
+    schema = T.StructType([T.StructField("id", T.LongType())])
+    (rows,) = P.Loader(spark, area, None, T1).rows_of([batch], schema, files, False)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
+    assert rows.select("_batch_id").distinct().collect() == [("b",)] and rows.count() == len(FILES)
