@@ -59,3 +59,14 @@ def test_records_of_one_batch_stay_where_they_are_read(spark):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
     assert rows.select("_batch_id").distinct().collect() == [("b",)] and rows.count() == len(FILES)
+
+
+def test_lineage_is_stamped_without_a_shuffle(spark):
+    area = landing(spark, FILES)
+    files = spark.createDataFrame([("m", key) for key in FILES], "run_key string, key string")
+    plan = spark.createDataFrame([("m", "b", "m")], "run_key string, _batch_id string, _manifest_key string")
+    rows = P.lineage_rows(area, files, plan, False, T1)
+    text = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in text and "SortMergeJoin" not in text
+    got = {(r["_source_file"], r["_batch_id"], r["_manifest_key"], r["_corrupt_record"]) for r in rows.collect()}
+    assert got == {(f"s3a://bucket/{key}", "b", "m", "bad" if key == "d/x.json" else None) for key in FILES}
