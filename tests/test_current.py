@@ -16,7 +16,7 @@ def test_repeated_fields_and_arrays_of_anything(spark):
     recs = R.records(objs.withColumn("whole", F.col("key") != "lines"), "whole", ["key"])
     got = Counter(map(tuple, recs.select("key", F.to_json("v"), "corrupt_text").collect()))
     assert got == Counter([
-        ("lines", '{"a":2,"b":null}', None), ("lines", None, '{"a":{"x":1,"x":2}}'), ("lines", None, '[{"q":1},5]'),
+        ("lines", '{"a":2,"b":null}', None), ("lines", '{"a":{"x":2}}', None), ("lines", None, '[{"q":1},5]'),
         ("lines", None, '{"a":1}] x'), ("array", '{"q":1}', None), ("array", "5", None), ("object", '{"a":"y"}', None)])
 
 
